@@ -1,13 +1,16 @@
 """The carcass register: one current entry per element, kept from the append-only exports."""
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from steelyard.functions.clock import Period, day_before
 from steelyard.operators.codes import identified
 from steelyard.operators.traceability import register_entries
 from steelyard.sinks.folder import FolderTarget
+from steelyard.sources import Source
 from steelyard.sources.schemas import CARCASSES, Table
 from steelyard.workspace import materialize
 
@@ -28,6 +31,11 @@ REGISTERED_RECORDS = replace(CARCASSES, name="registered_carcasses")
 UNIDENTIFIED_RECORDS = replace(CARCASSES, name="quarantined_carcasses")
 
 
+def register_day(source: Source, target: FolderTarget, run_time: datetime) -> DataFrame:
+    """Take yesterday's carcass records into the register, and give the register."""
+    return update_register(source.read(CARCASSES, Period.of_days(day_before(run_time))), target)
+
+
 def update_register(records: DataFrame, target: FolderTarget) -> DataFrame:
     """Take carcass `records` into the register, and give the register.
 

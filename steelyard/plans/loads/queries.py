@@ -12,7 +12,7 @@ from steelyard.operators.modes import daily_mode_share
 from steelyard.plans import DEFAULT_RUN_TIME, carcasses_in, target_in
 from steelyard.sinks.database import DatabaseTarget
 from steelyard.sinks.tables import MODE_SHARE
-from steelyard.sources.database import Database
+from steelyard.sources.database import Database, NotConfigured
 from steelyard.sources.embedded import embedded_database
 from steelyard.sources.folder import FolderSource
 from steelyard.sources.schemas import TARE_BOARD, WEIGHINGS
@@ -107,7 +107,7 @@ def dashboard_database_publish(
     """
     try:
         database = Database.from_settings(spark, "dashboard")
-    except LookupError:
+    except NotConfigured:
         database = embedded_database(spark)
     source, target = FolderSource(spark, data_dir), DatabaseTarget(spark, database)
     for run_time in run_times:

@@ -1,9 +1,7 @@
 """The Spark session that the command line runs in."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Applied only where the cluster or the submit command has not set a value of its own.
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -11,11 +9,9 @@ DEFAULTS = {
 
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. No result depends on its time zone."""
+    """Start or join a session. No result depends on `DEFAULTS` or on the session's time zone."""
     builder = SparkSession.builder.appName(app_name)
-    submitted = SparkConf()
-    defaults = {key: value for key, value in DEFAULTS.items() if not submitted.contains(key)}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -20,6 +20,10 @@ SETTINGS_PREFIX = "spark.steelyard.database"
 ROWS_PER_TRANSFER = 10_000
 
 
+class NotConfigured(LookupError):
+    """The session has no settings for the database that was asked for."""
+
+
 @dataclass(frozen=True)
 class Dialect:
     """How a database writes a quoted name, a timestamp as text, and a timestamp literal."""
@@ -68,7 +72,7 @@ class Database:
         prefix = f"{SETTINGS_PREFIX}.{name}."
         settings = _under(spark.conf.getAll, prefix)
         if "url" not in settings:
-            raise LookupError(f"{prefix}url is not set")
+            raise NotConfigured(f"{prefix}url is not set")
         url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
         options = {key: value for key, value in settings.items() if not key.startswith("name.")}
         return cls(url, options, _under(settings, "name."), connections)

@@ -6,13 +6,13 @@ import pytest
 from steelyard.session import build_session
 from steelyard.sinks.folder import FolderTarget
 from steelyard.sources.folder import FolderSource
-from steelyard.workspace import SHARED_FOLDER_SETTING, work_scope
+from steelyard.workspace import work_scope
 from tests.odd_tables import odd_tables
 from tests.tables import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
@@ -22,8 +22,6 @@ def spark(tmp_path_factory):
     }
     session = build_session("steelyard-tests", settings)
     session.sparkContext.setLogLevel("OFF")
-    if not session.conf.get(SHARED_FOLDER_SETTING, None):
-        session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path_factory.mktemp("shared")))
     with work_scope(session):
         yield session
     session.stop()
