@@ -12,13 +12,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from steelyard.functions.clock import DAY, Period, day_before
 from steelyard.jobs import backfill, corrections, history, register, runner, tare_board
+from steelyard.paths import SharedPath
 from steelyard.plans import named_queries
 from steelyard.session import build_session
-from steelyard.sinks import Target
+from steelyard.sinks import Target, TargetError
 from steelyard.sinks.database import DatabaseTarget
 from steelyard.sinks.folder import FolderTarget
-from steelyard.sources import Source, SplitSource
+from steelyard.sources import BoundedSource, Source, SplitSource
 from steelyard.sources.database import Database, DatabaseSource, NotConfigured
 from steelyard.sources.folder import FolderSource
 from steelyard.sources.schemas import LIVE_EXPORT, SourceError
@@ -56,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with work_scope(spark):
             return options.handler(spark, options)
-    except (SourceError, NotConfigured) as error:
+    except (SourceError, TargetError, NotConfigured) as error:
         log.error("%s", error)
         return 1
 
@@ -65,6 +67,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     source = _source(spark, options.source)
     if options.live_source:
         source = SplitSource(source, {LIVE_EXPORT.name: _source(spark, options.live_source)})
+    if options.partner_days is not None:
+        day, reach = day_before(options.run_time), options.partner_days * DAY
+        source = BoundedSource(source, Period.of_days(day - reach, day + reach))
     target = _target(spark, options.target)
     outcomes = runner.run_jobs(source, target, options.run_time, options.jobs)
     outcomes.show(truncate=100)
@@ -86,6 +91,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
+    if options.output and SharedPath(spark, options.output).exists():
+        raise TargetError(f"{options.output} exists already")
     timing = {"run_time": options.run_time} if "run_time" in options else {}
     result = named_queries()[options.name](spark, options.source, **timing)
     if options.output:
@@ -118,6 +125,11 @@ def _parser() -> argparse.ArgumentParser:
     run = _command(commands, "run", runner.run_jobs, _run)
     run.add_argument("--jobs", nargs="+", choices=runner.JOBS, default=list(runner.JOBS))
     run.add_argument("--live-source", help="the place of live_export, if it is not --source")
+    run.add_argument(
+        "--partner-days",
+        type=_count,
+        help="look for twin partners only this many days around yesterday; default: at any date",
+    )
 
     for name, job in UPKEEP.items():
         _command(commands, name, job, _upkeep)
@@ -127,14 +139,14 @@ def _parser() -> argparse.ArgumentParser:
     for name, known in STREAMS.items():
         stream = _command(names, name, known.job, _stream)
         stream.add_argument("--every", help="such as '1 minute'; default: stop when caught up")
-        stream.add_argument("--files-per-batch", type=int)
+        stream.add_argument("--files-per-batch", type=_count)
 
     queries = commands.add_parser("query", help="Show or save the result of a named query.")
     names = queries.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in named_queries().items():
         query = _command(names, name, function, _query)
         query.add_argument("--output", type=_folder, help="a new folder for the whole result")
-        query.add_argument("--rows", type=int, default=50, help="how many rows to show otherwise")
+        query.add_argument("--rows", type=_count, default=50, help="the rows to show otherwise")
     return parser
 
 
@@ -168,6 +180,12 @@ def _folder(text: str) -> str:
     return text
 
 
+def _count(text: str) -> int:
+    if not text.isdecimal():
+        raise argparse.ArgumentTypeError("expected a whole number that is not negative")
+    return int(text)
+
+
 def _clock_time(text: str) -> datetime:
     try:
         moment = datetime.fromisoformat(text)

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from steelyard.plant import REGULAR_MODE, Twins
+from steelyard.plant import NO_TAG, REGULAR_MODE, Twins
 
 
 def is_regular() -> Column:
@@ -19,6 +19,11 @@ def has_regular_weight() -> Column:
     return is_regular() & F.col("element_id").isNotNull() & F.col("netto_weight").isNotNull()
 
 
+def is_tagged() -> Column:
+    """Whether the element id stands for one real item."""
+    return F.col("element_id") != NO_TAG
+
+
 def on_scale(scale: int) -> Column:
     return F.col("scale_no") == scale
 

@@ -94,8 +94,8 @@ def catch_up(source: Source, target: Target, run_time: datetime) -> DataFrame:
 
 def _dates_up_to(source: Source, last: date) -> list[date]:
     """The calendar from the first date in either history table through `last`."""
-    weighed, exported = (source.read(table).select("dt_created") for table in (WEIGHINGS, CARCASSES))
-    earliest = weighed.union(exported).agg(F.min("dt_created")).first()[0]
+    both = source.read(WEIGHINGS).unionByName(source.read(CARCASSES), allowMissingColumns=True)
+    earliest = both.agg(F.min("dt_created")).first()[0]
     return Period.of_days(earliest.date(), last).dates() if earliest else []
 
 

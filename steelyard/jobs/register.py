@@ -43,7 +43,7 @@ def update_register(records: DataFrame, target: FolderTarget) -> DataFrame:
     distinct records are therefore kept too, and the entries of the elements in this load are
     derived from them. Loads may repeat, overlap or come out of order.
     """
-    key = list(CARCASSES.columns)
+    key = ["dt_created", "element_id", "matrix_karkas"]
     target.table(UNIDENTIFIED_RECORDS).append_new(records.where(F.isnull("element_id")), key)
     registered = target.table(REGISTERED_RECORDS)
     registered.append_new(identified(records), key)

@@ -27,7 +27,7 @@ def predict_code_risk(
     """Score the elements first exported from `train_before` on; learn from the earlier ones.
 
     A logistic regression sees only what was known at the export: the element's irregular
-    weighings, its route, its weight class, its time on the line, and the hour.
+    weighings, its route, its weight class and its time on the line.
     """
     examples = materialize(_examples(weighings, carcasses), "risk-examples")
     known = ("element_id", "exported_at", "code_missing")
@@ -60,7 +60,10 @@ def _examples(weighings: DataFrame, carcasses: DataFrame) -> DataFrame:
     exports = materialize(
         identified(carcasses)
         .groupBy("element_id")
-        .agg(exported_at.alias("exported_at"), first_gap.eqNullSafe(exported_at).alias("code_missing")),
+        .agg(
+            exported_at.alias("exported_at"),
+            first_gap.eqNullSafe(exported_at).alias("code_missing"),
+        ),
         "first-exports",
     )
 
@@ -89,7 +92,6 @@ def _examples(weighings: DataFrame, carcasses: DataFrame) -> DataFrame:
     categories = {
         "weight_class": F.floor(F.col("weight") / 10),
         "stay_class": F.floor(F.log2(minutes + 1)),
-        "hour": F.hour("exported_at"),
     }
     return (
         exports.join(passages, "element_id", "left")

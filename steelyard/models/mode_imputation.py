@@ -46,14 +46,12 @@ def impute_modes(weighings: DataFrame, train_before: datetime) -> DataFrame:
         nothing = F.lit(None).cast("int")
         return scored.select("weighing_id", "mode_code", nothing.alias("predicted_mode"))
 
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="mode_code", outputCol="label"),
-            VectorAssembler(inputCols=list(features), outputCol="features"),
-            DecisionTreeClassifier(weightCol="count", maxDepth=TREE_DEPTH, maxBins=TREE_BINS, seed=0),
-        ]
-    ).fit(training)
-    indexer, assembler, tree = model.stages
+    stages = [
+        StringIndexer(inputCol="mode_code", outputCol="label"),
+        VectorAssembler(inputCols=list(features), outputCol="features"),
+        DecisionTreeClassifier(weightCol="count", maxDepth=TREE_DEPTH, maxBins=TREE_BINS, seed=0),
+    ]
+    indexer, assembler, tree = Pipeline(stages=stages).fit(training).stages
     modes = F.lit([int(label) for label in indexer.labels])
     return tree.transform(assembler.transform(scored)).select(
         "weighing_id", "mode_code", modes[F.col("prediction").cast("int")].alias("predicted_mode")
@@ -81,4 +79,4 @@ def _with_next_weighing(weighings: DataFrame) -> DataFrame:
     """Each weighing once, with the time of the element's next one on the same scale."""
     rows = weighings.withColumn("tag", F.coalesce("element_id", F.lit(NO_TAG)))
     ordering = Ordering.fit(rows, keys=["tag", "scale_no"], by=["dt_created", "weighing_id"])
-    return ordering.running(rows.distinct(), after={"next_weighing": least(F.col("dt_created"))})
+    return ordering.running(rows, after={"next_weighing": least(F.col("dt_created"))})

@@ -27,7 +27,8 @@ def forecast_hourly_volume(
     # Hours are numbered from `start`, so the past is negative.
     hour = slot_number(F.col("dt_created"), HOUR) - slot_number(instant(start), HOUR)
     counts = materialize(
-        weighings.where(on_scales(scales) & (F.col("dt_created") < instant(start + WEEK_HOURS * HOUR)))
+        weighings.where(on_scales(scales))
+        .where(F.col("dt_created") < instant(start + WEEK_HOURS * HOUR))
         .groupBy("scale_no", hour.alias("hour"))
         .agg(F.count_distinct("weighing_id").alias("weighings")),
         "hourly-counts",

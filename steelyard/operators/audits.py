@@ -47,7 +47,7 @@ def late_arrivals(weighings: DataFrame, poll_lookback: timedelta = TARE_LOOKBACK
     moment, frontier = F.col("dt_created"), F.greatest("dt_created", "latest_so_far")
     return (
         Ordering.fit(rows, keys=[], by=["weighing_id"])
-        .running(rows.distinct(), before={"latest_so_far": greatest(moment)})
+        .running(rows, before={"latest_so_far": greatest(moment)})
         .groupBy(report_date(), "scale_no")
         .agg(
             F.count("*").alias("weighing_count"),
@@ -63,6 +63,7 @@ def tare_board_faults(board: DataFrame, weighings: DataFrame) -> DataFrame:
     sources = (
         weighings.select(*board.columns)
         .dropDuplicates(["weighing_id"])
+        .join(board.select("weighing_id").distinct(), "weighing_id", "semi")
         .select("weighing_id", F.struct("scale_no", "tarra", "dt_created").alias("source"))
     )
     second = timedelta(seconds=1)
@@ -106,6 +107,7 @@ def weighed_exported_faults(
             F.bool_and("lacks_code").alias("never_coded"),
             F.min("dt_created").alias("first_seen"),
         )
-        .select("element_id", finding.alias("finding"), "weighing_rows", "export_rows", "first_seen")
+        .withColumn("finding", finding)
+        .select("element_id", "finding", "weighing_rows", "export_rows", "first_seen")
         .where(F.col("finding").isNotNull())
     )

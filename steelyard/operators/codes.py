@@ -100,7 +100,7 @@ def code_outages(carcasses: DataFrame, min_records: int = 5) -> DataFrame:
     uncoded = records.where(lacks_code()).groupBy("dt_created", "element_id").count()
     coded = records.where(~lacks_code()).select("dt_created")
     return (
-        as_of_join(materialize(uncoded, "uncoded"), coded, [], look_ahead=True)
+        as_of_join(materialize(uncoded, "uncoded"), coded, keys=[], earlier=[], later=[])
         .where(~F.col("earlier.dt_created").eqNullSafe(F.col("dt_created")))
         .groupBy(F.col("later.dt_created").alias("recovered_at"))
         .agg(

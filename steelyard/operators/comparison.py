@@ -1,9 +1,8 @@
 """Closer comparisons of scales, for when the daily agreement figure calls for an explanation."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import timedelta
 from decimal import Decimal
-from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -14,15 +13,13 @@ from steelyard.functions.ratios import percent, quotient
 from steelyard.functions.readings import (
     has_regular_weight,
     on_scale,
-    on_scales,
     on_twins,
-    timed,
     weight_on,
     within_tolerance,
 )
 from steelyard.operators.joins import as_of_join
 from steelyard.operators.quantiles import count_values, quantile, rank_values
-from steelyard.plant import REPORTED_SCALES, TWINS, Twins
+from steelyard.plant import TWINS, Twins
 
 
 def twin_items(weighings: DataFrame, period: Column, twins: Twins = TWINS) -> DataFrame:
@@ -50,21 +47,33 @@ def nearest_twin_pairs(
     own = rows.where(on_scale(twins.first)).select(
         "weighing_id", "element_id", "dt_created", "netto_weight"
     )
-    partners = rows.where(on_scale(twins.second)).select(*own.columns)
-
-    def candidate(side: str) -> Column:
-        distance = F.abs(F.col(f"{side}.dt_created") - F.col("dt_created"))
-        details = [F.col(side)[name].alias(name) for name in own.columns if name != "element_id"]
-        return F.when(distance <= interval(reach), F.struct(distance.alias("distance"), *details))
-
+    partners = rows.where(on_scale(twins.second))
+
+    def candidate(side: str, partner_id: Column) -> Column:
+        moment, weight = F.col(f"{side}.dt_created"), F.col(f"{side}.netto_weight")
+        distance = F.abs(moment - F.col("dt_created"))
+        details = F.struct(distance.alias("distance"), partner_id.alias("id"), moment, weight)
+        return F.when(distance <= interval(reach), details)
+
+    # Of earlier weighings at one instant the join takes the greatest, so it is given inverted ids.
+    neighbours = as_of_join(
+        own,
+        partners,
+        ["element_id"],
+        earlier=[F.bitwise_not("weighing_id").alias("inverted_id"), "netto_weight"],
+        later=["weighing_id", "netto_weight"],
+    )
+    nearest = F.least(
+        candidate("earlier", F.bitwise_not("earlier.inverted_id")),
+        candidate("later", F.col("later.weighing_id")),
+    )
     difference = F.col("netto_weight") - F.col("partner.netto_weight")
     return (
-        as_of_join(own, partners, ["element_id"], pick=F.min, look_ahead=True)
-        .withColumn("partner", F.least(candidate("earlier"), candidate("later")))
+        neighbours.withColumn("partner", nearest)
         .select(
             "weighing_id",
             "element_id",
-            F.col("partner.weighing_id").alias("partner_id"),
+            F.col("partner.id").alias("partner_id"),
             millis_between(F.col("dt_created"), F.col("partner.dt_created")).alias("gap_ms"),
             difference.alias("diff"),
             within_tolerance(difference, twins).alias("agrees"),
@@ -108,9 +117,8 @@ def scale_pair_agreement(weighings: DataFrame, twins: Twins = TWINS) -> DataFram
     matched = F.count_if(within_tolerance(difference, twins))
     return (
         scale_pairs(passages)
-        .groupBy(
-            "report_date", F.col("a.scale_no").alias("scale_a"), F.col("b.scale_no").alias("scale_b")
-        )
+        .withColumns({"scale_a": F.col("a.scale_no"), "scale_b": F.col("b.scale_no")})
+        .groupBy("report_date", "scale_a", "scale_b")
         .agg(
             F.count("*").alias("compared"),
             matched.alias("matched"),
@@ -173,56 +181,3 @@ def twin_drift_alarms(
             f"{hours.schema.toDDL()}, high_sum decimal(12,2), low_sum decimal(12,2), alarm boolean",
         )
     )
-
-
-def transit_and_loss(weighings: DataFrame, route: Sequence[int] = REPORTED_SCALES) -> DataFrame:
-    """Per date and leg of the route: exact travel-time quantiles and the weight lost on the way.
-
-    An element passes a scale at its earliest regular weighing there.
-    """
-    passages = (
-        weighings.where(on_scales(route) & has_regular_weight())
-        .groupBy("element_id")
-        .agg(
-            *[
-                F.min(F.when(on_scale(scale), timed("netto_weight"))).alias(f"at_{scale}")
-                for scale in route
-            ]
-        )
-    )
-    legs = [
-        F.struct(
-            F.lit(start).alias("from_scale"),
-            F.lit(end).alias("to_scale"),
-            F.col(f"at_{start}").alias("start"),
-            F.col(f"at_{end}").alias("end"),
-        )
-        for start, end in pairwise(route)
-    ]
-    left, arrived = F.col("start.dt_created"), F.col("end.dt_created")
-    trips = (
-        passages.select(F.inline(F.array(*legs)))
-        .where(arrived >= left)
-        .withColumns({"report_date": left.cast("date"), "travel": millis_between(left, arrived)})
-    )
-    group = ["report_date", "from_scale", "to_scale"]
-    counts = count_values(
-        trips,
-        group,
-        "travel",
-        F.sum("start.netto_weight").alias("weight_in"),
-        F.sum("end.netto_weight").alias("weight_out"),
-    )
-    weight_in, weight_out = F.col("weight_in"), F.col("weight_out")
-    return (
-        rank_values(counts, group, "travel")
-        .groupBy(*group)
-        .agg(
-            F.sum("occurrences").alias("element_count"),
-            quantile("travel", "0.5").alias("median_ms"),
-            quantile("travel", "0.95").alias("p95_ms"),
-            F.sum(weight_in).cast("decimal(20,2)").alias("weight_in"),
-            F.sum(weight_out).cast("decimal(20,2)").alias("weight_out"),
-        )
-        .withColumn("percent_loss", percent(weight_in - weight_out, weight_in, 18))
-    )

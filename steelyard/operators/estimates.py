@@ -19,7 +19,7 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 def daily_element_sketches(weighings: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the elements per scale and date."""
     return (
-        _tagged(weighings)
+        _with_element(weighings)
         .groupBy("scale_no", report_date())
         .agg(F.hll_sketch_agg("element_id", SKETCH_BITS).alias("sketch"))
     )
@@ -65,13 +65,14 @@ def overused_elements(weighings: DataFrame, share: float = 0.01) -> DataFrame:
     # The sketch is off by at most 3.5 / tracked of the rows: here, under a tenth of `share`.
     listed, tracked = int(2 / share), int(40 / share)
     return (
-        _tagged(weighings)
+        _with_element(weighings)
         .groupBy("scale_no")
         .agg(
             F.expr(f"approx_top_k(element_id, {listed}, {tracked})").alias("frequent"),
             F.count("*").alias("scale_rows"),
         )
-        .select("scale_no", F.inline("frequent").alias("element_id", "estimated_rows"), "scale_rows")
+        .select("scale_no", F.inline("frequent"), "scale_rows")
+        .withColumnsRenamed({"item": "element_id", "count": "estimated_rows"})
         .where(F.col("estimated_rows") > threshold * F.col("scale_rows"))
     )
 
@@ -79,7 +80,7 @@ def overused_elements(weighings: DataFrame, share: float = 0.01) -> DataFrame:
 def scale_overlap(weighings: DataFrame) -> DataFrame:
     """For each two scales, the elements seen on either and on both, from theta sketches."""
     sketches = materialize(
-        _tagged(weighings)
+        _with_element(weighings)
         .groupBy("scale_no")
         .agg(F.theta_sketch_agg("element_id", SKETCH_BITS).alias("sketch")),
         "scale-sketches",
@@ -99,5 +100,5 @@ def scale_overlap(weighings: DataFrame) -> DataFrame:
     )
 
 
-def _tagged(weighings: DataFrame) -> DataFrame:
+def _with_element(weighings: DataFrame) -> DataFrame:
     return weighings.where(F.col("element_id").isNotNull())

@@ -1,6 +1,6 @@
 """Joins that stay spread over the cluster when one key holds much of a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,32 +47,29 @@ def as_of_join(
     probes: DataFrame,
     events: DataFrame,
     keys: Sequence[str],
-    *,
-    pick: Callable[[Column], Column] = F.max,
-    look_ahead: bool = False,
+    earlier: Sequence[str | Column],
+    later: Sequence[str | Column] | None = None,
 ) -> DataFrame:
-    """Give each distinct row of `probes` its key's nearest rows of `events` by `dt_created`.
+    """Give each distinct row of `probes` details of its key's nearest `events` by `dt_created`.
 
-    Column `earlier` holds the latest event at or before the probe. With `look_ahead`, column
-    `later` holds the first event after it. Each is a struct of the event's columns, or null.
-    Among events of one instant, `pick` (`max` or `min`) chooses by their columns in order.
+    Column `earlier` is a struct of the time and the `earlier` details of the last event at or
+    before the probe; of several at that instant, the greatest. Column `later` likewise describes
+    the first event after the probe; of several, the least. Without such an event they are null.
 
-    Both sides are merged into one order rather than paired, so the work is linear in the rows.
+    Both sides are merged into one order rather than paired: one shuffle, and linear work.
     """
-    details = [name for name in events.columns if name not in (*keys, "dt_created")]
-    events = events.select(*keys, "dt_created", F.struct("dt_created", *details).alias("event"))
-    # Within an instant the event comes first. The probes follow in an arbitrary, fixed order.
-    ranked = probes.withColumn("turn", F.shiftrightunsigned(F.xxhash64(*probes.columns), 1))
-
-    def merged(probe_rows: DataFrame, event_rows: DataFrame) -> DataFrame:
-        event_rows = event_rows.withColumn("turn", F.lit(-1))
-        return probe_rows.unionByName(event_rows, allowMissingColumns=True)
-
-    ordering = Ordering.fit(merged(ranked, events), keys, ["dt_created", "turn"])
-    one_per_instant = events.groupBy(*keys, "dt_created").agg(pick("event").alias("event"))
-    matched = ordering.running(
-        merged(ranked.distinct(), one_per_instant),
-        before={"earlier": greatest(F.col("event"))},
-        after={"later": least(F.col("event"))} if look_ahead else None,
+    sides = {"earlier": earlier} if later is None else {"earlier": earlier, "later": later}
+    details = [F.struct("dt_created", *sides[side]).alias(f"as_{side}") for side in sides]
+    merged = probes.withColumn("is_probe", F.lit(True)).unionByName(
+        events.select(*keys, "dt_created", F.lit(False).alias("is_probe"), *details),
+        allowMissingColumns=True,
+    )
+    # Within an instant the events come first. A row's other values order the rest.
+    leading = ["dt_created", "is_probe"]
+    rest = [name for name in merged.columns if name not in (*keys, *leading)]
+    matched = Ordering.fit(merged, keys, by=[*leading, *rest]).running(
+        merged,
+        before={"earlier": greatest(F.col("as_earlier"))},
+        after=None if later is None else {"later": least(F.col("as_later"))},
     )
-    return matched.where(F.col("turn") >= 0).drop("turn", "event")
+    return matched.where("is_probe").select(*probes.columns, *sides)

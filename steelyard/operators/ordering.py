@@ -18,10 +18,12 @@ from steelyard.session import shuffle_partitions
 
 # Blocks are hashed to tasks, so several blocks per task even out the load.
 BLOCKS_PER_TASK = 4
-MAX_BLOCKS = 50_000
+MAX_BLOCKS = 32_768
 DRAWS_PER_BLOCK = 20
 
 _BLOCK = "_block"
+_POSITION = "_position"
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -47,32 +49,27 @@ def greatest(value: Column) -> Fold:
 
 @dataclass(frozen=True)
 class Ordering:
-    """The order `by` some columns within each value of `keys`, with cut points along it.
+    """The order `by` some columns within each value of `keys`, with its cut points as JSON.
 
-    None of these columns may be null, and together they should tell rows apart.
+    No key may be null, and rows that are equal in all these columns must be copies.
     """
 
     keys: Sequence[str]
     by: Sequence[str]
-    cuts: Column
-    cut_count: int
+    cuts: Sequence[str]
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Ordering:
         """Choose cut points from a draw of `rows` whose size depends only on the task count.
 
-        The cuts decide how evenly the work is spread and never what the result is, so they can
-        be fitted on a cheaper form of the rows, such as before repeats are dropped.
+        The cuts decide how evenly the work is spread and never what the result is.
         """
         blocks = min(BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_BLOCKS)
-        positions = rows.select(F.struct(*keys, *by).alias("position"))
-        share = min(1.0, blocks * DRAWS_PER_BLOCK / max(positions.count(), 1))
-        drawn = F.sort_array(F.collect_set("position"))
-        stride = F.ceil(F.size(drawn) / blocks)
-        cuts = F.filter(drawn, lambda _, index: index % stride == 0)
-        text, count = positions.sample(share, seed=0).agg(F.to_json(cuts), F.size(cuts)).first()
-        cuts_type = T.ArrayType(positions.schema["position"].dataType)
-        return cls(keys, by, F.sort_array(F.from_json(F.lit(text), cuts_type)), count)
+        share = min(1.0, blocks * DRAWS_PER_BLOCK / max(rows.count(), 1))
+        drawn = F.sort_array(F.collect_list(F.struct(*keys, *by)))
+        cuts = F.filter(drawn, lambda _, index: index % DRAWS_PER_BLOCK == 0)
+        as_text = F.transform(cuts, lambda cut: F.to_json(cut, _EXACT_JSON))
+        return cls(keys, by, rows.sample(share, seed=0).agg(as_text).first()[0])
 
     def running(
         self,
@@ -80,67 +77,74 @@ class Ordering:
         before: Mapping[str, Fold] | None = None,
         after: Mapping[str, Fold] | None = None,
     ) -> DataFrame:
-        """Add a column per fold, over the key's rows strictly `before` or `after` each row."""
-        folds = [(name, fold, F.asc) for name, fold in (before or {}).items()]
-        folds += [(name, fold, F.desc) for name, fold in (after or {}).items()]
-        part = [*self.keys, _BLOCK]
+        """Add a column per fold, over the key's rows strictly `before` or `after` each row.
+
+        Of a row's copies one is kept and counted, which as a rule takes no further shuffle.
+        """
+        # Copies cannot be parted by a cut. If some fill a block, they are merged on the map side.
+        if len(set(self.cuts)) < len(self.cuts):
+            rows = rows.distinct()
         # Stating here what the joins imply lets both branches share the shuffles behind `rows`.
         for key in self.keys:
             rows = rows.where(F.col(key).isNotNull())
-        blocked = rows.withColumn(_BLOCK, self._block())
-
-        inside = blocked.withColumns(
-            {
-                name: fold.aggregate(fold.value).over(_passed(part, self.by, direction))
-                for name, fold, direction in folds
-            }
-        )
-        outside = (
-            self._of_cut_keys(blocked)
-            .groupBy(*part)
-            .agg(
-                *[
-                    fold.aggregate(fold.aggregate(fold.value))
-                    .over(_passed(self.keys, [_BLOCK], direction))
-                    .alias(f"_outside_{name}")
-                    for name, fold, direction in folds
-                ]
-            )
-        )
-        # A block meets at most two cut keys, so `outside` has about 2 * MAX_BLOCKS rows at most.
-        return inside.join(F.broadcast(outside), part, "left").select(
-            *rows.columns,
-            *[
-                fold.combine(F.col(name), F.col(f"_outside_{name}")).alias(name)
-                for name, fold, _ in folds
-            ],
-        )
-
-    def _block(self) -> Column:
-        """The number of cuts at or before the row, found by binary search."""
-        position = F.struct(*self.keys, *self.by)
-        jumps = [F.lit(2**bit) for bit in reversed(range(max(self.cut_count.bit_length(), 1)))]
-
-        def advance(passed: Column, jump: Column) -> Column:
-            reached = F.get(self.cuts, passed + jump - 1) <= position
-            return F.when(reached, passed + jump).otherwise(passed)
-
-        return F.aggregate(F.array(*jumps), F.lit(0), advance)
+        blocked, part = self._with_block(rows), [*self.keys, _BLOCK]
+        folds = [(name, fold, F.asc) for name, fold in (before or {}).items()]
+        folds += [(name, fold, F.desc) for name, fold in (after or {}).items()]
+
+        first_walk = _walk(part, self.by, F.asc if before else F.desc)
+        is_copy = F.row_number().over(first_walk) > F.rank().over(first_walk)
+        single = blocked.withColumn("_is_copy", is_copy).where(~F.col("_is_copy"))
+        # Copies change no least or greatest value, so those can be taken before the shuffle.
+        counted = single if any(fold.aggregate is F.sum for _, fold, _ in folds) else blocked
+
+        inside = {
+            name: _passed(fold.aggregate(fold.value), _walk(part, self.by, direction))
+            for name, fold, direction in folds
+        }
+        outside = [
+            _passed(
+                fold.aggregate(fold.aggregate(fold.value)), _walk(self.keys, [_BLOCK], direction)
+            ).alias(f"_outside_{name}")
+            for name, fold, direction in folds
+        ]
+        combined = [
+            fold.combine(F.col(name), F.col(f"_outside_{name}")).alias(name)
+            for name, fold, _ in folds
+        ]
+        # A block meets at most two cut keys, so this has two rows per cut at most.
+        carried = self._of_cut_keys(counted).groupBy(*part).agg(*outside)
+        joined = single.withColumns(inside).join(F.broadcast(carried), part, "left")
+        return joined.select(*rows.columns, *combined)
+
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        """Add the number of cuts at or before each row, by a binary search of one bit per step."""
+        fields = rows.select(*self.keys, *self.by).schema.toNullable()
+        position = F.struct(*self.keys, *self.by).cast(fields)
+        rows = rows.withColumns({_POSITION: position, _BLOCK: F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            midpoints = _array_literal(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], fields)
+            reached = (F.get(midpoints, _BLOCK) <= F.col(_POSITION)).eqNullSafe(True)
+            rows = rows.withColumn(_BLOCK, F.shiftleft(_BLOCK, 1).bitwiseOR(reached.cast("int")))
+        return rows.drop(_POSITION)
 
     def _of_cut_keys(self, rows: DataFrame) -> DataFrame:
         """The rows of keys that hold a cut. Every other key lies within a single block."""
         if not self.keys:
             return rows
-        keys = F.transform(
-            self.cuts, lambda cut: F.struct(*[cut[key].alias(key) for key in self.keys])
-        )
-        cut_keys = rows.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array_distinct(keys)))
+        keys = F.array_distinct(_array_literal(self.cuts, rows.select(*self.keys).schema))
+        cut_keys = rows.sparkSession.range(0, 1, 1, 1).select(F.inline(keys))
         return rows.join(F.broadcast(cut_keys), list(self.keys))
 
 
-def _passed(
-    part: Sequence[str], by: Sequence[str], direction: Callable[[str], Column]
-) -> WindowSpec:
-    """The rows already passed when walking through `part` in the given direction."""
-    ordered = Window.partitionBy(*part).orderBy(*map(direction, by))
-    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+def _array_literal(cuts: Sequence[str], fields: T.StructType) -> Column:
+    """The cuts as an array of structs, which Spark parses once while it plans."""
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), T.ArrayType(fields), _EXACT_JSON)
+
+
+def _walk(part: Sequence[str], by: Sequence[str], direction: Callable[[str], Column]) -> WindowSpec:
+    return Window.partitionBy(*part).orderBy(*map(direction, by))
+
+
+def _passed(aggregate: Column, walk: WindowSpec) -> Column:
+    """`aggregate` over the rows that the walk has already passed."""
+    return aggregate.over(walk.rowsBetween(Window.unboundedPreceding, -1))

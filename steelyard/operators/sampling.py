@@ -27,7 +27,7 @@ def tare_sample(
 ) -> DataFrame:
     """One poll: the `balanced_sample` of the readings from `lookback` ago up to `run_time`."""
     recent = weighings.where(Period.trailing(run_time, lookback).holds(F.col("dt_created")))
-    return balanced_sample(tare_candidates(recent, scales), [], size)
+    return balanced_sample(tare_candidates(recent, scales).distinct(), [], size)
 
 
 def balanced_sample(
@@ -35,25 +35,18 @@ def balanced_sample(
 ) -> DataFrame:
     """Per value of `keys`, let the scales take turns giving their lowest unused weighing id.
 
-    The first `size` readings are the sample, numbered by `sample_position`. Copies count once.
+    The first `size` readings are the sample, numbered by `sample_position`.
+    `candidates` must be free of copies.
     """
-
-    def leaders(rows: DataFrame, *within: str) -> DataFrame:
-        by_id = Window.partitionBy(*keys, "scale_no", *within).orderBy("weighing_id")
-        return rows.withColumn("turn", F.dense_rank().over(by_id)).where(F.col("turn") <= size)
-
-    # No scale gives more than `size` readings, so each input partition sends on only its own
-    # leaders. Spark applies that limit before the shuffle.
-    shortlist = (
-        leaders(candidates.withColumn("origin", F.spark_partition_id()), "origin")
-        .select(*keys, *READING)
-        .distinct()
-    )
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy("turn", "scale_no"))
+    turn = F.row_number().over(Window.partitionBy(*keys, "scale_no").orderBy("weighing_id"))
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "scale_no", "reading")))
     return (
-        leaders(shortlist)
-        .select(*keys, position.alias("sample_position"), *READING)
-        .where(F.col("sample_position") <= size)
+        candidates.withColumns({"turn": turn, "reading": F.struct(*READING)})
+        # No scale can give more, and Spark applies this limit before the shuffle by scale.
+        .where(F.col("turn") <= size)
+        .groupBy(*keys)
+        .agg(F.posexplode(F.slice(in_order["reading"], 1, size)).alias("index", "reading"))
+        .select(*keys, (F.col("index") + 1).alias("sample_position"), "reading.*")
     )
 
 
@@ -72,6 +65,7 @@ def replay_polls(
     nearby = [slot_start(moment, every) + interval(n * every) for n in range(lookback // every + 2)]
     offered = (
         tare_candidates(weighings, scales)
+        .distinct()
         .withColumn("poll_time", F.explode(F.array(*nearby)))
         .where(F.col("poll_time").between(moment, moment + interval(lookback)))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from steelyard.functions.ratios import share_of
 from steelyard.functions.readings import is_regular, on_scales, timed
-from steelyard.operators.ordering import Ordering, greatest, least, total
+from steelyard.operators.ordering import Ordering, greatest, least
 from steelyard.plant import REPORTED_SCALES
 from steelyard.workspace import materialize
 
@@ -19,7 +19,7 @@ def mode_transitions(weighings: DataFrame) -> DataFrame:
     rows = weighings.select(*_POSITION, "mode_code")
     return (
         _along_scales(rows)
-        .running(rows.distinct(), before={"previous": greatest(timed("mode_code"))})
+        .running(rows, before={"previous": greatest(timed("mode_code"))})
         .where(F.col("previous").isNotNull())
         .groupBy(
             "scale_no",
@@ -41,10 +41,10 @@ def off_mode_episodes(
     rows = weighings.where(on_scales(scales)).select(*_POSITION, "element_id", "mode_code")
     return (
         _along_scales(rows)
-        .running(rows.distinct(), after={"recovery": least(F.when(is_regular(), timed()))})
+        .running(rows, after={"recovery": least(F.when(is_regular(), timed()))})
         .where(~is_regular())
         .groupBy("scale_no", "recovery")
-        .agg(*_run_bounds(), *_run_sizes())
+        .agg(F.min(timed())["weighing_id"].alias("first_weighing_id"), *_run_times(), *_run_sizes())
         .where(F.col("weighing_count") >= min_weighings)
         .withColumn("recovered_at", F.col("recovery.dt_created"))
         .drop("recovery")
@@ -52,7 +52,7 @@ def off_mode_episodes(
 
 
 def frozen_weight_runs(weighings: DataFrame, min_elements: int = 4) -> DataFrame:
-    """Runs of regular weighings in which a scale gave one weight to `min_elements` or more items."""
+    """Runs of regular weighings in which a scale gave `min_elements` or more items one weight."""
     if min_elements < 2:
         raise ValueError("a frozen run needs at least two elements")
     weight = F.col("netto_weight")
@@ -61,24 +61,23 @@ def frozen_weight_runs(weighings: DataFrame, min_elements: int = 4) -> DataFrame
     )
     ordering = _along_scales(rows)
     linked = ordering.running(
-        rows.distinct(),
+        rows,
         before={"previous": greatest(timed(weight))},
         after={"next": least(timed(weight))},
     )
     continues = weight.eqNullSafe(F.col("previous.netto_weight"))
-    # Most weighings differ from both neighbours. Only the others need to be numbered and grouped.
-    repeating = materialize(
-        linked.where(continues | (weight == F.col("next.netto_weight"))).select(
-            *rows.columns, (~continues).cast("int").alias("opens")
-        ),
-        "repeating-weights",
+    # Most weighings differ from both neighbours. Only the others need to find their run's start.
+    repeating = linked.where(continues | (weight == F.col("next.netto_weight"))).select(
+        *rows.columns, F.when(~continues, timed()).alias("opens")
     )
+    opening = F.coalesce("opens", "opened")
     return (
-        ordering.running(repeating, before={"opened": total(F.col("opens"))})
-        .groupBy("scale_no", (F.zeroifnull("opened") + F.col("opens")).alias("run"))
-        .agg(*_run_bounds(), F.max(weight).alias("netto_weight"), *_run_sizes())
+        ordering.running(
+            materialize(repeating, "repeating-weights"), before={"opened": greatest(F.col("opens"))}
+        )
+        .groupBy("scale_no", opening["weighing_id"].alias("first_weighing_id"))
+        .agg(*_run_times(), F.max(weight).alias("netto_weight"), *_run_sizes())
         .where(F.col("element_count") >= min_elements)
-        .drop("run")
     )
 
 
@@ -86,12 +85,8 @@ def _along_scales(rows: DataFrame) -> Ordering:
     return Ordering.fit(rows, keys=["scale_no"], by=["dt_created", "weighing_id"])
 
 
-def _run_bounds() -> list[Column]:
-    return [
-        F.min(timed())["weighing_id"].alias("first_weighing_id"),
-        F.min("dt_created").alias("started_at"),
-        F.max("dt_created").alias("ended_at"),
-    ]
+def _run_times() -> list[Column]:
+    return [F.min("dt_created").alias("started_at"), F.max("dt_created").alias("ended_at")]
 
 
 def _run_sizes() -> list[Column]:

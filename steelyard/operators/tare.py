@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from steelyard.functions.clock import (
     DAY,
     HALF_HOUR,
+    MICROSECOND,
     hour_start,
     interval,
     report_date,
@@ -131,14 +132,6 @@ def tare_trailing_deviation(
     asks, enters, leaves = range(3)
     role, tarra = F.col("role"), F.col("tarra")
 
-    def entries(readings: DataFrame) -> DataFrame:
-        delay = F.when(role == leaves, interval(length)).otherwise(interval(timedelta()))
-        return (
-            readings.withColumn("role", F.explode(F.lit([asks, enters, leaves])))
-            .withColumn("dt_created", F.col("dt_created") + delay)
-            .withColumn("slot", slot_number(F.col("dt_created"), length))
-        )
-
     def describe(value: Column, prefix: str) -> dict[str, Fold]:
         return {
             f"{prefix}_count": total(value.isNotNull().cast("int")),
@@ -147,12 +140,16 @@ def tare_trailing_deviation(
             f"{prefix}_max": greatest(value),
         }
 
-    readings = tare_readings(weighings, scales)
-    ordering = Ordering.fit(
-        entries(readings), keys=["scale_no", "slot"], by=["dt_created", "role", "weighing_id"]
+    per_slot = length // MICROSECOND
+    entries = (
+        tare_readings(weighings, scales)
+        .withColumn("micros", slot_number(F.col("dt_created"), MICROSECOND))
+        .withColumn("role", F.explode(F.lit([asks, enters, leaves])))
+        .withColumn("slot", F.expr(f"micros div {per_slot}") + (role == leaves).cast("int"))
+        .withColumn("turn", 3 * F.pmod("micros", per_slot) + role)
     )
-    trails = ordering.running(
-        entries(readings.distinct()),
+    trails = Ordering.fit(entries, keys=["scale_no", "slot"], by=["turn", "weighing_id"]).running(
+        entries,
         before=describe(F.when(role == enters, tarra), "entered"),
         after=describe(F.when(role == leaves, tarra), "staying"),
     )

@@ -48,8 +48,8 @@ def weight_at_export(carcasses: DataFrame, weighings: DataFrame, twins: Twins =
     """Each carcass record with the last regular twin weighing of its element up to that moment."""
     details = ("weighing_id", "scale_no", "netto_weight")
     moments = ["element_id", "dt_created"]
-    weights = weighings.where(on_twins(twins) & has_regular_weight()).select(*moments, *details)
-    known = as_of_join(identified(carcasses).select(*moments), weights, ["element_id"])
+    weights = weighings.where(on_twins(twins) & has_regular_weight())
+    known = as_of_join(identified(carcasses).select(*moments), weights, ["element_id"], details)
     return lookup_join(carcasses, known, moments, "left").select(
         "element_id",
         "matrix_karkas",
@@ -124,7 +124,8 @@ def register_entries(records: DataFrame) -> DataFrame:
 
 def _clean_codes(carcasses: DataFrame) -> DataFrame:
     code = F.col("matrix_karkas")
-    return identified(carcasses).where(F.trim(code) != "").withColumn("clean_code", clean_code(code))
+    coded = identified(carcasses).where(F.trim(code) != "")
+    return coded.withColumn("clean_code", clean_code(code))
 
 
 def _code_uses(carcasses: DataFrame) -> DataFrame:

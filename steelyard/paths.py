@@ -25,6 +25,12 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_same_as(self, location: str) -> bool:
+        """Whether `location` names this path, however it is spelled."""
+        other = SharedPath(self._spark, location)
+        own, others = (path._file_system.makeQualified(path._path) for path in (self, other))
+        return own.equals(others)
+
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 
@@ -35,6 +41,15 @@ class SharedPath:
         entries = self._file_system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def data_names(self) -> list[str]:
+        """The entries that Spark's readers do not skip."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
+    def any_entry(self) -> SharedPath | None:
+        """One entry of this folder, without fetching the names of the others."""
+        entries = self._file_system.listStatus(self._path)
+        return self / entries[0].getPath().getName() if len(entries) else None
+
     def create(self, text: str = "") -> None:
         """Write a new small file. Fails if the file exists."""
         stream = self._file_system.create(self._path, False)

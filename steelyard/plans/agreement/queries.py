@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from steelyard.functions.clock import day_before
 from steelyard.jobs import backfill
-from steelyard.operators import agreement, comparison, scorecard
-from steelyard.plans import DEFAULT_RUN_TIME, carcasses_in, target_in, weighings_in
+from steelyard.operators import agreement, comparison
+from steelyard.plans import DEFAULT_RUN_TIME, target_in, weighings_in
 from steelyard.sources.folder import FolderSource
 
 
@@ -75,13 +75,3 @@ def all_scale_pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def twin_drift_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """An hourly control chart that notices the twins slowly drifting apart."""
     return comparison.twin_drift_alarms(weighings_in(spark, data_dir))
-
-
-def scale_transit_and_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily travel times and weight loss from each scale of the line to the next."""
-    return comparison.transit_and_loss(weighings_in(spark, data_dir))
-
-
-def plant_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Agreement, modes, tare and missing codes in one row per date."""
-    return scorecard.daily_scorecard(weighings_in(spark, data_dir), carcasses_in(spark, data_dir))

@@ -11,7 +11,7 @@ from steelyard.jobs import backfill, corrections, daily, history, register, runn
 from steelyard.operators.modes import daily_mode_share
 from steelyard.plans import DEFAULT_RUN_TIME, carcasses_in, target_in
 from steelyard.sinks.database import DatabaseTarget
-from steelyard.sinks.tables import MODE_SHARE
+from steelyard.sinks.tables import AGREEMENT, MODE_SHARE
 from steelyard.sources.database import Database, NotConfigured
 from steelyard.sources.embedded import embedded_database
 from steelyard.sources.folder import FolderSource
@@ -28,22 +28,14 @@ def daily_scale_job(
     source, target = FolderSource(spark, data_dir), target_in(spark, target_dir)
     agreement = daily.load_agreement(source, target, run_time).rows
     shares = daily.load_mode_share(source, target, run_time).rows
-    return (
-        agreement.withColumnRenamed("percent_good", "percentage")
-        .withColumn("target_name", F.lit("agreement"))
-        .unionByName(shares.withColumn("target_name", F.lit("mode_share")), allowMissingColumns=True)
-        .select(
-            "target_name",
-            "report_date",
-            "scale_no",
-            "mode_code",
-            "total_day",
-            "ok",
-            "all_rec",
-            "percentage",
-            "diff",
-        )
+    both = shares.withColumn("target_name", F.lit(MODE_SHARE.name)).unionByName(
+        agreement.withColumns(
+            {"target_name": F.lit(AGREEMENT.name), "percentage": F.col("percent_good")}
+        ),
+        allowMissingColumns=True,
     )
+    key = ("target_name", "report_date", "scale_no", "mode_code")
+    return both.select(*key, "total_day", "ok", "all_rec", "percentage", "diff")
 
 
 def tare_sample_job(
@@ -146,9 +138,8 @@ def weighing_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def mode_share_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish mode shares, restate them after the corrections, and list the changed figures."""
     source, target = FolderSource(spark, data_dir), target_in(spark)
-    target.table(MODE_SHARE).replace(
-        daily_mode_share(source.read(WEIGHINGS).dropDuplicates(["weighing_id", "scale_no"]))
-    )
+    counted = source.read(WEIGHINGS).select("weighing_id", "scale_no", "mode_code", "dt_created")
+    target.table(MODE_SHARE).replace(daily_mode_share(counted.distinct()))
     return corrections.restate_mode_share(source, target)
 
 

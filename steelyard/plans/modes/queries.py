@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from steelyard.functions.clock import Period, day_before
 from steelyard.jobs import backfill
-from steelyard.operators import modes, sequences, sessions
+from steelyard.operators import modes, sequences
 from steelyard.plans import DEFAULT_RUN_TIME, target_in, weighings_in
 from steelyard.sources.folder import FolderSource
 from steelyard.sources.schemas import WEIGHINGS
@@ -46,13 +46,3 @@ def mode_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def off_mode_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three or more weighings in a row of which none was regular."""
     return sequences.off_mode_episodes(weighings_in(spark, data_dir))
-
-
-def frozen_weight_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches in which a scale was stuck at one weight."""
-    return sequences.frozen_weight_runs(weighings_in(spark, data_dir))
-
-
-def reweigh_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often items were weighed again, and whether that helped."""
-    return sessions.reweigh_rates(weighings_in(spark, data_dir))

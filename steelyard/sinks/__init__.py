@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from steelyard.sources.schemas import Table
 
 
+class TargetError(Exception):
+    """Writing to the target would harm data that is already there."""
+
+
 class StoredTable(Protocol):
     """A result table whose partitions, mostly dates, are replaced as a whole."""
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from steelyard.paths import OwnFolder, SharedPath
+from steelyard.sinks import TargetError
 from steelyard.sources.folder import DATE_FOLDER
 from steelyard.sources.schemas import Table
 
@@ -48,24 +49,32 @@ class FolderTable:
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add one row for each `key` that the table lacks, so that a repeat adds nothing.
 
-        Rows with the same key must be copies. Only the partitions that they fall in are read.
+        Rows with the same key must be copies, and the key's first column must not be null. Only
+        the partitions and the range of that column that `rows` cover are read, so rows with rising
+        ids are checked without going through what is already stored.
         """
         new = rows.dropDuplicates(list(key))
-        if self.path.exists():
-            stored = self.read(self.table.partitions_of(rows))
+        if self.partitions():
+            lead = F.col(key[0])
+            # As text, a bound comes back unchanged whatever its type and the session's zone.
+            bounds = [bound(lead).cast("string") for bound in (F.min, F.max)]
+            partitions, *ends = rows.agg(F.collect_set(self.table.partition()), *bounds).first()
+            low, high = (F.lit(end).cast(self.table.columns[key[0]]) for end in ends)
+            stored = self.read(partitions).where(lead.between(low, high))
             new = new.join(stored, [new[name].eqNullSafe(stored[name]) for name in key], "anti")
         self.append(new)
 
     def replace(self, rows: DataFrame, partitions: Collection = ()) -> None:
         """Replace the partitions that `rows` fall in, and empty the other listed `partitions`."""
-        before = {name: (self.path / name).names() for name in self._stored_folders(partitions)}
+        folders = [self.path / name for name in self._stored_folders(partitions)]
+        old_files = [folder.any_entry() for folder in folders]
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(str(self.path))
         # A dynamic overwrite passes over a partition that gets no rows: it keeps its old files.
-        for name, files in before.items():
-            if (self.path / name).names() == files:
+        for folder, old_file in zip(folders, old_files):
+            if old_file and old_file.exists():
                 no_rows = self.table.no_rows(self.spark).drop(self._partition)
-                no_rows.write.mode("overwrite").parquet(str(self.path / name))
+                no_rows.write.mode("overwrite").parquet(str(folder))
 
     def revise(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace `partitions` by `change` of their stored rows.
@@ -112,6 +121,9 @@ class FolderTable:
         return {f"{self._partition}={value}" for value in partitions} & set(self.path.names())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # Once there are partition folders, Spark no longer reads files that lie beside them.
+        if any(not name.startswith(f"{self._partition}=") for name in self.path.data_names()):
+            raise TargetError(f"{self.path} holds data that is not split by {self._partition}")
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         return (
             rows.select(*self.table.typed_columns())

@@ -29,3 +29,20 @@ class SplitSource:
 
     def read(self, table: Table, period: Period | None = None) -> DataFrame:
         return self.elsewhere.get(table.name, self.main).read(table, period)
+
+
+@dataclass(frozen=True)
+class BoundedSource:
+    """Gives only `horizon` of a history where a job asks for all of it.
+
+    The daily agreement looks for partners at any date. Bounded, it skips the other dates' files,
+    at the price of missing a partner that lies there.
+    """
+
+    whole: Source
+    horizon: Period
+
+    def read(self, table: Table, period: Period | None = None) -> DataFrame:
+        if period is None and table.is_time(table.split_by):
+            period = self.horizon
+        return self.whole.read(table, period)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from steelyard.functions.clock import MICROSECOND, Period
+from steelyard.functions.clock import Period
 from steelyard.sources.schemas import SourceError, Table
 
 SETTINGS_PREFIX = "spark.steelyard.database"
@@ -144,7 +144,7 @@ class DatabaseSource:
         try:
             found = self._query(f"SELECT * FROM {self.database.table_name(table)}").schema
         except (Py4JJavaError, PySparkException) as error:
-            reason = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
+            reason = getattr(error, "java_exception", error)
             raise SourceError(f"table {table.name} cannot be read: {reason}") from error
         by_name = {column.name.lower(): column for column in found}
         present = {
@@ -170,9 +170,8 @@ class DatabaseSource:
             f"SELECT {as_text(f'MIN({column})')} AS earliest, {as_text(f'MAX({column})')} AS latest"
             f" FROM {self.database.table_name(table)}"
         )
-        first, last = ends.select(*[F.col(end).cast("timestamp_ntz") for end in ends.columns]).first()
-        # Text can be coarser than the stored time, so whole dates are taken.
-        return Period.of_days((first - MICROSECOND).date(), last.date()) if first else None
+        first, last = ends.select(*[F.col(end).cast("date") for end in ends.columns]).first()
+        return Period.of_days(first, last) if first else None
 
     def _query(self, query: str, slices: Sequence[str] = ()) -> DataFrame:
         return self.spark.read.jdbc(

@@ -32,23 +32,25 @@ class FolderSource:
         return rows.select(*table.typed_columns())
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """The checked table as a stream of the files that it has and that arrive later."""
-        reader = self.spark.readStream.schema(self._open(table).schema)
+        """The table as a stream of its present and future files. Those present are checked."""
+        location = self.location(table)
+        path = SharedPath(self.spark, location)
+        is_empty = path.exists() and not path.data_names()
+        reader = self.spark.readStream.schema(table.ddl if is_empty else self._open(table).schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        location = self._location(table)
-        if SharedPath(self.spark, location).is_file():
+        if path.is_file():
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             location = re.sub(r"(.)$", r"[\1]", location)
         return reader.parquet(location).select(*table.typed_columns())
 
-    def _location(self, table: Table) -> str:
+    def location(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
     def _open(self, table: Table) -> DataFrame:
         # Read with the declared schema, a missing column would come back as nulls.
         try:
-            rows = self.spark.read.parquet(self._location(table))
+            rows = self.spark.read.parquet(self.location(table))
         except AnalysisException as error:
             raise SourceError(f"table {table.name} cannot be read: {error.getMessage()}") from error
         table.check(rows.schema)

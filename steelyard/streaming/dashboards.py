@@ -58,7 +58,7 @@ LIVE_CODE_MISSING = Table(
 def keep_mode_share(
     weighings: DataFrame, target: FolderTarget, every: str | None = None
 ) -> StreamingQuery:
-    """Keep daily mode shares current. A new row also moves the shares of its scale's other modes."""
+    """Keep daily mode shares current. A new row moves the shares of all its scale's modes."""
     table = target.table(LIVE_MODE_SHARE)
 
     def store(changed: DataFrame) -> None:
@@ -89,7 +89,7 @@ def keep_tare_sample(
     def store(arrived: DataFrame) -> None:
         def resample(stored: DataFrame) -> DataFrame:
             rivals = stored.drop("sample_position").unionByName(arrived)
-            return balanced_sample(rivals, ["slot_start"])
+            return balanced_sample(rivals.distinct(), ["slot_start"])
 
         table.revise(LIVE_TARE_SAMPLE.partitions_of(arrived), resample)
 

@@ -52,11 +52,12 @@ def odd_tables(seed: int, size: int = 1200) -> dict[str, list]:
         (change_id, rng.random() < 0.3, *_changed(rng, rng.choice(weighings[:60])))
         for change_id in rng.sample(range(1000), 120)
     ]
+    board = [_on_board(rng, rng.choice(weighings[:50])) for _ in range(99)]
     return {
         "weighings": _with_copies(rng, weighings),
         "carcasses": _with_copies(rng, [_carcass(rng) for _ in range(size // 3)]),
         "live_export": [(1, 120), (0, 7), (0, 9), (0, 9), (2, 500)],
-        "tare_board": _with_copies(rng, [_on_board(rng, rng.choice(weighings[:50])) for _ in ids[:99]]),
+        "tare_board": _with_copies(rng, board),
         "weighing_changes": _with_copies(rng, changes),
         "weighing_dumps": [(n, f"file{n // 100}.txt", line) for n, line in enumerate(_lines())],
     }
@@ -69,7 +70,8 @@ def _time(rng):
 
 def _weighing(rng, weighing_id):
     element, scale, mode = map(rng.choice, (ELEMENTS, SCALES, [3, 3, 3, 3, 3, 1, 0, None]))
-    return weighing(weighing_id, element, scale, _time(rng), rng.choice(WEIGHTS), mode, rng.choice(TARES))
+    time, weight, tare = _time(rng), rng.choice(WEIGHTS), rng.choice(TARES)
+    return weighing(weighing_id, element, scale, time, weight, mode, tare)
 
 
 def _streaks(first_id):

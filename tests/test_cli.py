@@ -4,7 +4,7 @@ import pytest
 
 from steelyard import cli
 from steelyard.sinks.database import DatabaseTarget
-from steelyard.sinks.tables import CODE_REPORT, MODE_SHARE
+from steelyard.sinks.tables import AGREEMENT, CODE_REPORT, MODE_SHARE
 from steelyard.sources.embedded import embedded_database
 from steelyard.sources.schemas import WEIGHINGS
 from tests.comparing import rows_of
@@ -24,6 +24,12 @@ def test_run_loads_all_jobs(places, target, capsys):
     assert target.table(MODE_SHARE).read().count() == 6
 
 
+@pytest.mark.parametrize(("days", "pairs"), [("0", 3), ("1", 4)])
+def test_partner_days_decide_whether_a_partner_after_midnight_counts(places, target, days, pairs):
+    assert cli.main(["run", *places, *AT_NOON, "--partner-days", days]) == 0
+    assert target.table(AGREEMENT).read().first().ok == pairs
+
+
 def test_an_incomplete_report_is_not_a_success(places):
     assert cli.main(["run", *places, "--jobs", "code_report", "--run-time", "2021-01-01"]) == 1
 

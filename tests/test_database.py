@@ -85,8 +85,12 @@ def test_an_extract_keeps_repeats_nulls_and_clock_times(spark, far_zone, databas
     database.execute(
         spark,
         [
-            "CREATE TABLE readings (row_no INT, element_id BIGINT, scale_no SMALLINT, mode_code INT,"
-            " netto_weight DECIMAL(8,2), tarra DOUBLE, made TIMESTAMP, remark VARCHAR(9))",
+            """
+            CREATE TABLE readings (
+                row_no INT, element_id BIGINT, scale_no SMALLINT, mode_code INT,
+                netto_weight DECIMAL(8,2), tarra DOUBLE, made TIMESTAMP, remark VARCHAR(9)
+            )
+            """,
             f"INSERT INTO readings VALUES {values}, {values}",
             "INSERT INTO readings VALUES (2, 1, 48, 3, 1, 1, '2021-04-15 00:00:00', '')",
             "INSERT INTO readings VALUES (3, 1, 30, 3, 1, 1, '2021-04-14 12:00:00', '')",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from steelyard import workspace
 from steelyard.functions.clock import Period
+from steelyard.sinks import TargetError
 from steelyard.sources.folder import FolderSource
 from steelyard.sources.schemas import WEIGHINGS, SourceError
 from tests.comparing import physical_plan, rows_of
@@ -43,6 +44,13 @@ def test_a_stored_history_is_a_source_whose_other_dates_are_skipped(spark, targe
     assert "PartitionFilters: [isnotnull(report_date" in physical_plan(read)
 
 
+def test_a_table_in_another_layout_is_not_written_to(spark, target):
+    source = source_with(frame(spark, WEIGHED), target.folder)
+    with pytest.raises(TargetError, match="not split by report_date"):
+        target.table(WEIGHINGS).append(frame(spark, WEIGHED))
+    assert rows_of(source.read(WEIGHINGS)) == WEIGHED
+
+
 def test_a_recovered_revision_is_not_applied_over_later_ones(spark, target):
     table = target.table(WEIGHINGS)
     other, *versions = (weighing(min(n, 1), 1, 48, "04-14 08:00", n) for n in range(4))

@@ -81,9 +81,9 @@ def test_final_weight_beats_copying_the_last_scale(spark, large):
 def test_final_weight_does_not_see_the_twins_of_scored_elements(spark, data_dir):
     weighings = weighings_in(spark, str(data_dir / "sf0.001"))
     honest = predict_final_weight(weighings, SPLIT)
-    hidden = F.col("element_id").isin([row[0] for row in rows_of(honest)]) & (F.col("scale_no") > 30)
-    altered = weighings.withColumn("netto_weight", F.when(hidden, 7).otherwise(F.col("netto_weight")))
-    blind = predict_final_weight(altered, SPLIT)
+    scored = F.col("element_id").isin([row[0] for row in rows_of(honest)])
+    hidden = F.when(scored & (F.col("scale_no") > 30), 7).otherwise(F.col("netto_weight"))
+    blind = predict_final_weight(weighings.withColumn("netto_weight", hidden), SPLIT)
     assert_same_predictions(honest, blind, "element_id", "predicted_weight")
 
 
@@ -143,8 +143,9 @@ def test_mode_imputation_recognises_rare_modes_too(spark, large):
 
 def test_mode_imputation_does_not_see_scored_modes(spark, data_dir):
     weighings = weighings_in(spark, str(data_dir / "sf0.001"))
-    hidden = weighings.withColumn("mode_code", F.when(is_held_out(), 9).otherwise(F.col("mode_code")))
-    honest, blind = impute_modes(weighings, SPLIT), impute_modes(hidden, SPLIT)
+    hidden = F.when(is_held_out(), 9).otherwise(F.col("mode_code"))
+    honest = impute_modes(weighings, SPLIT)
+    blind = impute_modes(weighings.withColumn("mode_code", hidden), SPLIT)
     assert_same_predictions(honest, blind, "weighing_id", "predicted_mode")
 
 

@@ -44,15 +44,16 @@ def test_agreement_forms_no_pairs(plan_of, name):
     assert plan.count("FileScan") == 1
 
 
-def test_the_tare_sample_is_cut_down_before_its_first_shuffle(plan_of):
-    assert "WindowGroupLimit" in plan_of("tare_sample").rpartition("Exchange")[2]
+def test_the_tare_sample_is_cut_down_before_the_shuffle_by_scale(plan_of):
+    below_shuffle = plan_of("tare_sample").partition("Exchange hashpartitioning(scale_no")[2]
+    assert "WindowGroupLimit" in below_shuffle
 
 
 @pytest.mark.parametrize(
     "name",
     ["mode_transitions", "off_mode_episodes", "late_arrival_audit", "tare_trailing_deviation"],
 )
-def test_ordered_queries_drop_repeats_once_and_sort_in_blocks(plan_of, name):
+def test_ordered_queries_shuffle_the_rows_only_into_blocks(plan_of, name):
     shuffles = [line for line in plan_of(name).splitlines() if "+- Exchange hash" in line]
-    assert sum("weighing_id" in shuffle for shuffle in shuffles) == 1
     assert any("_block" in shuffle for shuffle in shuffles)
+    assert not any("weighing_id" in shuffle for shuffle in shuffles)

@@ -37,8 +37,8 @@ def test_agreement_counts_pairs_of_matching_elements(source, target):
 
 def test_the_tolerance_is_a_parameter(spark):
     def matching(tolerance):
-        twins = Twins(48, 49, Decimal(tolerance))
-        return [row[0] for row in rows_of(matched_elements(frame(spark, WEIGHED), YESTERDAY, twins))]
+        weighings, twins = frame(spark, WEIGHED), Twins(48, 49, Decimal(tolerance))
+        return [row[0] for row in rows_of(matched_elements(weighings, YESTERDAY, twins))]
 
     assert [matching("4.99"), matching(5), matching(10)] == [[1, 5], [1, 3, 5], [1, 2, 3, 5]]
 
@@ -105,7 +105,8 @@ def test_the_poll_appends_only_what_the_board_lacks(spark, source, target):
 
     assert poll(RUN_TIME) == [(14, True), (17, False), (19, True), (21, True), (15, True)]
     assert poll(RUN_TIME) == [(14, False), (17, False), (19, False), (21, False), (15, False)]
-    assert poll(RUN_TIME + 5 * MINUTE) == [(15, False), (17, False), (21, False), (26, True), (16, True)]
+    overlapping = poll(RUN_TIME + 5 * MINUTE)
+    assert overlapping == [(15, False), (17, False), (21, False), (26, True), (16, True)]
     assert [row[0] for row in rows_of(board.read())] == [14, 15, 16, 17, 17, 19, 21, 26]
     assert rows_of(board.read().where("weighing_id = 17")) == earlier
 

@@ -84,13 +84,14 @@ def test_a_late_row_fuses_sessions_of_two_dates(arrive):
     ]
 
 
-def test_a_running_stream_takes_files_as_they_arrive(source_of, target):
-    inbox, stream = source_of(weighings=[weighing(1, 1, 48, "04-14 08:00")]), STREAMS["status"]
+def test_a_stream_can_start_before_the_first_file_and_keeps_running(spark, tmp_path, target):
+    (tmp_path / "weighings.parquet").mkdir()
+    inbox, stream = FolderSource(spark, tmp_path), STREAMS["status"]
     running = stream.start(inbox, target, every="100 milliseconds")
     try:
-        running.processAllAvailable()
-        deliver(inbox.folder, WEIGHINGS, [weighing(2, 1, 48, "04-14 09:00", mode=None)])
-        running.processAllAvailable()
+        for row in weighing(1, 1, 48, "04-14 08:00"), weighing(2, 1, 48, "04-14 09:00", mode=None):
+            deliver(inbox.folder, WEIGHINGS, [row])
+            running.processAllAvailable()
     finally:
         running.stop()
     assert rows_of(target.table(stream.keeps).read()) == [

@@ -1,5 +1,7 @@
 """Backfills, landing, corrections and the register: what they store, reruns and interruptions."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from steelyard.jobs import backfill, corrections, history, register, tare_board
 from steelyard.operators.modes import daily_mode_share
 from steelyard.plans import plain_sql
 from steelyard.plans.loads import queries
+from steelyard.sinks import TargetError
 from steelyard.sinks.folder import FolderTable
 from steelyard.sinks.tables import AGREEMENT, CODE_MISSING, MODE_SHARE
 from steelyard.sources.folder import FolderSource
@@ -109,6 +112,16 @@ def test_landing_fails_if_a_write_loses_rows(source_of, target, monkeypatch):
         history.land_weighings(source_of(weighings=WEIGHED), target)
 
 
+@pytest.mark.parametrize(
+    "job", [history.land_weighings, partial(history.extract_day, run_time=RUN_TIME)]
+)
+def test_a_history_is_never_replaced_by_a_selection_of_itself(spark, target, job):
+    target.table(WEIGHINGS).append(frame(spark, WEIGHED))
+    with pytest.raises(TargetError, match="is the source itself"):
+        job(FolderSource(spark, f"file://{target.folder}/."), target)
+    assert rows_of(target.table(WEIGHINGS).read()) == WEIGHED
+
+
 def test_a_later_file_adds_to_the_dates_of_an_earlier_one(source_of, target):
     # Made-up lines; the second has a decimal comma on purpose.
     good, bad = "1;2;48;3;95.5;10.1;2021-04-14 08:00:00", "2;2;48;3;95,5;10.1;2021-04-14 08:00:00"
@@ -181,15 +194,16 @@ def test_a_later_record_without_a_code_erases_none(source_of, target):
     source = source_of(carcasses=[*EXPORTED, (5, None, at("04-14 08:00"))])
     register.register_day(source, target, RUN_TIME - DAY)
     entries = register.register_day(source, target, RUN_TIME)
-    coded = at("04-13 23:59:59")
-    assert rows_of(entries.where("element_id > 3")) == [(5, coded, at("04-14 08:00"), 2, "M5", coded)]
+    coded, uncoded = at("04-13 23:59:59"), at("04-14 08:00")
+    assert rows_of(entries.where("element_id > 3")) == [(5, coded, uncoded, 2, "M5", coded)]
 
 
 def test_compaction_keeps_differing_rows_beside_the_board(source_of, target):
     kept, older = (1, 22, 9.0, at("04-14 08:00")), (1, 22, 12.0, at("04-13 08:00"))
     without_tare, repeated = (1, 22, None, at("04-14 08:00")), (2, 26, None, at("04-14 09:00"))
     source = source_of(tare_board=[older, kept, without_tare, kept, older, repeated, repeated])
-    assert rows_of(tare_board.compact_tare_board(source, target)) == [(*kept, 5, 3), (*repeated, 2, 1)]
+    compact = tare_board.compact_tare_board(source, target)
+    assert rows_of(compact) == [(*kept, 5, 3), (*repeated, 2, 1)]
     dropped = target.table(tare_board.DROPPED_READINGS).read()
     assert rows_of(dropped) == [(*without_tare, 1), (*older, 2)]
 
@@ -197,4 +211,5 @@ def test_compaction_keeps_differing_rows_beside_the_board(source_of, target):
 def test_the_replayed_board_holds_each_sampled_weighing_once(odd_source, target):
     polls = tare_board.replay_tare_polls(odd_source, target)
     sampled = polls.select(*TARE_BOARD.columns)
-    assert rows_of(target.table(TARE_BOARD).read()) == rows_of(sampled.distinct()) != rows_of(sampled)
+    assert rows_of(target.table(TARE_BOARD).read()) == rows_of(sampled.distinct())
+    assert sampled.distinct().count() < sampled.count()
