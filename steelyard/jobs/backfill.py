@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steelyard.functions.clock import Period, day_before, instant, report_date
+from steelyard.functions.clock import DAY, Period, day_before, instant, report_date
 from steelyard.operators.agreement import daily_agreement
 from steelyard.operators.codes import daily_code_missing
 from steelyard.operators.estimates import daily_element_sketches
@@ -69,7 +69,7 @@ def catch_up(source: Source, target: Target, run_time: datetime) -> DataFrame:
     """
     record = target.table(DONE_DATES)
     done = {row.report_date for row in record.read().select("report_date").collect()}
-    due = [day for day in _dates_up_to(source, day_before(run_time)) if day not in done]
+    due = _due_dates(source, done, day_before(run_time))
     log.info("%d dates are due at %s", len(due), run_time)
     if not due:
         return record.read()
@@ -92,16 +92,19 @@ def catch_up(source: Source, target: Target, run_time: datetime) -> DataFrame:
     return record.read()
 
 
-def _dates_up_to(source: Source, last: date) -> list[date]:
-    """The calendar from the first date in either history table through `last`."""
-    both = source.read(WEIGHINGS).unionByName(source.read(CARCASSES), allowMissingColumns=True)
-    earliest = both.agg(F.min("dt_created")).first()[0]
-    return Period.of_days(earliest.date(), last).dates() if earliest else []
+def _due_dates(source: Source, done: set[date], last: date) -> list[date]:
+    """The dates not `done`, from the first date in either history table through `last`."""
+    # Only rows from before the first done date can move the start, so no others are read.
+    earlier = Period.of_days(date.min, min(done) - DAY) if done else None
+    weighed, exported = source.read(WEIGHINGS, earlier), source.read(CARCASSES, earlier)
+    dates = weighed.select(report_date()).union(exported.select(report_date()))
+    first = dates.agg(F.min("report_date")).first()[0] or min(done, default=None)
+    return sorted(set(Period.of_days(first, last).dates()) - done) if first else []
 
 
 def _rebuild(target: Target, table: Table, result: DataFrame, history: DataFrame) -> DataFrame:
     """Replace every date that `history` covers, also those that no longer give a row."""
-    covered = [row.report_date for row in history.select(report_date()).distinct().collect()]
     stored = target.table(table)
-    stored.replace(result, covered)
+    covered = [] if stored.read().isEmpty() else history.select(report_date()).distinct().collect()
+    stored.replace(result, [row.report_date for row in covered])
     return stored.read()

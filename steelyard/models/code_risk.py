@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -18,7 +19,6 @@ from steelyard.workspace import materialize
 
 FEATURE_SLOTS = 1024
 REGULARISATION = 0.01
-MAX_ITERATIONS = 20
 
 
 def predict_code_risk(
@@ -31,24 +31,25 @@ def predict_code_risk(
     """
     examples = materialize(_examples(weighings, carcasses), "risk-examples")
     known = ("element_id", "exported_at", "code_missing")
-    hasher = FeatureHasher(
-        numFeatures=FEATURE_SLOTS,
-        inputCols=[name for name in examples.columns if name not in known],
-        outputCol="features",
-    )
+    features = [name for name in examples.columns if name not in known]
     is_training = F.col("exported_at") < instant(train_before)
-    training, scored = examples.where(is_training), examples.where(~is_training)
+    scored = examples.where(~is_training)
+    # The features are coarse, so the iterations run over counts and not over elements.
+    label = F.col("code_missing").cast("int").alias("label")
+    training = materialize(
+        examples.where(is_training).groupBy(label, *features).count(), "risk-counts"
+    )
 
-    size, missing = training.agg(F.count("*"), F.count_if("code_missing")).first()
-    if missing in (0, size):
+    outcomes = dict(training.groupBy("label").sum("count").collect())
+    if len(outcomes) < 2:
         # With one outcome or none there is nothing to tell apart, so the smoothed rate serves.
-        rate = F.lit((missing + 1) / (size + 2))
+        rate = F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
         return scored.select("element_id", "code_missing", rate.alias("risk"))
 
-    model = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4).fit(
-        hasher.transform(training).withColumn("label", F.col("code_missing").cast("double"))
-    )
-    return model.transform(hasher.transform(scored)).select(
+    hasher = FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=features, outputCol="features")
+    regression = LogisticRegression(weightCol="count", regParam=REGULARISATION, tol=1e-4)
+    model = Pipeline(stages=[hasher, regression]).fit(training)
+    return model.transform(scored).select(
         "element_id", "code_missing", vector_to_array("probability")[1].alias("risk")
     )
 

@@ -23,14 +23,15 @@ def cluster_scale_hours(
 
     An hour's point is its share of rows per mode, and every hour counts equally.
     """
+    mode = F.coalesce(F.col("mode_code").cast("string"), F.lit("missing")).alias("mode")
+    hourly = weighings.where(on_scales(scales)).groupBy("scale_no", hour_start(), mode).count()
     by_mode = (
-        weighings.where(on_scales(scales))
-        .withColumn("mode", F.coalesce(F.col("mode_code").cast("string"), F.lit("missing")))
-        .groupBy("scale_no", hour_start())
+        materialize(hourly, "hourly-modes")
+        .groupBy("scale_no", "hour_start")
         .pivot("mode")
-        .count()
+        .sum("count")
     )
-    counts = [F.zeroifnull(mode) for mode in by_mode.columns[2:]]
+    counts = [F.zeroifnull(name) for name in by_mode.columns[2:]]
     total = sum(counts, F.lit(0).cast("bigint"))
     shares = F.array(*[count / total for count in counts]).cast("array<double>")
     hours = ["scale_no", "hour_start", "weighing_count"]

@@ -15,7 +15,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def effective_changes(history: DataFrame, latest: DataFrame) -> DataFrame:
     """Those of the `latest_changes` that alter `history`, with the row `before` and an `action`."""
     stored = (
-        history.distinct()
+        history.dropDuplicates(["weighing_id"])
         .join(latest, "weighing_id", "semi")
         .select("weighing_id", F.struct(*WEIGHINGS.columns).alias("before"))
     )

@@ -11,6 +11,8 @@ from steelyard.workspace import materialize
 # Distinct-count sketches hold 2**14 entries, for a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
+MERGE_LANES = 512
+
 # Quantile ranks are off by at most one in this many values.
 QUANTILE_ACCURACY = 1000
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -19,9 +21,11 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 def daily_element_sketches(weighings: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the elements per scale and date."""
     return (
-        _with_element(weighings)
-        .groupBy("scale_no", report_date())
+        _elements_in_lanes(weighings)
+        .groupBy("scale_no", report_date(), "lane")
         .agg(F.hll_sketch_agg("element_id", SKETCH_BITS).alias("sketch"))
+        .groupBy("scale_no", "report_date")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
@@ -65,12 +69,18 @@ def overused_elements(weighings: DataFrame, share: float = 0.01) -> DataFrame:
     # The sketch is off by at most 3.5 / tracked of the rows: here, under a tenth of `share`.
     listed, tracked = int(2 / share), int(40 / share)
     return (
-        _with_element(weighings)
+        _elements_in_lanes(weighings)
+        .groupBy("scale_no", "lane")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(element_id, {tracked})").alias("sketch"),
+            F.count("*").alias("rows"),
+        )
         .groupBy("scale_no")
         .agg(
-            F.expr(f"approx_top_k(element_id, {listed}, {tracked})").alias("frequent"),
-            F.count("*").alias("scale_rows"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+            F.sum("rows").alias("scale_rows"),
         )
+        .withColumn("frequent", F.expr(f"approx_top_k_estimate(sketch, {listed})"))
         .select("scale_no", F.inline("frequent"), "scale_rows")
         .withColumnsRenamed({"item": "element_id", "count": "estimated_rows"})
         .where(F.col("estimated_rows") > threshold * F.col("scale_rows"))
@@ -80,9 +90,11 @@ def overused_elements(weighings: DataFrame, share: float = 0.01) -> DataFrame:
 def scale_overlap(weighings: DataFrame) -> DataFrame:
     """For each two scales, the elements seen on either and on both, from theta sketches."""
     sketches = materialize(
-        _with_element(weighings)
+        _elements_in_lanes(weighings)
+        .groupBy("scale_no", "lane")
+        .agg(F.theta_sketch_agg("element_id", SKETCH_BITS).alias("sketch"))
         .groupBy("scale_no")
-        .agg(F.theta_sketch_agg("element_id", SKETCH_BITS).alias("sketch")),
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch")),
         "scale-sketches",
     )
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
@@ -100,5 +112,11 @@ def scale_overlap(weighings: DataFrame) -> DataFrame:
     )
 
 
-def _with_element(weighings: DataFrame) -> DataFrame:
-    return weighings.where(F.col("element_id").isNotNull())
+def _elements_in_lanes(weighings: DataFrame) -> DataFrame:
+    """The rows that have an element, each with the `lane` of its input partition.
+
+    Every input partition yields a sketch per scale. Merging them by lane first keeps one task from
+    having to read them all.
+    """
+    lane = F.pmod(F.spark_partition_id(), MERGE_LANES)
+    return weighings.where(F.col("element_id").isNotNull()).withColumn("lane", lane)

@@ -6,26 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steelyard.operators.ordering import Ordering, greatest, least
+from steelyard.operators.skew import DRAWS_PER_BLOCK, draw
 from steelyard.session import shuffle_partitions
 
-# A key is hot if it holds more than this share of the rows, and more than a handful of them.
-HOT_SHARE = 0.001
-HOT_ROWS = 1000
-
 _SALT = "_salt"
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join of `rows` with a `lookup` that has one row per key.
+    """Inner or left join of `rows` with a `lookup` that has one row per key, in the same types.
 
     Spark's own skew handling does not apply where a side or the next step is an aggregate on the
-    join key, which is the usual case here. So one pass over the keys finds the hot ones; their
-    rows are salted by input partition and their lookup rows repeated for each salt.
+    join key, which is the usual case here. So the rows of keys that would fill a block are salted
+    by their input partition, and those keys' lookup rows are repeated for each salt.
     """
     key_hash = F.xxhash64(*keys)
-    hot = _hot_values(rows.select(key_hash.alias("value")))
+    drawn = draw(rows).groupBy(key_hash).count()
+    hot = [row[0] for row in drawn.where(F.col("count") > DRAWS_PER_BLOCK).collect()]
     if not hot:
         return rows.join(lookup, list(keys), how)
     salts = F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
@@ -34,15 +32,6 @@ def lookup_join(
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
-def _hot_values(values: DataFrame) -> list[int]:
-    """At most `1 / HOT_SHARE` values, from a frequent-items sketch of fixed size."""
-    most = int(1 / HOT_SHARE)
-    frequent = F.expr(f"approx_top_k(value, {most}, {4 * most})")
-    threshold = F.greatest(F.count("*") * HOT_SHARE, F.lit(HOT_ROWS))
-    hot = F.filter(frequent, lambda entry: entry["count"] > threshold)
-    return values.agg(hot["item"]).first()[0]
-
-
 def as_of_join(
     probes: DataFrame,
     events: DataFrame,

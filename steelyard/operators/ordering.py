@@ -14,12 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from steelyard.session import shuffle_partitions
-
-# Blocks are hashed to tasks, so several blocks per task even out the load.
-BLOCKS_PER_TASK = 4
-MAX_BLOCKS = 32_768
-DRAWS_PER_BLOCK = 20
+from steelyard.operators.skew import DRAWS_PER_BLOCK, draw
 
 _BLOCK = "_block"
 _POSITION = "_position"
@@ -60,16 +55,11 @@ class Ordering:
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Ordering:
-        """Choose cut points from a draw of `rows` whose size depends only on the task count.
-
-        The cuts decide how evenly the work is spread and never what the result is.
-        """
-        blocks = min(BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_BLOCKS)
-        share = min(1.0, blocks * DRAWS_PER_BLOCK / max(rows.count(), 1))
+        """Choose cut points that divide `rows` about evenly."""
         drawn = F.sort_array(F.collect_list(F.struct(*keys, *by)))
         cuts = F.filter(drawn, lambda _, index: index % DRAWS_PER_BLOCK == 0)
         as_text = F.transform(cuts, lambda cut: F.to_json(cut, _EXACT_JSON))
-        return cls(keys, by, rows.sample(share, seed=0).agg(as_text).first()[0])
+        return cls(keys, by, draw(rows).agg(as_text).first()[0])
 
     def running(
         self,

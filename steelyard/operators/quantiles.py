@@ -50,4 +50,5 @@ def quantile(value: str, share: str) -> Column:
 def median(value: str) -> Column:
     """Aggregate: the middle value, or the mean of the two middle values."""
     upper = F.min(F.when(F.col("last_rank") * 2 > F.col("group_size"), F.col(value)))
-    return quantile(value, "0.5") / 2 + upper / 2
+    lower = quantile(value, "0.5")
+    return F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2)

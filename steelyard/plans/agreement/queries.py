@@ -15,7 +15,8 @@ def scale_agreement(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Yesterday's agreement of the twin scales, without storing it."""
-    return agreement.scale_agreement(weighings_in(spark, data_dir), day_before(run_time))
+    weighings = weighings_in(spark, data_dir)
+    return _with_bigint_pairs(agreement.scale_agreement(weighings, day_before(run_time)))
 
 
 def matched_elements(
@@ -34,12 +35,13 @@ def scale_agreement_backfill(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the agreement table for all dates."""
-    return backfill.backfill_agreement(FolderSource(spark, data_dir), target_in(spark, target_dir))
+    source, target = FolderSource(spark, data_dir), target_in(spark, target_dir)
+    return _with_bigint_pairs(backfill.backfill_agreement(source, target))
 
 
 def scale_agreement_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's agreement with only the partners of the week up to the next day's noon."""
-    return agreement.punctual_agreement(weighings_in(spark, data_dir))
+    return _with_bigint_pairs(agreement.punctual_agreement(weighings_in(spark, data_dir)))
 
 
 def scale_agreement_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +77,7 @@ def all_scale_pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def twin_drift_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """An hourly control chart that notices the twins slowly drifting apart."""
     return comparison.twin_drift_alarms(weighings_in(spark, data_dir))
+
+
+def _with_bigint_pairs(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ok", rows["ok"].cast("bigint"))

@@ -28,11 +28,13 @@ def daily_scale_job(
     source, target = FolderSource(spark, data_dir), target_in(spark, target_dir)
     agreement = daily.load_agreement(source, target, run_time).rows
     shares = daily.load_mode_share(source, target, run_time).rows
+    as_listed = {
+        "target_name": F.lit(AGREEMENT.name),
+        "ok": F.col("ok").cast("bigint"),
+        "percentage": F.col("percent_good"),
+    }
     both = shares.withColumn("target_name", F.lit(MODE_SHARE.name)).unionByName(
-        agreement.withColumns(
-            {"target_name": F.lit(AGREEMENT.name), "percentage": F.col("percent_good")}
-        ),
-        allowMissingColumns=True,
+        agreement.withColumns(as_listed), allowMissingColumns=True
     )
     key = ("target_name", "report_date", "scale_no", "mode_code")
     return both.select(*key, "total_day", "ok", "all_rec", "percentage", "diff")

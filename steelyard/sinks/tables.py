@@ -6,7 +6,7 @@ AGREEMENT = Table(
     "agreement",
     {
         "report_date": "date",
-        "ok": "bigint",
+        "ok": "decimal(30,0)",
         "all_rec": "bigint",
         "percent_good": "decimal(18,2)",
         "diff": "decimal(10,2)",

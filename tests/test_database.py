@@ -58,6 +58,7 @@ def test_jobs_give_the_same_between_databases_as_between_folders(
     dashboard = DatabaseTarget(spark, database)
     for source, sink in ((DatabaseSource(spark, plant), dashboard), (source_of(**TABLES), target)):
         run_jobs(source, sink, RUN_TIME)
+        backfill.catch_up(source, sink, RUN_TIME)
         backfill.catch_up(source, sink, RUN_TIME + DAY)
     for table in (RUN_RECORD, AGREEMENT, MODE_SHARE, TARE_BOARD, CODE_REPORT, CODE_MISSING):
         assert rows_of(dashboard.table(table).read()) == rows_of(target.table(table).read()) != []

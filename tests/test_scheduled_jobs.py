@@ -4,12 +4,13 @@ import logging
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from steelyard.functions.clock import DAY, MINUTE
 from steelyard.jobs import daily
 from steelyard.jobs.runner import RUN_RECORD, run_jobs
 from steelyard.jobs.tare_board import poll_tare
-from steelyard.operators.agreement import matched_elements
+from steelyard.operators.agreement import matched_elements, pair_totals
 from steelyard.plant import Twins
 from steelyard.sinks.tables import AGREEMENT, CODE_REPORT, MODE_SHARE
 from steelyard.sources import SplitSource
@@ -35,6 +36,19 @@ def test_agreement_counts_pairs_of_matching_elements(source, target):
     assert rows_of(stored) == [(YESTERDAY, 4, 5, Decimal("80.00"), Decimal("11.75"))]
 
 
+def test_the_pair_count_may_outgrow_a_bigint(spark, target):
+    no_tag = F.col("id") == 0
+    tallies = spark.range(1_000_000).withColumn("report_date", F.lit(YESTERDAY))
+    for side, rows, weight in (("first", 10**9, 96), ("second", 2 * 10**10, 95)):
+        tally = {"rows": rows, "weighed": rows, "weight": weight, "sum": Decimal(rows * weight)}
+        tallies = tallies.withColumns(
+            {f"{side}_{part}": F.when(no_tag, value) for part, value in tally.items()}
+        )
+    target.table(AGREEMENT).replace(pair_totals(tallies))
+    stored = target.table(AGREEMENT).read()
+    assert rows_of(stored) == [(YESTERDAY, 2 * 10**19, 1_000_000, 2 * 10**15, 1)]
+
+
 def test_the_tolerance_is_a_parameter(spark):
     def matching(tolerance):
         weighings, twins = frame(spark, WEIGHED), Twins(48, 49, Decimal(tolerance))

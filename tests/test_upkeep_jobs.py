@@ -92,6 +92,12 @@ def test_catch_up_loads_each_date_once_wherever_it_is_stopped(source_of, target,
     assert loaded <= files_of(target, MODE_SHARE) | files_of(target, CODE_MISSING)
 
 
+def test_catch_up_goes_back_for_rows_older_than_all_done_dates(source_of, target):
+    backfill.catch_up(source_of(weighings=STORED[2:]), target, at("04-04 12:00"))
+    done = backfill.catch_up(source_of(weighings=STORED), target, at("04-04 13:00"))
+    assert [(row[0].day, row[1].hour) for row in rows_of(done)] == [(1, 13), (2, 13), (3, 12)]
+
+
 def test_landing_quarantines_with_reasons(source_of, target):
     good = weighing(1, 0, 48, "04-14 08:00", -1, tare=None)
     bad = weighing(2, None, 48, "04-14 08:00", None)
