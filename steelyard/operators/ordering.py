@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,7 @@ from steelyard.operators.skew import DRAWS_PER_BLOCK, draw
 
 _BLOCK = "_block"
 _POSITION = "_position"
+_OUTSIDE = "_outside"
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -71,40 +72,31 @@ class Ordering:
 
         Of a row's copies one is kept and counted, which as a rule takes no further shuffle.
         """
-        # Copies cannot be parted by a cut. If some fill a block, they are merged on the map side.
+        walks = [_Walk(name, fold, F.asc) for name, fold in (before or {}).items()]
+        walks += [_Walk(name, fold, F.desc) for name, fold in (after or {}).items()]
+        part = [*self.keys, _BLOCK]
+        blocked = self._with_block(self._prepared(rows))
+        in_order = Window.partitionBy(*part).orderBy(*map(walks[0].direction, self.by))
+        is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+        single = blocked.withColumn("_is_first_copy", is_first).where("_is_first_copy")
+
+        inside = single.withColumns({w.name: w.so_far(w.fold.value, part, self.by) for w in walks})
+        # Copies change no least or greatest value, so those are taken before the shuffle.
+        counts_rows = any(walk.fold.aggregate is F.sum for walk in walks)
+        outside = self._other_blocks(single if counts_rows else blocked, walks)
+        return inside.join(F.broadcast(outside), part, "left").select(
+            *rows.columns,
+            *[w.fold.combine(F.col(w.name), F.col(_OUTSIDE)[w.name]).alias(w.name) for w in walks],
+        )
+
+    def _prepared(self, rows: DataFrame) -> DataFrame:
+        # No cut can part copies. If some fill a block, they are merged on the map side.
         if len(set(self.cuts)) < len(self.cuts):
             rows = rows.distinct()
-        # Stating here what the joins imply lets both branches share the shuffles behind `rows`.
+        # The joins imply this for one branch. Stated for both, it lets them share their shuffles.
         for key in self.keys:
             rows = rows.where(F.col(key).isNotNull())
-        blocked, part = self._with_block(rows), [*self.keys, _BLOCK]
-        folds = [(name, fold, F.asc) for name, fold in (before or {}).items()]
-        folds += [(name, fold, F.desc) for name, fold in (after or {}).items()]
-
-        first_walk = _walk(part, self.by, F.asc if before else F.desc)
-        is_copy = F.row_number().over(first_walk) > F.rank().over(first_walk)
-        single = blocked.withColumn("_is_copy", is_copy).where(~F.col("_is_copy"))
-        # Copies change no least or greatest value, so those can be taken before the shuffle.
-        counted = single if any(fold.aggregate is F.sum for _, fold, _ in folds) else blocked
-
-        inside = {
-            name: _passed(fold.aggregate(fold.value), _walk(part, self.by, direction))
-            for name, fold, direction in folds
-        }
-        outside = [
-            _passed(
-                fold.aggregate(fold.aggregate(fold.value)), _walk(self.keys, [_BLOCK], direction)
-            ).alias(f"_outside_{name}")
-            for name, fold, direction in folds
-        ]
-        combined = [
-            fold.combine(F.col(name), F.col(f"_outside_{name}")).alias(name)
-            for name, fold, _ in folds
-        ]
-        # A block meets at most two cut keys, so this has two rows per cut at most.
-        carried = self._of_cut_keys(counted).groupBy(*part).agg(*outside)
-        joined = single.withColumns(inside).join(F.broadcast(carried), part, "left")
-        return joined.select(*rows.columns, *combined)
+        return rows
 
     def _with_block(self, rows: DataFrame) -> DataFrame:
         """Add the number of cuts at or before each row, by a binary search of one bit per step."""
@@ -117,24 +109,37 @@ class Ordering:
             rows = rows.withColumn(_BLOCK, F.shiftleft(_BLOCK, 1).bitwiseOR(reached.cast("int")))
         return rows.drop(_POSITION)
 
-    def _of_cut_keys(self, rows: DataFrame) -> DataFrame:
-        """The rows of keys that hold a cut. Every other key lies within a single block."""
-        if not self.keys:
-            return rows
-        keys = F.array_distinct(_array_literal(self.cuts, rows.select(*self.keys).schema))
-        cut_keys = rows.sparkSession.range(0, 1, 1, 1).select(F.inline(keys))
-        return rows.join(F.broadcast(cut_keys), list(self.keys))
+    def _other_blocks(self, rows: DataFrame, walks: Sequence[_Walk]) -> DataFrame:
+        """Per key and block, what each walk has gathered in the key's other blocks.
 
+        Only a key that holds a cut spans several blocks, and a block meets at most two such keys.
+        So this has two rows per block at most, whatever the number of keys.
+        """
+        if self.keys:
+            keys = F.array_distinct(_array_literal(self.cuts, rows.select(*self.keys).schema))
+            cut_keys = rows.sparkSession.range(0, 1, 1, 1).select(F.inline(keys))
+            rows = rows.join(F.broadcast(cut_keys), list(self.keys))
+        per_block = rows.groupBy(*self.keys, _BLOCK).agg(
+            *[walk.fold.aggregate(walk.fold.value).alias(walk.name) for walk in walks]
+        )
+        gathered = [w.so_far(F.col(w.name), self.keys, [_BLOCK]).alias(w.name) for w in walks]
+        return per_block.select(*self.keys, _BLOCK, F.struct(*gathered).alias(_OUTSIDE))
 
-def _array_literal(cuts: Sequence[str], fields: T.StructType) -> Column:
-    """The cuts as an array of structs, which Spark parses once while it plans."""
-    return F.from_json(F.lit(f"[{','.join(cuts)}]"), T.ArrayType(fields), _EXACT_JSON)
 
+@dataclass(frozen=True)
+class _Walk:
+    """A named fold and the direction in which it goes through the order."""
 
-def _walk(part: Sequence[str], by: Sequence[str], direction: Callable[[str], Column]) -> WindowSpec:
-    return Window.partitionBy(*part).orderBy(*map(direction, by))
+    name: str
+    fold: Fold
+    direction: Callable[[str], Column]
 
+    def so_far(self, value: Column, part: Sequence[str], by: Sequence[str]) -> Column:
+        """The fold of `value` over the rows of `part` that the walk has already passed."""
+        in_order = Window.partitionBy(*part).orderBy(*map(self.direction, by))
+        return self.fold.aggregate(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
-def _passed(aggregate: Column, walk: WindowSpec) -> Column:
-    """`aggregate` over the rows that the walk has already passed."""
-    return aggregate.over(walk.rowsBetween(Window.unboundedPreceding, -1))
+
+def _array_literal(cuts: Sequence[str], fields: T.StructType) -> Column:
+    """The cuts as an array of structs, which Spark parses once while it plans."""
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), T.ArrayType(fields), _EXACT_JSON)

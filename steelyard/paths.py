@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -34,21 +35,14 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """The entries of this folder in order; none if the folder does not exist."""
-        if not self.exists():
-            return []
-        entries = self._file_system.listStatus(self._path)
-        return sorted(entry.getPath().getName() for entry in entries)
+    def names(self, pattern: str = "*") -> Iterator[str]:
+        """The entries of this folder that match a glob, in order; none if there is no folder."""
+        matches = self._file_system.globStatus((self / pattern)._path) or ()
+        return (match.getPath().getName() for match in matches)
 
-    def data_names(self) -> list[str]:
+    def data_names(self) -> Iterator[str]:
         """The entries that Spark's readers do not skip."""
-        return [name for name in self.names() if not name.startswith(("_", "."))]
-
-    def any_entry(self) -> SharedPath | None:
-        """One entry of this folder, without fetching the names of the others."""
-        entries = self._file_system.listStatus(self._path)
-        return self / entries[0].getPath().getName() if len(entries) else None
+        return self.names("[^_.]*")
 
     def create(self, text: str = "") -> None:
         """Write a new small file. Fails if the file exists."""

@@ -30,20 +30,20 @@ class FolderTable:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
-        if not self.path.exists():
+        folders = self._folders(self.partitions() if partitions is None else partitions)
+        if not folders:
             return self.table.no_rows(self.spark)
-        rows = self.spark.read.schema(self._stored_ddl).parquet(str(self.path))
-        if partitions is not None:
-            rows = rows.where(F.col(self._partition).isin(list(partitions)))
-        return rows.select(*self.table.columns)
+        reader = self.spark.read.schema(self._stored_ddl).option("basePath", str(self.path))
+        return reader.parquet(*folders).select(*self.table.columns)
 
     def partitions(self) -> list[str]:
         """The partitions that have a folder."""
         prefix = f"{self._partition}="
-        return [name.removeprefix(prefix) for name in self.path.names() if name.startswith(prefix)]
+        return [name.removeprefix(prefix) for name in self.path.names(f"{prefix}*")]
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` and leave the stored files as they are."""
+        self.recover()
         self._writer(rows).mode("append").parquet(str(self.path))
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -53,6 +53,7 @@ class FolderTable:
         the partitions and the range of that column that `rows` cover are read, so rows with rising
         ids are checked without going through what is already stored.
         """
+        self.recover()
         new = rows.dropDuplicates(list(key))
         if self.partitions():
             lead = F.col(key[0])
@@ -66,15 +67,8 @@ class FolderTable:
 
     def replace(self, rows: DataFrame, partitions: Collection = ()) -> None:
         """Replace the partitions that `rows` fall in, and empty the other listed `partitions`."""
-        folders = [self.path / name for name in self._stored_folders(partitions)]
-        old_files = [folder.any_entry() for folder in folders]
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(str(self.path))
-        # A dynamic overwrite passes over a partition that gets no rows: it keeps its old files.
-        for folder, old_file in zip(folders, old_files):
-            if old_file and old_file.exists():
-                no_rows = self.table.no_rows(self.spark).drop(self._partition)
-                no_rows.write.mode("overwrite").parquet(str(folder))
+        self.recover()
+        self._overwrite(rows, partitions)
 
     def revise(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace `partitions` by `change` of their stored rows.
@@ -84,8 +78,8 @@ class FolderTable:
         """
         self.recover()
         rows = change(self.read(partitions)).select(*self.table.typed_columns())
-        if not self._stored_folders(partitions):
-            self.replace(rows)
+        if not self._folders(partitions):
+            self._overwrite(rows, partitions)
             return
         revision = OwnFolder(self.spark, str(self.path / _PENDING), "revision")
         rows.write.parquet(str(revision / "rows"))
@@ -103,26 +97,37 @@ class FolderTable:
         )
 
     def recover(self) -> None:
-        """Finish the revision that an interrupted run left behind, if there is one."""
+        """Finish the revision that an interrupted run left behind. Every write does so first."""
         pending = self.path / _PENDING
-        for name in pending.names():
-            revision = pending / name
-            entries = revision.names()
-            if _READY in entries and _APPLIED not in entries:
+        for revision in (pending / name for name in pending.names()):
+            if (revision / _READY).exists() and not (revision / _APPLIED).exists():
                 listed = self.spark.read.text(str(revision / "partitions")).collect()
                 self._apply(revision, [row.value for row in listed])
                 (revision / _APPLIED).create()
 
     def _apply(self, revision: SharedPath, partitions: Collection) -> None:
         rows = self.spark.read.schema(self.table.ddl).parquet(str(revision / "rows"))
-        self.replace(rows, partitions)
+        self._overwrite(rows, partitions)
+
+    def _overwrite(self, rows: DataFrame, partitions: Collection) -> None:
+        folders = [SharedPath(self.spark, folder) for folder in self._folders(partitions)]
+        old_files = [next(folder.data_names(), None) for folder in folders]
+        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(str(self.path))
+        # A dynamic overwrite passes over a partition that gets no rows: it keeps its old files.
+        for folder, old_file in zip(folders, old_files):
+            if old_file and (folder / old_file).exists():
+                no_rows = self.table.no_rows(self.spark).drop(self._partition)
+                no_rows.write.mode("overwrite").parquet(str(folder))
 
-    def _stored_folders(self, partitions: Collection) -> set[str]:
-        return {f"{self._partition}={value}" for value in partitions} & set(self.path.names())
+    def _folders(self, partitions: Collection) -> list[str]:
+        stored = set(map(str, partitions)).intersection(self.partitions())
+        return [f"{self.path}/{self._partition}={value}" for value in sorted(stored)]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Once there are partition folders, Spark no longer reads files that lie beside them.
-        if any(not name.startswith(f"{self._partition}=") for name in self.path.data_names()):
+        strays = (not name.startswith(f"{self._partition}=") for name in self.path.data_names())
+        if self.path.is_file() or any(strays):
             raise TargetError(f"{self.path} holds data that is not split by {self._partition}")
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         return (

@@ -1,6 +1,7 @@
 """Source tables kept as Parquet in one folder."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,22 +22,23 @@ class FolderSource:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def location(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}.parquet"
+
     def read(self, table: Table, period: Period | None = None) -> DataFrame:
         """The checked table. A `period` skips row groups and, where there are any, date folders."""
-        rows = self._open(table)
-        if period:
-            rows = rows.where(period.holds(F.col(table.split_by)))
-            if DATE_FOLDER in rows.columns:
-                day = F.col(DATE_FOLDER)
-                rows = rows.where((day >= period.first_date) & (day < period.end_date))
-        return rows.select(*table.typed_columns())
+        if period is None:
+            return self._open(table).select(*table.typed_columns())
+        rows = self._open(table, self._date_folders(table, period)).select(*table.typed_columns())
+        return rows.where(period.holds(F.col(table.split_by)))
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its present and future files. Those present are checked."""
         location = self.location(table)
         path = SharedPath(self.spark, location)
-        is_empty = path.exists() and not path.data_names()
-        reader = self.spark.readStream.schema(table.ddl if is_empty else self._open(table).schema)
+        awaits_files = path.exists() and not path.is_file() and not any(path.data_names())
+        schema = table.ddl if awaits_files else self._open(table).schema
+        reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if path.is_file():
@@ -44,13 +46,21 @@ class FolderSource:
             location = re.sub(r"(.)$", r"[\1]", location)
         return reader.parquet(location).select(*table.typed_columns())
 
-    def location(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}.parquet"
+    def _date_folders(self, table: Table, period: Period) -> list[str]:
+        """The folders of `period`, so that the files of other dates are not even listed.
+
+        If it has none, another folder is taken for the sake of the check.
+        """
+        first, end = (f"{DATE_FOLDER}={day}" for day in (period.first_date, period.end_date))
+        dated = list(SharedPath(self.spark, self.location(table)).names(f"{DATE_FOLDER}=*"))
+        return [name for name in dated if first <= name < end] or dated[-1:]
 
-    def _open(self, table: Table) -> DataFrame:
+    def _open(self, table: Table, folders: Sequence[str] = ()) -> DataFrame:
         # Read with the declared schema, a missing column would come back as nulls.
+        location = self.location(table)
+        reader = self.spark.read.option("basePath", location) if folders else self.spark.read
         try:
-            rows = self.spark.read.parquet(self.location(table))
+            rows = reader.parquet(*[f"{location}/{name}" for name in folders] or [location])
         except AnalysisException as error:
             raise SourceError(f"table {table.name} cannot be read: {error.getMessage()}") from error
         table.check(rows.schema)

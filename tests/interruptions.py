@@ -18,7 +18,7 @@ def interrupted_at(table, *, written: bool = False, losing_partitions: bool = Fa
     They do so before anything is stored, after the rows are `written`, or at the worst moment of
     an overwrite: when the old rows are gone and the new ones not yet there.
     """
-    real = {"replace": FolderTable.replace, "append": FolderTable.append}
+    real = {"_overwrite": FolderTable._overwrite, "append": FolderTable.append}
 
     def failing(method):
         def write(self, rows, *partitions):

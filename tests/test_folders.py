@@ -8,7 +8,7 @@ from steelyard.functions.clock import Period
 from steelyard.sinks import TargetError
 from steelyard.sources.folder import FolderSource
 from steelyard.sources.schemas import WEIGHINGS, SourceError
-from tests.comparing import physical_plan, rows_of
+from tests.comparing import rows_of
 from tests.interruptions import Interrupted, interrupted_at
 from tests.tables import frame, weighing
 from tests.worked_example import WEIGHED, YESTERDAY
@@ -41,7 +41,9 @@ def test_a_stored_history_is_a_source_whose_other_dates_are_skipped(spark, targe
     target.table(WEIGHINGS).append(frame(spark, WEIGHED))
     read = FolderSource(spark, target.folder).read(WEIGHINGS, Period.of_days(YESTERDAY))
     assert rows_of(read) == [row for row in WEIGHED if row[-1].date() == YESTERDAY]
-    assert "PartitionFilters: [isnotnull(report_date" in physical_plan(read)
+    assert all("report_date=2021-04-14" in name for name in read.inputFiles())
+    idle = Period.of_days(YESTERDAY.replace(month=1))
+    assert FolderSource(spark, target.folder).read(WEIGHINGS, idle).isEmpty()
 
 
 def test_a_table_in_another_layout_is_not_written_to(spark, target):
@@ -51,19 +53,18 @@ def test_a_table_in_another_layout_is_not_written_to(spark, target):
     assert rows_of(source.read(WEIGHINGS)) == WEIGHED
 
 
-def test_a_recovered_revision_is_not_applied_over_later_ones(spark, target):
+def test_an_interrupted_revision_is_finished_before_any_later_write(spark, target):
     table = target.table(WEIGHINGS)
-    other, *versions = (weighing(min(n, 1), 1, 48, "04-14 08:00", n) for n in range(4))
-    table.append(frame(spark, [other, versions[0]]))
+    kept, old, added = (weighing(n, 1, 48, "04-14 08:00") for n in (1, 2, 3))
+    new = weighing(2, 1, 48, "04-14 08:00", weight=90)
+    table.append(frame(spark, [kept, old]))
     with interrupted_at(WEIGHINGS, losing_partitions=True), pytest.raises(Interrupted):
-        table.upsert(frame(spark, versions[1:2]), ["weighing_id"])
+        table.upsert(frame(spark, [new]), ["weighing_id"])
     assert table.read().isEmpty()
 
+    table.append(frame(spark, [added]))
     table.recover()
-    assert rows_of(table.read()) == [other, versions[1]]
-    table.upsert(frame(spark, versions[2:]), ["weighing_id"])
-    table.recover()
-    assert rows_of(table.read()) == [other, versions[2]]
+    assert rows_of(table.read()) == [kept, new, added]
 
 
 def test_a_work_scope_removes_its_own_work_and_nothing_else(spark, tmp_path, monkeypatch):
