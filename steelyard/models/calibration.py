@@ -12,7 +12,7 @@ from steelyard.workspace import materialize
 
 # How much of the outliers' curvature a step assumes. At 1 it is a step of reweighted least
 # squares, which never raises the loss; towards 0 it is Newton's, which lands on the minimum.
-DAMPINGS = (1.0, 0.3, 0.1, 1e-2, 1e-3, 1e-5, 1e-8)
+DAMPINGS = tuple(10.0**-decade for decade in range(13))
 
 # A week is done when a pass lowers its loss by less than this share.
 PRECISION = 1e-12
@@ -25,7 +25,7 @@ def twin_calibration(weighings: DataFrame, twins: Twins = TWINS, knee: float = 1
 
     The loss is quadratic for residuals up to `knee` and linear beyond, so gross misreadings
     barely bend the line. A week needs three different weights. All weeks are fitted together:
-    each pass over the points tries a few steps per week and keeps the best.
+    each pass over the points tries several steps per week and keeps the best.
     """
     spark = weighings.sparkSession
     points = materialize(
@@ -55,8 +55,10 @@ def twin_calibration(weighings: DataFrame, twins: Twins = TWINS, knee: float = 1
 
     best = moving = _best_lines(points, identity.toArrow(), knee)
     while not moving.empty:
-        steps = pd.concat([_step(moving, damping) for damping in DAMPINGS]).dropna()
-        tried = _best_lines(points, pa.Table.from_pandas(steps.reset_index()), knee)
+        steps = pd.concat([_step(moving, damping) for damping in DAMPINGS]).reset_index()
+        # Without outliers all dampings give the same line, whose points must count only once.
+        lines = pa.Table.from_pandas(steps.dropna().drop_duplicates(), preserve_index=False)
+        tried = _best_lines(points, lines, knee)
         gain = (moving.loss - tried.loss).reindex(tried.index)
         best.loc[tried.index[gain > 0]] = tried[gain > 0]
         moving = tried[gain > PRECISION * (1 + tried.loss)]

@@ -83,9 +83,10 @@ def test_calibration_reaches_the_least_loss(spark, folder):
         assert_least_huber_loss(fit, weeks[fit[0]])
 
 
-def test_calibration_copes_with_exact_scattered_and_extreme_points(spark):
+def test_calibration_copes_with_clean_exact_scattered_and_extreme_points(spark):
     rng = random.Random(3)
     weeks = {
+        "02-22": [(90, 90.25), (95, 94.5), (100, 100.5), (105, 105.75)],
         "03-01": [(90, 181), (100, 201), (110, 221)],
         "03-08": [(rng.randint(0, 500), rng.randint(0, 5000)) for _ in range(9)],
         "03-15": [(x, x + rng.randint(-1, 1)) for x in range(80, 110)] + [(99_999, 3), (95, -9e6)],
@@ -99,8 +100,8 @@ def test_calibration_copes_with_exact_scattered_and_extreme_points(spark):
         for scale, weight in zip((48, 49), point)
     ]
     fits = rows_of(twin_calibration(frame(spark, rows)))
-    assert [f"{fit[0]:%m-%d}" for fit in fits] == list(weeks)[:4]
-    assert fits[0][2:] == pytest.approx((2, 1, 0), abs=1e-9)
+    assert [f"{fit[0]:%m-%d}" for fit in fits] == list(weeks)[:-1]
+    assert fits[1][2:] == pytest.approx((2, 1, 0), abs=1e-9)
     for fit, points in zip(fits, weeks.values()):
         assert_least_huber_loss(fit, points)
 
