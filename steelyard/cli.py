@@ -45,7 +45,7 @@ UPKEEP: dict[str, Callable[..., DataFrame]] = {
     "ingest-lines": history.ingest_weighing_lines,
     "merge-changes": corrections.merge_changes,
     "restate": corrections.restate_mode_share,
-    "register": register.register_day,
+    "register": register.register_recent,
 }
 
 

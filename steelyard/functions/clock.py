@@ -100,5 +100,5 @@ class Period:
         return [self.first_date + n * DAY for n in range((self.end_date - self.first_date).days)]
 
     def holds(self, moment: Column) -> Column:
-        """A plain range test, which reaches the Parquet scan as a date difference would not."""
+        """A plain range test, which Spark can hand to a source as it cannot a date difference."""
         return (moment >= instant(self.start)) & (moment < instant(self.end))

@@ -1 +1,13 @@
 """Batch jobs. Each reads checked sources, stores its result, and can safely be run again."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+
+@dataclass(frozen=True)
+class Loaded:
+    """What a scheduled load produced, and what it lacks if it cannot be called a success."""
+
+    rows: DataFrame
+    shortfall: str = ""

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steelyard.functions.clock import Period, day_before
+from steelyard.functions.clock import DAY, Period, day_before
 from steelyard.operators.codes import identified
 from steelyard.operators.traceability import register_entries
 from steelyard.sinks.folder import FolderTarget
@@ -31,9 +31,15 @@ REGISTERED_RECORDS = replace(CARCASSES, name="registered_carcasses")
 UNIDENTIFIED_RECORDS = replace(CARCASSES, name="quarantined_carcasses")
 
 
-def register_day(source: Source, target: FolderTarget, run_time: datetime) -> DataFrame:
-    """Take yesterday's carcass records into the register, and give the register."""
-    return update_register(source.read(CARCASSES, Period.of_days(day_before(run_time))), target)
+def register_recent(
+    source: Source, target: FolderTarget, run_time: datetime, days: int = 7
+) -> DataFrame:
+    """Take the last days' carcass records into the register, and give the register.
+
+    Run daily, this also picks up the records that arrived up to `days` late.
+    """
+    recent = Period.of_days(run_time.date() - days * DAY, day_before(run_time))
+    return update_register(source.read(CARCASSES, recent), target)
 
 
 def update_register(records: DataFrame, target: FolderTarget) -> DataFrame:

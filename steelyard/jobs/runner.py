@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steelyard.functions.clock import instant
-from steelyard.jobs.daily import Loaded, load_agreement, load_code_report, load_mode_share
+from steelyard.jobs import Loaded
+from steelyard.jobs.daily import load_agreement, load_code_report, load_mode_share
 from steelyard.jobs.tare_board import poll_tare
 from steelyard.sinks import Target
 from steelyard.sources import Source

@@ -74,7 +74,7 @@ def _examples(weighings: DataFrame, carcasses: DataFrame) -> DataFrame:
         return F.zeroifnull((F.min(ids) < F.max(ids)).cast("int") + 1)
 
     stops = (
-        lookup_join(weighings, exports, ["element_id"])
+        lookup_join(weighings.drop("tarra"), exports, ["element_id"])
         .where(F.col("dt_created") <= F.col("exported_at"))
         .groupBy("element_id", "scale_no")
         .agg(

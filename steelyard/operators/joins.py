@@ -18,8 +18,8 @@ def lookup_join(
     """Inner or left join of `rows` with a `lookup` that has one row per key, in the same types.
 
     Spark's own skew handling does not apply where a side or the next step is an aggregate on the
-    join key, which is the usual case here. So the rows of keys that would fill a block are salted
-    by their input partition, and those keys' lookup rows are repeated for each salt.
+    join key, which is the usual case here. So the rows of keys that would fill a block are salted,
+    and those keys' lookup rows are repeated for each salt.
     """
     key_hash = F.xxhash64(*keys)
     drawn = draw(rows).groupBy(key_hash).count()
@@ -27,7 +27,8 @@ def lookup_join(
     if not hot:
         return rows.join(lookup, list(keys), how)
     salts = F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
+    # Unlike a random salt, this one stays the same when a lost task is run again.
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 

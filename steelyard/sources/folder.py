@@ -26,7 +26,10 @@ class FolderSource:
         return f"{self.folder}/{table.name}.parquet"
 
     def read(self, table: Table, period: Period | None = None) -> DataFrame:
-        """The checked table. A `period` skips row groups and, where there are any, date folders."""
+        """The checked table. A `period` skips the folders of other dates, if there are such.
+
+        Spark skips no row groups by a timestamp without a zone, so large tables need date folders.
+        """
         if period is None:
             return self._open(table).select(*table.typed_columns())
         rows = self._open(table, self._date_folders(table, period)).select(*table.typed_columns())

@@ -1,6 +1,6 @@
 """Live views of whether the scales are working and items are getting through."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -104,18 +104,20 @@ def keep_unpartnered_alerts(
 
     def store(arrived: DataFrame) -> None:
         spans.append(_cleared_spans(arrived.where(on_scale(TWINS.second))))
-        reach = F.explode(F.array(moment, moment - interval(MINUTE))).alias("dt_created")
-        dates = UNPARTNERED.partitions_of(arrived.select(reach))
         raised = arrived.where(on_scale(TWINS.first)).drop("scale_no")
+        minutes = arrived.select(_and_minute_before(slot_start(moment, MINUTE))).distinct()
+        dates = CLEARED_SPANS.partitions_of(minutes)
+        # Only in these minutes, of which a date has 1,440, can an alert arise or fall.
+        cleared = spans.read(dates).join(F.broadcast(minutes), "minute", "semi")
 
         def standing(stored: DataFrame) -> DataFrame:
-            waiting, cleared = stored.unionByName(raised), spans.read(dates)
+            waiting = stored.unionByName(raised).distinct()
             has_partner = [
                 waiting.element_id == cleared.element_id,
                 slot_start(moment, MINUTE) == cleared.minute,
                 moment.between(cleared.cleared_from, cleared.cleared_to),
             ]
-            return waiting.distinct().join(cleared, has_partner, "anti")
+            return waiting.join(cleared, has_partner, "anti")
 
         alerts.revise(dates, standing)
 
@@ -131,5 +133,9 @@ def _cleared_spans(partners: DataFrame) -> DataFrame:
             (F.min("dt_created") - interval(MINUTE)).alias("cleared_from"),
             F.max("dt_created").alias("cleared_to"),
         )
-        .withColumn("minute", F.explode(F.array("minute", F.col("minute") - interval(MINUTE))))
+        .withColumn("minute", _and_minute_before(F.col("minute")))
     )
+
+
+def _and_minute_before(minute: Column) -> Column:
+    return F.explode(F.array(minute, minute - interval(MINUTE))).alias("minute")

@@ -44,7 +44,7 @@ ODD_FIELDS = [
 
 
 def odd_tables(seed: int, size: int = 1200) -> dict[str, list]:
-    """Rows for every source table. They keep the tables' promises and nothing more."""
+    """Rows for every source table. Equal ids mean copies, and little else can be relied on."""
     rng = random.Random(seed)
     ids = rng.sample(range(-50, 10 * size), size)
     weighings = [_weighing(rng, weighing_id) for weighing_id in ids] + _streaks(10 * size)

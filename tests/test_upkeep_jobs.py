@@ -198,8 +198,8 @@ def test_register_loads_may_overlap_repeat_and_be_interrupted(odd_source, target
 
 def test_a_later_record_without_a_code_erases_none(source_of, target):
     source = source_of(carcasses=[*EXPORTED, (5, None, at("04-14 08:00"))])
-    register.register_day(source, target, RUN_TIME - DAY)
-    entries = register.register_day(source, target, RUN_TIME)
+    register.register_recent(source, target, RUN_TIME - DAY)
+    entries = register.register_recent(source, target, RUN_TIME)
     coded, uncoded = at("04-13 23:59:59"), at("04-14 08:00")
     assert rows_of(entries.where("element_id > 3")) == [(5, coded, uncoded, 2, "M5", coded)]
 
