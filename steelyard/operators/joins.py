@@ -8,10 +8,27 @@ from pyspark.sql import functions as F
 from steelyard.operators.ordering import Ordering, greatest, least
 from steelyard.operators.skew import DRAWS_PER_BLOCK, draw
 from steelyard.session import shuffle_partitions
+from steelyard.workspace import materialize
+
+# The most rows of numbers that are broadcast: some tens of megabytes.
+BROADCAST_ROWS = 500_000
 
 _SALT = "_salt"
 
 
+def summary_join(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Inner join of `rows` with a `summary` that has one row of numbers per key.
+
+    The summary is stored and counted. It is broadcast if small and given to `lookup_join` if not.
+    """
+    stored = materialize(summary, "summary")
+    if stored.count() <= broadcast_rows:
+        return rows.join(F.broadcast(stored), list(keys))
+    return lookup_join(rows, stored, keys)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from steelyard.functions.clock import (
     slot_start,
 )
 from steelyard.functions.readings import is_finite, timed
+from steelyard.operators.joins import summary_join
 from steelyard.operators.ordering import Fold, Ordering, greatest, least, total
 from steelyard.operators.quantiles import count_values, median, rank_values
 from steelyard.operators.sampling import tare_candidates
@@ -90,7 +91,7 @@ def tare_outliers(
     )
     deviation = F.col("tarra") - F.col("median_tarra")
     distances = (
-        counts.join(materialize(medians, "tare-medians"), group)
+        summary_join(counts, medians, group)
         .groupBy(*group, "median_tarra", F.abs(deviation).alias("distance"))
         .agg(F.sum("occurrences").alias("occurrences"))
     )
@@ -100,7 +101,7 @@ def tare_outliers(
         .agg(median("distance").alias("mad"))
     )
     return (
-        readings.join(materialize(spreads, "tare-spreads"), group)
+        summary_join(readings, spreads, group)
         .withColumn("score", F.try_divide(Z_SCORE_FACTOR * deviation, F.col("mad")))
         .where(F.abs("score") > limit)
         .select(*readings.columns, "median_tarra", "mad", "score")

@@ -12,6 +12,9 @@ from steelyard.sinks.folder import FolderTarget
 from steelyard.sources.schemas import Table
 from steelyard.streaming.batches import feed
 
+# A batch that touches more dates than this is catching up on history.
+USUAL_BATCH_DATES = 14
+
 SCALE_STATUS = Table(
     "scale_status",
     {
@@ -107,8 +110,10 @@ def keep_unpartnered_alerts(
         raised = arrived.where(on_scale(TWINS.first)).drop("scale_no")
         minutes = arrived.select(_and_minute_before(slot_start(moment, MINUTE))).distinct()
         dates = CLEARED_SPANS.partitions_of(minutes)
-        # Only in these minutes, of which a date has 1,440, can an alert arise or fall.
-        cleared = spans.read(dates).join(F.broadcast(minutes), "minute", "semi")
+        cleared = spans.read(dates)
+        if len(dates) <= USUAL_BATCH_DATES:
+            # Only in these minutes, of which a date has 1,440, can an alert arise or fall.
+            cleared = cleared.join(F.broadcast(minutes), "minute", "semi")
 
         def standing(stored: DataFrame) -> DataFrame:
             waiting = stored.unionByName(raised).distinct()
