@@ -7,8 +7,10 @@ describe under `spark.steelyard.database.NAME`.
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +33,7 @@ log = logging.getLogger("steelyard")
 
 DATABASE_MARK = "db:"
 
-# Jobs of (source, target) or (source, target, run_time). Each is a command of its own.
+# Jobs of a source, a target and perhaps a run time or period. Each is a command of its own.
 UPKEEP: dict[str, Callable[..., DataFrame]] = {
     "catch-up": backfill.catch_up,
     "backfill-agreement": backfill.backfill_agreement,
@@ -44,7 +46,8 @@ UPKEEP: dict[str, Callable[..., DataFrame]] = {
     "land": history.land_weighings,
     "ingest-lines": history.ingest_weighing_lines,
     "merge-changes": corrections.merge_changes,
-    "restate": corrections.restate_mode_share,
+    "restate-mode-share": corrections.restate_mode_share,
+    "restate-agreement": corrections.restate_agreement,
     "register": register.register_recent,
 }
 
@@ -52,15 +55,35 @@ UPKEEP: dict[str, Callable[..., DataFrame]] = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Gives 0 on success and 1 if a load failed or fell short."""
     options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    with _logging(options):
+        spark = build_session(f"steelyard {options.command}", dict(options.conf))
+        try:
+            with work_scope(spark):
+                return options.handler(spark, options)
+        except (SourceError, TargetError, NotConfigured) as error:
+            log.error("%s", error)
+        except Exception:
+            log.exception("%s failed", options.command)
+    return 1
+
+
+@contextmanager
+def _logging(options: argparse.Namespace) -> Iterator[None]:
+    handlers: list[logging.Handler] = [logging.StreamHandler()]
+    if options.log_dir:
+        options.log_dir.mkdir(parents=True, exist_ok=True)
+        name = f"{date.today()}_{options.command}.log"
+        handlers.append(logging.FileHandler(options.log_dir / name))
     log.setLevel(logging.INFO)
-    spark = build_session(f"steelyard {options.command}", dict(options.conf))
+    for handler in handlers:
+        handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(name)s: %(message)s"))
+        log.addHandler(handler)
     try:
-        with work_scope(spark):
-            return options.handler(spark, options)
-    except (SourceError, TargetError, NotConfigured) as error:
-        log.error("%s", error)
-        return 1
+        yield
+    finally:
+        for handler in handlers:
+            log.removeHandler(handler)
+            handler.close()
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -77,9 +100,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _upkeep(spark: SparkSession, options: argparse.Namespace) -> int:
-    timing = [options.run_time] if "run_time" in options else []
     source, target = _source(spark, options.source), _target(spark, options.target)
-    UPKEEP[options.command](source, target, *timing).show()
+    UPKEEP[options.command](source, target, **_timing(options)).show()
     return 0
 
 
@@ -93,8 +115,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.output and SharedPath(spark, options.output).exists():
         raise TargetError(f"{options.output} exists already")
-    timing = {"run_time": options.run_time} if "run_time" in options else {}
-    result = named_queries()[options.name](spark, options.source, **timing)
+    result = named_queries()[options.name](spark, options.source, **_timing(options))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -102,6 +123,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _timing(options: argparse.Namespace) -> dict:
+    return {name: getattr(options, name) for name in ("run_time", "period") if name in options}
+
+
 def _source(spark: SparkSession, place: str) -> Source:
     database = _database(spark, place)
     return DatabaseSource(spark, database) if database else FolderSource(spark, place)
@@ -168,6 +193,11 @@ def _command(group, name: str, function: Callable, handler: Callable) -> argpars
             default=datetime.now().replace(microsecond=0),
             help="plant clock time, such as '2021-04-15 12:00'; default: now",
         )
+    if "period" in takes:
+        command.add_argument(
+            "--period", type=_dates, help="such as 2021-04-01..2021-04-07; default: all dates"
+        )
+    command.add_argument("--log-dir", type=Path, help="also log to one file per date and command")
     command.add_argument(
         "--conf", action="append", type=_setting, default=[], help="a Spark setting as KEY=VALUE"
     )
@@ -196,6 +226,17 @@ def _clock_time(text: str) -> datetime:
     return moment
 
 
+def _dates(text: str) -> Period:
+    first, _, last = text.partition("..")
+    try:
+        period = Period.of_days(date.fromisoformat(first), date.fromisoformat(last or first))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    if period.end <= period.start:
+        raise argparse.ArgumentTypeError("the period ends before it starts")
+    return period
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:

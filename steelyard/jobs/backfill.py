@@ -1,4 +1,4 @@
-"""Loading many dates of the daily tables in one pass over the history."""
+"""Loading many dates of the daily tables in one pass. A `period` must consist of whole dates."""
 
 import logging
 from datetime import date, datetime
@@ -37,27 +37,31 @@ DONE_DATES = Table(
 )
 
 
-def backfill_agreement(source: Source, target: Target) -> DataFrame:
-    """Rebuild the twin-scale agreement of every date in the history."""
-    weighings = source.read(WEIGHINGS)
-    return _rebuild(target, AGREEMENT, daily_agreement(weighings), weighings)
+def backfill_agreement(source: Source, target: Target, period: Period | None = None) -> DataFrame:
+    """Rebuild the twin-scale agreement, for the whole history or a period of it."""
+    result = daily_agreement(source.read(WEIGHINGS), period.dates() if period else None)
+    return _rebuild(target, AGREEMENT, result, source.read(WEIGHINGS, period))
 
 
-def backfill_mode_share(source: Source, target: Target) -> DataFrame:
-    """Rebuild the mode shares of every date in the history."""
-    weighings = source.read(WEIGHINGS)
+def backfill_mode_share(source: Source, target: Target, period: Period | None = None) -> DataFrame:
+    """Rebuild the mode shares, for the whole history or a period of it."""
+    weighings = source.read(WEIGHINGS, period)
     return _rebuild(target, MODE_SHARE, daily_mode_share(weighings), weighings)
 
 
-def backfill_code_missing(source: Source, target: Target) -> DataFrame:
-    """Rebuild the missing-code figures of every date in the history, idle dates included."""
-    carcasses = source.read(CARCASSES)
+def backfill_code_missing(
+    source: Source, target: Target, period: Period | None = None
+) -> DataFrame:
+    """Rebuild the missing-code figures from the first to the last record, idle dates included."""
+    carcasses = source.read(CARCASSES, period)
     return _rebuild(target, CODE_MISSING, daily_code_missing(carcasses), carcasses)
 
 
-def backfill_element_sketches(source: Source, target: FolderTarget) -> DataFrame:
+def backfill_element_sketches(
+    source: Source, target: FolderTarget, period: Period | None = None
+) -> DataFrame:
     """Rebuild the daily sketches from which distinct elements over any dates can be estimated."""
-    weighings = source.read(WEIGHINGS)
+    weighings = source.read(WEIGHINGS, period)
     return _rebuild(target, ELEMENT_SKETCHES, daily_element_sketches(weighings), weighings)
 
 

@@ -1,18 +1,25 @@
 """Jobs that carry the source's corrections into stored tables, rewriting only touched dates."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from steelyard.functions.clock import Period, report_date
+from steelyard.functions.readings import on_scale, on_twins
+from steelyard.operators.agreement import daily_agreement
 from steelyard.operators.changes import (
     apply_changes,
+    changed_figures,
     effective_changes,
     latest_changes,
     touched_rows,
 )
-from steelyard.operators.modes import changed_shares, daily_mode_share
-from steelyard.sinks import Target
+from steelyard.operators.modes import daily_mode_share
+from steelyard.plant import TWINS
+from steelyard.sinks import StoredTable, Target
 from steelyard.sinks.folder import FolderTarget
-from steelyard.sinks.tables import MODE_SHARE
+from steelyard.sinks.tables import AGREEMENT, MODE_SHARE
 from steelyard.sources import Source
 from steelyard.sources.schemas import WEIGHING_CHANGES, WEIGHINGS
 from steelyard.workspace import materialize
@@ -43,11 +50,35 @@ def restate_mode_share(source: Source, target: Target) -> DataFrame:
     period = Period.of_days(dates[0], dates[-1]) if dates else None
     uncorrected = source.read(WEIGHINGS, period).where(report_date().isin(dates))
     corrected = apply_changes(uncorrected.dropDuplicates(["weighing_id"]), effective)
+    key = ["report_date", "scale_no", "mode_code"]
+    changed = _restate(target.table(MODE_SHARE), daily_mode_share(corrected), dates, key)
+    totals = {"old_total_day": "old_total", "new_total_day": "new_total"}
+    return changed.fillna(0, list(totals)).withColumnsRenamed(totals)
+
+
+def restate_agreement(source: Source, target: Target) -> DataFrame:
+    """Correct the published twin agreement, and give each date that changed, old beside new.
+
+    A partner counts at any date, so a correction on the second twin also reaches every date on
+    which its element was on the first. Copies of an unchanged weighing still count each time.
+    """
+    weighings = source.read(WEIGHINGS)
+    effective = _effective(weighings, source.read(WEIGHING_CHANGES))
+    touched = touched_rows(effective).where(on_twins(TWINS))
+    partners = touched.where(on_scale(TWINS.second)).select("element_id").distinct()
+    visits = weighings.where(on_scale(TWINS.first)).select("element_id", report_date()).distinct()
+    reached = visits.join(partners, "element_id", "semi")
+    dates = sorted({*WEIGHINGS.partitions_of(touched), *AGREEMENT.partitions_of(reached)})
+    corrected = daily_agreement(apply_changes(weighings, effective), dates)
+    return _restate(target.table(AGREEMENT), corrected, dates, ["report_date"])
+
 
-    shares = target.table(MODE_SHARE)
-    published = materialize(shares.read(dates), "published-shares")
-    shares.replace(daily_mode_share(corrected), dates)
-    return changed_shares(published, shares.read(dates))
+def _restate(
+    table: StoredTable, corrected: DataFrame, dates: Sequence[date], key: Sequence[str]
+) -> DataFrame:
+    published = materialize(table.read(dates), "published")
+    table.replace(corrected, dates)
+    return changed_figures(published, table.read(dates), key)
 
 
 def _effective(history: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Corrections that the source made to weighings after they were copied."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +39,21 @@ def apply_changes(history: DataFrame, effective: DataFrame) -> DataFrame:
     """`history` with the `effective_changes` made."""
     new_rows = effective.where(F.col("after").isNotNull()).select("after.*")
     return history.join(effective, "weighing_id", "anti").unionByName(new_rows)
+
+
+def changed_figures(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys whose row differs between two forms of a table, with `old_` and `new_` values.
+
+    A key may hold nulls. Where a form lacks the key, its values are null.
+    """
+    figures = [name for name in old.columns if name not in key]
+    row, forms = F.struct(*figures), ("old", "new")
+    side_by_side = [F.col(form)[name].alias(f"{form}_{name}") for name in figures for form in forms]
+    return (
+        old.select(*key, row.alias("old"))
+        .unionByName(new.select(*key, row.alias("new")), allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(*[F.max(form).alias(form) for form in forms])
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(*key, *side_by_side)
+    )

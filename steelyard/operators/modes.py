@@ -95,25 +95,3 @@ def mode_mix_shift(
         )
         .where(F.col("day_rows") > 0)
     )
-
-
-def changed_shares(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The groups whose count or percentage differs between two mode-share tables."""
-
-    def labelled(shares: DataFrame, label: str) -> DataFrame:
-        names = {"total_day": f"{label}_total", "percentage": f"{label}_percentage"}
-        return shares.withColumnsRenamed(names)
-
-    return (
-        labelled(old, "old")
-        .unionByName(labelled(new, "new"), allowMissingColumns=True)
-        .groupBy("report_date", "scale_no", "mode_code")
-        .agg(
-            *[F.zeroifnull(F.max(name)).alias(name) for name in ("old_total", "new_total")],
-            *[F.max(name).alias(name) for name in ("old_percentage", "new_percentage")],
-        )
-        .where(
-            (F.col("old_total") != F.col("new_total"))
-            | (F.col("old_percentage") != F.col("new_percentage"))
-        )
-    )

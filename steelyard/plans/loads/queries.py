@@ -145,6 +145,13 @@ def mode_share_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.restate_mode_share(source, target)
 
 
+def agreement_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the twin agreement, restate it after the corrections, and list the changed dates."""
+    source, target = FolderSource(spark, data_dir), target_in(spark)
+    backfill.backfill_agreement(source, target)
+    return corrections.restate_agreement(source, target)
+
+
 def carcass_register_upsert(
     spark: SparkSession,
     data_dir: str,

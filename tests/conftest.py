@@ -18,6 +18,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Some tests make a stage lose its input many times over.
+        "spark.stage.maxConsecutiveAttempts": "20",
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Europe/Amsterdam",
     }

@@ -8,7 +8,7 @@ from steelyard.sinks.tables import AGREEMENT, CODE_REPORT, MODE_SHARE
 from steelyard.sources.embedded import embedded_database
 from steelyard.sources.schemas import WEIGHINGS
 from tests.comparing import rows_of
-from tests.worked_example import TABLES, WEIGHED
+from tests.worked_example import TABLES, WEIGHED, YESTERDAY
 
 AT_NOON = ["--run-time", "2021-04-15 12:00"]
 
@@ -49,6 +49,21 @@ def test_each_upkeep_command_runs(places, command):
     assert cli.main([command, *places, *timing]) == 0
 
 
+@pytest.mark.parametrize("table", [AGREEMENT, MODE_SHARE])
+def test_a_backfilled_period_equals_the_daily_load(places, target, table):
+    command = f"backfill-{table.name.replace('_', '-')}"
+    assert cli.main([command, *places, "--period", "2021-04-01..2021-04-14"]) == 0
+    backfilled = rows_of(target.table(table).read())
+    assert cli.main(["run", *places, *AT_NOON, "--jobs", "daily_scale"]) == 0
+    assert rows_of(target.table(table).read([YESTERDAY])) == backfilled != []
+
+
+def test_outcomes_go_to_the_log_file(places, tmp_path):
+    cli.main(["run", *places, *AT_NOON, "--jobs", "code_report", "--log-dir", f"{tmp_path}/logs"])
+    [written] = (tmp_path / "logs").glob("????-??-??_run.log")
+    assert "the code report for 2021-04-14 is complete" in written.read_text()
+
+
 def test_stream_stops_when_it_has_caught_up(places, target):
     assert cli.main(["stream", "history", *places]) == 0
     assert rows_of(target.table(WEIGHINGS).read()) == WEIGHED
@@ -70,6 +85,7 @@ def test_an_unusable_source_is_reported(spark, target, caplog, source):
     "arguments",
     [
         ["land", "--source", "in", "--target", "db:board"],
+        ["land", "--source", "in", "--target", "out", "--period", "2021-04-02..2021-04-01"],
         ["run", "--source", "in", "--target", "out", "--run-time", "2021-04-15 12:00+02:00"],
         ["run", "--source", "in", "--target", "out", "--jobs", "tare"],
     ],

@@ -174,6 +174,19 @@ def test_restatement_leaves_untouched_dates_and_drops_emptied_groups(spark, sour
     assert corrections.restate_mode_share(source, target).isEmpty()
 
 
+def test_a_corrected_partner_restates_the_agreement_of_another_date(source_of, target):
+    apart = [weighing(1, 7, 48, "04-01 08:00"), weighing(2, 7, 49, "04-09 08:00", 98)]
+    other = [weighing(3, 8, 48, "04-05 08:00"), weighing(4, 8, 49, "04-05 08:00")]
+    correction = (1, False, *weighing(2, 7, 49, "04-09 08:00", 97))
+    source = source_of(weighings=apart + other, weighing_changes=[correction])
+    backfill.backfill_agreement(source, target)
+    untouched = files_of(target, AGREEMENT, "2021-04-05")
+
+    changed = corrections.restate_agreement(source, target)
+    assert rows_of(changed) == [(at("04-01").date(), 1, 1, 1, 1, 100, 100, 2, 3)]
+    assert files_of(target, AGREEMENT, "2021-04-05") == untouched
+
+
 def test_restatement_equals_a_full_rebuild(spark, odd_source, target):
     shares = target.table(MODE_SHARE)
     shares.replace(daily_mode_share(odd_source.read(WEIGHINGS).distinct()))
