@@ -28,7 +28,8 @@ from steelyard.workspace import materialize
 def merge_changes(source: Source, target: FolderTarget) -> DataFrame:
     """Apply inserts, updates and deletions to the stored history, and give those that altered it.
 
-    Merging the same changes again finds nothing to alter and writes nothing.
+    The whole table of changes is read each time, so it does not matter in which order they were
+    delivered. Those that are already merged alter nothing and cause no write.
     """
     changes = source.read(WEIGHING_CHANGES)
     history = target.table(WEIGHINGS)

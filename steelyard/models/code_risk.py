@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steelyard.functions.clock import MINUTE, instant, steps_between
@@ -20,14 +20,17 @@ from steelyard.workspace import materialize
 FEATURE_SLOTS = 1024
 REGULARISATION = 0.01
 
+# The first and the last hour of the daytime. Outside it more codes go missing.
+DAY_HOURS = (6, 18)
+
 
 def predict_code_risk(
     weighings: DataFrame, carcasses: DataFrame, train_before: datetime
 ) -> DataFrame:
     """Score the elements first exported from `train_before` on; learn from the earlier ones.
 
-    A logistic regression sees only what was known at the export: the element's irregular
-    weighings, its route, its weight class and its time on the line.
+    A logistic regression sees only what was known at the export: on how many scales the element was
+    weighed irregularly, its route, its weight class, its time on the line and the time of day.
     """
     examples = materialize(_examples(weighings, carcasses), "risk-examples")
     known = ("element_id", "exported_at", "code_missing")
@@ -67,12 +70,6 @@ def _examples(weighings: DataFrame, carcasses: DataFrame) -> DataFrame:
         ),
         "first-exports",
     )
-
-    def times_in(mode: int) -> Column:
-        # Counted as none, one or several by the ids, so that copies make no difference.
-        ids = F.when(F.col("mode_code") == mode, F.col("weighing_id"))
-        return F.zeroifnull((F.min(ids) < F.max(ids)).cast("int") + 1)
-
     stops = (
         lookup_join(weighings.drop("tarra"), exports, ["element_id"])
         .where(F.col("dt_created") <= F.col("exported_at"))
@@ -80,19 +77,20 @@ def _examples(weighings: DataFrame, carcasses: DataFrame) -> DataFrame:
         .agg(
             F.min("dt_created").alias("arrived"),
             F.max(F.when(is_regular(), F.col("netto_weight"))).alias("weight"),
-            *[times_in(mode).alias(f"mode_{mode}") for mode in IRREGULAR_MODES],
+            *[F.bool_or(F.col("mode_code") == no).alias(f"mode_{no}") for no in IRREGULAR_MODES],
         )
     )
     passages = stops.groupBy("element_id").agg(
         F.min("arrived").alias("arrived"),
         F.avg(F.when(on_scales(REPORTED_SCALES), F.col("weight"))).alias("weight"),
         F.bool_or(on_scale(DETOUR_SCALE)).alias("detour"),
-        *[F.log1p(F.sum(f"mode_{mode}")).alias(f"mode_{mode}") for mode in IRREGULAR_MODES],
+        *[F.count_if(f"mode_{no}").alias(f"scales_in_mode_{no}") for no in IRREGULAR_MODES],
     )
     minutes = steps_between(F.col("arrived"), F.col("exported_at"), MINUTE)
     categories = {
         "weight_class": F.floor(F.col("weight") / 10),
         "stay_class": F.floor(F.log2(minutes + 1)),
+        "by_day": F.hour("exported_at").between(*DAY_HOURS),
     }
     return (
         exports.join(passages, "element_id", "left")

@@ -4,7 +4,8 @@ A named query is a function of `(spark, data_dir)` in the `queries` module of it
 that store something do so in `target_dir`, by default a new folder under `spark.checkpoint.dir`.
 
 Where plain SQL can state a query's result, a DuckDB statement of the same name lies beside it.
-It is written for clarity and not for speed, and the tests hold the query against it.
+It is written for clarity and not for speed, and the tests hold the query against it. DuckDB divides
+in floating point, so the statements write an exact percentage as `100000 * part // whole * 0.001`.
 """
 
 import inspect

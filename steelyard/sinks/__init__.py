@@ -18,6 +18,9 @@ class StoredTable(Protocol):
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
 
+    def check(self) -> None:
+        """Raise `SourceError` if what is stored does not look as declared."""
+
     def append(self, rows: DataFrame) -> None:
         """Add `rows` and leave the stored rows as they are."""
 

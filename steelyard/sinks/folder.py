@@ -36,6 +36,12 @@ class FolderTable:
         reader = self.spark.read.schema(self._stored_ddl).option("basePath", str(self.path))
         return reader.parquet(*folders).select(*self.table.columns)
 
+    def check(self) -> None:
+        """Raise `SourceError` if the newest partition's files lack a declared column or type."""
+        if newest := self._folders(self.partitions()[-1:]):
+            reader = self.spark.read.option("basePath", str(self.path))
+            self.table.check(reader.parquet(*newest).schema)
+
     def partitions(self) -> list[str]:
         """The partitions that have a folder."""
         prefix = f"{self._partition}="
@@ -82,8 +88,12 @@ class FolderTable:
             self._overwrite(rows, partitions)
             return
         revision = OwnFolder(self.spark, str(self.path / _PENDING), "revision")
-        rows.write.parquet(str(revision / "rows"))
-        (revision / "partitions").create("\n".join(map(str, partitions)))
+        try:
+            rows.write.parquet(str(revision / "rows"))
+            (revision / "partitions").create("\n".join(map(str, partitions)))
+        except Exception:
+            revision.remove()
+            raise
         (revision / _READY).create()
         self._apply(revision, partitions)
         revision.remove(_READY)

@@ -15,7 +15,7 @@ from steelyard.plant import Twins
 from steelyard.sinks.tables import AGREEMENT, CODE_REPORT, MODE_SHARE
 from steelyard.sources import SplitSource
 from steelyard.sources.folder import FolderSource
-from steelyard.sources.schemas import TARE_BOARD
+from steelyard.sources.schemas import TARE_BOARD, SourceError
 from tests.comparing import rows_of
 from tests.interruptions import files_of, interrupted_at
 from tests.tables import at, frame
@@ -125,6 +125,13 @@ def test_the_poll_appends_only_what_the_board_lacks(spark, source, target):
     assert rows_of(board.read().where("weighing_id = 17")) == earlier
 
 
+def test_the_poll_stops_at_a_board_that_lacks_a_column(spark, source, target):
+    without_ids = frame(spark, WEIGHED).drop("weighing_id")
+    without_ids.write.parquet(f"{target.table(TARE_BOARD).path}/report_date={YESTERDAY}")
+    with pytest.raises(SourceError, match="tare_board: column weighing_id is missing"):
+        poll_tare(source, target, RUN_TIME)
+
+
 def test_an_idle_day_is_recorded_as_empty(source, target):
     assert statuses(run_jobs(source, target, RUN_TIME - 3 * DAY)) == {
         "agreement": ("empty", 0),
