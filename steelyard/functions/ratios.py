@@ -17,7 +17,7 @@ def _scaled_quotient(numerator: Column, denominator: Column, factor: int) -> Col
 
 def _two_places(thousandths: Column, digits: int) -> Column:
     # Cutting off at the third place first cannot move a value across a half. A decimal division
-    # rounds at its own last place, which can.
+    # is itself rounded at its last place, which can.
     return (thousandths * F.lit(Decimal("0.001"))).cast(f"decimal({digits},2)")
 
 

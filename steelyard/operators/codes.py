@@ -99,8 +99,9 @@ def code_outages(carcasses: DataFrame, min_records: int = 5) -> DataFrame:
     records = identified(carcasses)
     uncoded = records.where(lacks_code()).groupBy("dt_created", "element_id").count()
     coded = records.where(~lacks_code()).select("dt_created")
+    both = materialize(uncoded, "uncoded").unionByName(coded, allowMissingColumns=True)
     return (
-        as_of_join(materialize(uncoded, "uncoded"), coded, keys=[], earlier=[], later=[])
+        as_of_join(both, keys=[], is_event=F.isnull("count"), earlier=[], later=[])
         .where(~F.col("earlier.dt_created").eqNullSafe(F.col("dt_created")))
         .groupBy(F.col("later.dt_created").alias("recovered_at"))
         .agg(

@@ -43,11 +43,9 @@ def nearest_twin_pairs(
 
     A partner lies at most `reach` before or after; of two equally near, the lower id wins.
     """
-    rows = weighings.where(has_regular_weight())
-    own = rows.where(on_scale(twins.first)).select(
-        "weighing_id", "element_id", "dt_created", "netto_weight"
+    rows = weighings.where(on_twins(twins) & has_regular_weight()).select(
+        "weighing_id", "element_id", "scale_no", "dt_created", "netto_weight"
     )
-    partners = rows.where(on_scale(twins.second))
 
     def candidate(side: str, partner_id: Column) -> Column:
         moment, weight = F.col(f"{side}.dt_created"), F.col(f"{side}.netto_weight")
@@ -57,9 +55,9 @@ def nearest_twin_pairs(
 
     # Of earlier weighings at one instant the join takes the greatest, so it is given inverted ids.
     neighbours = as_of_join(
-        own,
-        partners,
-        ["element_id"],
+        rows,
+        keys=["element_id"],
+        is_event=on_scale(twins.second),
         earlier=[F.bitwise_not("weighing_id").alias("inverted_id"), "netto_weight"],
         later=["weighing_id", "netto_weight"],
     )

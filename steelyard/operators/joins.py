@@ -51,32 +51,30 @@ def lookup_join(
 
 
 def as_of_join(
-    probes: DataFrame,
-    events: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
+    is_event: Column,
     earlier: Sequence[str | Column],
     later: Sequence[str | Column] | None = None,
 ) -> DataFrame:
-    """Give each distinct row of `probes` details of its key's nearest `events` by `dt_created`.
+    """Give each distinct row that is no event the nearest events of its key, by `dt_created`.
 
     Column `earlier` is a struct of the time and the `earlier` details of the last event at or
-    before the probe; of several at that instant, the greatest. Column `later` likewise describes
-    the first event after the probe; of several, the least. Without such an event they are null.
+    before the row; of several at that instant, the greatest. Column `later` likewise describes
+    the first event after the row; of several, the least. Without such an event they are null.
 
-    Both sides are merged into one order rather than paired: one shuffle, and linear work.
+    Both sides come in `rows` and are put in one order rather than paired, so the work is linear.
     """
-    sides = {"earlier": earlier} if later is None else {"earlier": earlier, "later": later}
-    details = [F.struct("dt_created", *sides[side]).alias(f"as_{side}") for side in sides]
-    merged = probes.withColumn("is_probe", F.lit(True)).unionByName(
-        events.select(*keys, "dt_created", F.lit(False).alias("is_probe"), *details),
-        allowMissingColumns=True,
-    )
+
+    def event(details: Sequence[str | Column]) -> Column:
+        return F.when(is_event, F.struct("dt_created", *details))
+
     # Within an instant the events come first. A row's other values order the rest.
-    leading = ["dt_created", "is_probe"]
-    rest = [name for name in merged.columns if name not in (*keys, *leading)]
-    matched = Ordering.fit(merged, keys, by=[*leading, *rest]).running(
-        merged,
-        before={"earlier": greatest(F.col("as_earlier"))},
-        after=None if later is None else {"later": least(F.col("as_later"))},
+    others = [name for name in rows.columns if name not in (*keys, "dt_created")]
+    marked = rows.withColumn("asks", ~is_event)
+    matched = Ordering.fit(marked, keys, by=["dt_created", "asks", *others]).running(
+        marked,
+        before={"earlier": greatest(event(earlier))},
+        after=None if later is None else {"later": least(event(later))},
     )
-    return matched.where("is_probe").select(*probes.columns, *sides)
+    return matched.where("asks").drop("asks")

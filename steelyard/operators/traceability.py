@@ -49,8 +49,10 @@ def weight_at_export(carcasses: DataFrame, weighings: DataFrame, twins: Twins =
     details = ("weighing_id", "scale_no", "netto_weight")
     moments = ["element_id", "dt_created"]
     weights = weighings.where(on_twins(twins) & has_regular_weight())
-    known = as_of_join(identified(carcasses).select(*moments), weights, ["element_id"], details)
-    return lookup_join(carcasses, known, moments, "left").select(
+    exports = identified(carcasses).select(*moments)
+    both = weights.select(*moments, *details).unionByName(exports, allowMissingColumns=True)
+    known = as_of_join(both, ["element_id"], is_event=F.isnotnull("weighing_id"), earlier=details)
+    return lookup_join(carcasses, known.drop(*details), moments, "left").select(
         "element_id",
         "matrix_karkas",
         F.col("dt_created").alias("exported_at"),
