@@ -11,6 +11,7 @@ from steelyard.workspace import materialize
 # Distinct-count sketches hold 2**14 entries, for a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
+# How many tasks share the first stage of merging a scale's sketches.
 MERGE_LANES = 512
 
 # Quantile ranks are off by at most one in this many values.

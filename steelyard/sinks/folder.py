@@ -1,5 +1,6 @@
 """Result tables kept as partitioned Parquet in one folder. Each table has one writer at a time."""
 
+import secrets
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -50,7 +51,10 @@ class FolderTable:
     def append(self, rows: DataFrame) -> None:
         """Add `rows` and leave the stored files as they are."""
         self.recover()
-        self._writer(rows).mode("append").parquet(str(self.path))
+        # Appends normally share one attempt folder, so that this one would also publish the
+        # finished tasks of an earlier one that was killed.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
+        self._writer(rows).options(**attempt).mode("append").parquet(str(self.path))
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add one row for each `key` that the table lacks, so that a repeat adds nothing.

@@ -41,7 +41,8 @@ class FolderSource:
         path = SharedPath(self.spark, location)
         awaits_files = path.exists() and not path.is_file() and not any(path.data_names())
         schema = table.ddl if awaits_files else self._open(table).schema
-        reader = self.spark.readStream.schema(schema)
+        # By default Spark ignores a file that was last modified a week before the newest one.
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if path.is_file():

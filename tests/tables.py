@@ -48,13 +48,13 @@ def frame(spark, rows, table: schemas.Table = schemas.WEIGHINGS):
     return spark.createDataFrame(arrow_table(table, rows), table.ddl)
 
 
-def deliver(folder, table: schemas.Table, rows) -> None:
+def deliver(folder, table: schemas.Table, rows) -> Path:
     """Add one file to a table. It gets its name only once it is whole, as a stream requires."""
     path = Path(folder) / f"{table.name}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(path.iterdir()))}.parquet"
     pq.write_table(arrow_table(table, rows), path / f".{name}")
-    (path / f".{name}").rename(path / name)
+    return (path / f".{name}").rename(path / name)
 
 
 def write_tables(folder, **rows) -> str:

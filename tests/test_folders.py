@@ -67,6 +67,14 @@ def test_an_interrupted_revision_is_finished_before_any_later_write(spark, targe
     assert rows_of(table.read()) == [kept, new, added]
 
 
+def test_what_a_killed_append_left_behind_is_not_published_by_the_next(spark, target):
+    table, rows = target.table(WEIGHINGS), frame(spark, WEIGHED[:3])
+    finished_task = f"{table.path}/_temporary/0/task_202104150000_0001_m_000000"
+    rows.write.parquet(f"{finished_task}/report_date={YESTERDAY}")
+    table.append_new(rows, ["weighing_id"])
+    assert rows_of(table.read()) == WEIGHED[:3]
+
+
 def test_a_work_scope_removes_its_own_work_and_nothing_else(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
     (tmp_path / "of-another-run").mkdir()

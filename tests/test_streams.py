@@ -1,5 +1,7 @@
 """Streams end in the batch answer, however the rows are cut up and whenever they are stopped."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -84,6 +86,14 @@ def test_a_late_row_fuses_sessions_of_two_dates(arrive):
     ]
 
 
+def test_a_file_is_taken_however_old_its_modification_time(source_of, target):
+    inbox, stream = source_of(weighings=[weighing(1, 1, 48, "04-14 08:00")]), STREAMS["history"]
+    stream.drain(inbox, target)
+    late_file = deliver(inbox.folder, WEIGHINGS, [weighing(2, 1, 48, "03-01 08:00")])
+    os.utime(late_file, (at("03-01").timestamp(),) * 2)
+    assert stream.drain(inbox, target).count() == 2
+
+
 def test_a_stream_can_start_before_the_first_file_and_keeps_running(spark, tmp_path, target):
     (tmp_path / "weighings.parquet").mkdir()
     inbox, stream = FolderSource(spark, tmp_path), STREAMS["status"]
