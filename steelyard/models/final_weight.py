@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from steelyard.functions.clock import instant
 from steelyard.functions.readings import on_scale, on_scales, weight_on
+from steelyard.operators.quantiles import count_values, quantile, rank_values
 from steelyard.plant import DETOUR_SCALE, INTAKE_SCALE, REPORTED_SCALES, TWINS
 from steelyard.workspace import materialize
 
@@ -18,6 +19,9 @@ UNKNOWN_YIELD = (1.0, 0.5)
 MIN_EXAMPLES = 5
 MIN_SPREAD = 0.001
 
+# Yields are counted in steps of this size.
+YIELD_STEP = 0.0001
+
 
 def predict_final_weight(weighings: DataFrame, train_before: datetime) -> DataFrame:
     """Predict the elements that reached the first twin from `train_before` on; learn from the rest.
@@ -74,16 +78,21 @@ def _learn_yields(training: DataFrame) -> dict[tuple[int, bool], tuple[float, fl
         F.struct(F.lit(scale).alias("scale_no"), F.col(f"weight_{scale}").alias("weight"))
         for scale in EARLIER_SCALES
     ]
-    share = F.col("actual_weight") / F.col("weight")
-    quartiles = (
+    shares = (
         training.select("detour", "actual_weight", F.inline(F.array(*readings)))
         .where((F.col("weight") > 0) & (F.col("actual_weight") > 0))
-        .groupBy("scale_no", "detour")
-        .agg(F.percentile_approx(share, [0.25, 0.5, 0.75], 1000), F.count("*"))
+        .withColumn("share", F.ceil(F.col("actual_weight") / F.col("weight") / YIELD_STEP))
+    )
+    # Exact quartiles make the model the same however the rows are ordered or partitioned.
+    group = ["scale_no", "detour"]
+    quartiles = (
+        rank_values(count_values(shares, group, "share"), group, "share")
+        .groupBy(*group)
+        .agg(F.sum("occurrences"), *[quantile("share", at) for at in ("0.25", "0.5", "0.75")])
     )
     return {
-        (scale, detour): (middle, max((high - low) / middle, MIN_SPREAD))
-        for scale, detour, (low, middle, high), examples in quartiles.collect()
+        (scale, detour): (middle * YIELD_STEP, max((high - low) / middle, MIN_SPREAD))
+        for scale, detour, examples, low, middle, high in quartiles.collect()
         if examples >= MIN_EXAMPLES
     }
 

@@ -32,13 +32,13 @@ def summary_join(
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join of `rows` with a `lookup` that has one row per key, in the same types.
+    """Inner or left join of `rows` with a `lookup` that has one row per key.
 
     Spark's own skew handling does not apply where a side or the next step is an aggregate on the
     join key, which is the usual case here. So the rows of keys that would fill a block are salted,
     and those keys' lookup rows are repeated for each salt.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     drawn = draw(rows).groupBy(key_hash).count()
     hot = [row[0] for row in drawn.where(F.col("count") > DRAWS_PER_BLOCK).collect()]
     if not hot:

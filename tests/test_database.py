@@ -124,6 +124,15 @@ def test_a_missing_table_or_unfit_column_is_an_error(spark, database):
         source.read(LIVE_EXPORT)
 
 
+def test_a_subquery_can_adapt_a_table_whose_types_do_not_fit(spark, database):
+    database.execute(
+        spark, ["CREATE TABLE counts (flag CHAR(1), n INT)", "INSERT INTO counts VALUES ('0', 7)"]
+    )
+    adapted = "(SELECT CAST(flag AS INT) AS matrix_karkas, n AS aantal FROM counts) renamed"
+    source = DatabaseSource(spark, replace(database, names={"live_export": adapted}))
+    assert rows_of(source.read(LIVE_EXPORT)) == [(0, 7)]
+
+
 def test_a_failed_write_fails_the_run_and_changes_nothing(spark, database, source_of):
     dashboard = DatabaseTarget(spark, database)
     published = rows_of(daily.load_mode_share(source_of(**TABLES), dashboard, RUN_TIME).rows)

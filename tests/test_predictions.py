@@ -64,6 +64,13 @@ def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
 
 
+@pytest.mark.parametrize("model", [predict_final_weight, impute_modes, forecast_hourly_volume])
+def test_predictions_do_not_depend_on_the_order_of_the_rows(spark, data_dir, model):
+    weighings = weighings_in(spark, str(data_dir / "sf0.01"))
+    reordered = weighings.repartition(5).sortWithinPartitions("tarra")
+    assert rows_of(model(reordered, SPLIT)) == rows_of(model(weighings, SPLIT))
+
+
 def test_final_weight_scores_every_new_element(spark, folder):
     result = queries.final_weight_model(spark, folder)
     scored = f"SELECT element_id, actual_weight FROM ({SCORED_WEIGHTS})"
