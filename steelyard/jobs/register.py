@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from steelyard.functions.clock import DAY, Period, day_before
 from steelyard.operators.codes import identified
+from steelyard.operators.joins import near_ids
 from steelyard.operators.traceability import register_entries
 from steelyard.sinks.folder import FolderTarget
 from steelyard.sources import Source
@@ -55,9 +56,8 @@ def update_register(records: DataFrame, target: FolderTarget) -> DataFrame:
     registered.append_new(identified(records), key)
 
     elements = materialize(identified(records).select("element_id").distinct(), "loaded-elements")
-    entries = materialize(
-        register_entries(registered.read()).join(elements, "element_id", "semi"), "entries"
-    )
+    related = register_entries(near_ids(registered.read(), elements, "element_id"))
+    entries = materialize(related.join(elements, "element_id", "semi"), "entries")
     register = target.table(REGISTER)
     register.recover()
     outdated = register.read().join(elements, "element_id", "semi")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from steelyard.operators.joins import near_ids
 from steelyard.sources.schemas import WEIGHINGS
 
 
@@ -17,7 +18,8 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def effective_changes(history: DataFrame, latest: DataFrame) -> DataFrame:
     """Those of the `latest_changes` that alter `history`, with the row `before` and an `action`."""
     stored = (
-        history.dropDuplicates(["weighing_id"])
+        near_ids(history, latest, "weighing_id")
+        .dropDuplicates(["weighing_id"])
         .join(latest, "weighing_id", "semi")
         .select("weighing_id", F.struct(*WEIGHINGS.columns).alias("before"))
     )

@@ -1,4 +1,4 @@
-"""Joins that stay spread over the cluster when one key holds much of a table."""
+"""Joins that stay cheap on large tables, also when one key holds much of a table."""
 
 from collections.abc import Sequence
 
@@ -13,9 +13,28 @@ from steelyard.workspace import materialize
 # The most rows of numbers that are broadcast: some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
+# Ranges of 2**bits ids, finest first, in which a set of ids may be described.
+RANGE_BITS = (0, 8, 16, 24, 32)
+
 _SALT = "_salt"
 
 
+def near_ids(
+    rows: DataFrame, wanted: DataFrame, key: str, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Thin out `rows` before a shuffle, keeping at least those whose integer `key` is `wanted`.
+
+    The wanted ids may be too many to broadcast, but ids that are handed out over time lie in few
+    ranges. The finest ranges of which there are few enough are used; without any, all rows stay.
+    """
+    counts = [F.approx_count_distinct(F.shiftright(key, bits)) for bits in RANGE_BITS]
+    for bits, count in zip(RANGE_BITS, wanted.agg(*counts).first()):
+        if count <= broadcast_rows:
+            kept = wanted.select(F.shiftright(key, bits).alias("_range")).distinct()
+            return rows.join(F.broadcast(kept), F.shiftright(key, bits) == F.col("_range"), "semi")
+    return rows
+
+
 def summary_join(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
