@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steelyard.functions.clock import DAY, Period, day_before, instant, report_date
+from steelyard.jobs.daily import twin_weighings
 from steelyard.operators.agreement import daily_agreement
 from steelyard.operators.codes import daily_code_missing
 from steelyard.operators.estimates import daily_element_sketches
@@ -39,7 +40,10 @@ DONE_DATES = Table(
 
 def backfill_agreement(source: Source, target: Target, period: Period | None = None) -> DataFrame:
     """Rebuild the twin-scale agreement, for the whole history or a period of it."""
-    result = daily_agreement(source.read(WEIGHINGS), period.dates() if period else None)
+    if period:
+        result = daily_agreement(twin_weighings(source, period), period.dates())
+    else:
+        result = daily_agreement(source.read(WEIGHINGS))
     return _rebuild(target, AGREEMENT, result, source.read(WEIGHINGS, period))
 
 

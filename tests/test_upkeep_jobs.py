@@ -5,8 +5,9 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from steelyard.functions.clock import DAY
+from steelyard.functions.clock import DAY, Period
 from steelyard.jobs import backfill, corrections, history, register, tare_board
+from steelyard.operators.agreement import daily_agreement
 from steelyard.operators.modes import daily_mode_share
 from steelyard.plans import plain_sql
 from steelyard.plans.loads import queries
@@ -73,6 +74,13 @@ def test_a_backfill_empties_covered_dates_without_a_result_and_keeps_others(sour
     assert [row[0] for row in rows_of(stored)] == [YESTERDAY + DAY]
 
 
+def test_backfilling_the_agreement_in_periods_equals_doing_it_at_once(odd_source, target):
+    for first, last in (("03-01", "04-13"), ("04-14", "04-30")):
+        period = Period.of_days(at(first).date(), at(last).date())
+        stored = backfill.backfill_agreement(odd_source, target, period)
+    assert rows_of(stored) == rows_of(daily_agreement(odd_source.read(WEIGHINGS))) != []
+
+
 @pytest.mark.parametrize("stop", [MODE_SHARE, CODE_MISSING, backfill.DONE_DATES])
 def test_catch_up_loads_each_date_once_wherever_it_is_stopped(source_of, target, stop):
     source, later = source_of(**TABLES), RUN_TIME + 2 * DAY
