@@ -2,7 +2,8 @@
 
 In each pass, every task merges the vertices that its own edges connect into one of them, chosen
 by lot. The next pass works on the much smaller graph between the chosen vertices. Because the
-lots are drawn anew, the number of passes grows with the logarithm of the longest chain.
+lots are drawn anew, the number of passes grows with the logarithm of the longest chain. Once the
+remaining edges are counted to fit in one task, that task finishes.
 """
 
 from collections.abc import Iterator
@@ -23,7 +24,8 @@ EDGES_AT_ONCE = 1_000_000
 def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """Each `vertex` of the bigint edges `(a, b)` with its `component`, named by one member."""
     layers: list[DataFrame] = []
-    while not layers or not edges.isEmpty():
+    edges = materialize(edges.select("a", "b"), "edges")
+    while edges.count() > edges_at_once:
         merge = partial(_merge_within_task, seed=len(layers), edges_at_once=edges_at_once)
         by_start = edges.hint("rebalance", "a").sortWithinPartitions("a")
         roots = materialize(by_start.mapInPandas(merge, "vertex bigint, root bigint"), "roots")
@@ -37,7 +39,9 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
         )
         edges = materialize(remaining.distinct(), "edges")
 
-    labels = layers.pop()
+    finish = partial(_merge_within_task, seed=len(layers), edges_at_once=edges_at_once)
+    finished = edges.coalesce(1).mapInPandas(finish, "vertex bigint, root bigint")
+    labels = materialize(finished.toDF("vertex", "component"), "labels")
     for layer in reversed(layers):
         merged = lookup_join(layer, labels.toDF("component", "merged_into"), ["component"], "left")
         component = F.coalesce("merged_into", "component").alias("component")

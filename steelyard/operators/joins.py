@@ -36,16 +36,30 @@ def near_ids(
 
 
 def summary_join(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Compute a `summary` that has one row of numbers per key once, and join `rows` with it."""
+    return counted_join(rows, materialize(summary, "summary"), keys, how, broadcast_rows)
+
+
+def counted_join(
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """Inner join of `rows` with a `summary` that has one row of numbers per key.
+    """Inner or left join of `rows` with a `stored` table that has one row of numbers per key.
 
-    The summary is stored and counted. It is broadcast if small and given to `lookup_join` if not.
+    The table is counted. It is broadcast if small and given to `lookup_join` if not.
     """
-    stored = materialize(summary, "summary")
     if stored.count() <= broadcast_rows:
-        return rows.join(F.broadcast(stored), list(keys))
-    return lookup_join(rows, stored, keys)
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return lookup_join(rows, stored, keys, how)
 
 
 def lookup_join(

@@ -1,7 +1,7 @@
 """Intermediate results, kept where they outlive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -52,10 +52,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage and tells the planner the true size, so that a later join broadcasts
     the table only if it is small and shuffles it otherwise.
     """
-    spark = rows.sparkSession
-    location = f"{work_folder(spark, label)}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _stored(rows, work_folder(rows.sparkSession, label))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what `build` returns, and remove the work folders that it made on the way."""
+    folder = work_folder(spark, label)
+    with work_scope(spark):
+        return _stored(build(), folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager
