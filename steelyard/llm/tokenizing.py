@@ -20,8 +20,9 @@ REMEMBERED_WORDS = 600_000
 REMEMBERED_LENGTH = 40
 WORDS_PER_CALL = 5_000
 
-# A plain word is Latin letters followed by such marks. Its parts are looked up separately.
-LATIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ſ]+$"
+# A plain word is Latin letters followed by such marks. Its parts are looked up separately. The
+# dotted capital I is left out, because its lower case ends in a mark.
+LATIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-įı-ſ]+$"
 CLOSING_MARKS = "!\"#$%&)*,-.:;?]"
 
 PROBE = ("The", "dog's", "Über,", "naïve?!", "3.14", "(end).")
