@@ -54,7 +54,8 @@ def _sorted_windows(words: Column) -> Column:
         return F.struct(F.hash(three).alias("hash"), three.alias("window"), at.alias("at"))
 
     count = F.greatest(F.size(words) - 2, F.lit(0))
-    return F.transform(F.arrays_zip(*[F.slice(words, start, count) for start in (1, 2, 3)]), window)
+    threes = F.arrays_zip(*[F.slice(words, start, count) for start in (1, 2, 3)])
+    return F.sort_array(F.transform(threes, window))
 
 
 def _words_in_repeats(windows: Column) -> Column:
