@@ -14,9 +14,8 @@ from steelyard.workspace import materialize
 MAIN_SCALES = REPORTED_SCALES[: REPORTED_SCALES.index(TWINS.first)]
 EARLIER_SCALES = (INTAKE_SCALE, *MAIN_SCALES, DETOUR_SCALE)
 
-# The yield and its relative spread that are assumed where too few elements show them.
+# The yield and its relative spread that are assumed before any element has shown them.
 UNKNOWN_YIELD = (1.0, 0.5)
-MIN_EXAMPLES = 5
 MIN_SPREAD = 0.001
 
 # Yields are counted in steps of this size.
@@ -91,12 +90,18 @@ def _learn_yields(training: DataFrame) -> dict[tuple[int, bool], tuple[float, fl
         .agg(F.sum("occurrences"), *[quantile("share", at) for at in ("0.25", "0.5", "0.75")])
     )
     return {
-        (scale, detour): (middle * YIELD_STEP, max((high - low) / middle, MIN_SPREAD))
+        (scale, detour): _blended(middle * YIELD_STEP, (high - low) / middle, examples)
         for scale, detour, examples, low, middle, high in quartiles.collect()
-        if examples >= MIN_EXAMPLES
     }
 
 
+def _blended(share: float, spread: float, examples: int) -> tuple[float, float]:
+    """What was learned, drawn towards what is assumed by a pull that fades fast with `examples`."""
+    pull, (assumed_share, assumed_spread) = 1 / (1 + examples) ** 2, UNKNOWN_YIELD
+    spread += pull * (assumed_spread - spread)
+    return share + pull * (assumed_share - share), max(spread, MIN_SPREAD)
+
+
 def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
