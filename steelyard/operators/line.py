@@ -8,10 +8,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from steelyard.functions.clock import interval, millis_between, report_date, slot_start
+from steelyard.functions.clock import HALF_HOUR, interval, millis_between, report_date
 from steelyard.functions.ratios import percent
 from steelyard.functions.readings import has_regular_weight, is_tagged, on_scale, on_scales, timed
 from steelyard.operators.quantiles import count_values, quantile, rank_values
+from steelyard.operators.sessions import activity_cells, activity_sessions
 from steelyard.plant import REPORTED_SCALES
 
 
@@ -99,36 +100,38 @@ def bypass_rates(weighings: DataFrame, route: Sequence[int] = REPORTED_SCALES) -
 
 
 def dropouts(
-    weighings: DataFrame,
-    route: Sequence[int] = REPORTED_SCALES,
-    slot: timedelta = timedelta(minutes=10),
-    min_slots: int = 3,
+    weighings: DataFrame, route: Sequence[int] = REPORTED_SCALES, least: timedelta = HALF_HOUR
 ) -> DataFrame:
-    """Successive clock slots in which a scale recorded nothing although most of the route did.
+    """Stretches of `least` length or more in which a scale was silent while the line was running.
 
-    This tells a dead scale from a line stop. `expected_weighings` is what a working scale
-    recorded in that time, on average.
+    The line runs while most scales of the route are within one of their `activity_sessions`, which
+    tells a dead scale from a line stop. A dropout starts and ends with a weighing of its scale, or
+    when the line starts or stops. Only the sessions' ends are put in order, not the weighings.
     """
-    slots = (
-        weighings.where(on_scales(route))
-        .groupBy(slot_start(F.col("dt_created"), slot).alias("start"), "scale_no")
-        .count()
-        .groupBy("start")
-        .agg(F.collect_list("scale_no").alias("working"), F.floor(F.avg("count")).alias("usual"))
-        .where(2 * F.size("working") > len(route))
+    scales = F.lit(list(route))
+    ends = F.create_map(F.lit(1), "started_at", F.lit(-1), "ended_at")
+    in_time = Window.orderBy("moment")
+    spells = (
+        activity_sessions(activity_cells(weighings.where(on_scales(route))))
+        .withColumn("place", F.array_position(scales, F.col("scale_no")).cast("int") - 1)
+        .select(F.expr("shiftleft(1L, place)").alias("bit"), F.explode(ends).alias("sign", "moment"))
+        .groupBy("moment")
+        .agg(F.sum(F.col("sign") * F.col("bit")).alias("change"), F.bit_or("bit").alias("weighed"))
+        .withColumn("working", F.sum("change").over(in_time))
+        .withColumn("until", F.lead("moment").over(in_time))
+        .where(2 * F.bit_count("working") > len(route))
     )
-    # Start and row number advance together exactly as long as the slots are successive.
-    number = F.row_number().over(Window.partitionBy("scale_no").orderBy("start"))
+    per_scale = Window.partitionBy("scale_no").orderBy("moment")
+    goes_on = F.lag("until").over(per_scale).eqNullSafe(F.col("moment"))
     return (
-        slots.withColumn("scale_no", F.explode(F.array_except(F.lit(list(route)), "working")))
-        .withColumn("dropout", F.col("start") - interval(slot) * number)
+        spells.select("*", F.posexplode(scales).alias("place", "scale_no"))
+        .where(F.bit_get("working", "place") == 0)
+        .withColumn("opens", ~goes_on | (F.bit_get("weighed", "place") == 1))
+        .withColumn("dropout", F.count_if("opens").over(per_scale))
         .groupBy("scale_no", "dropout")
-        .agg(
-            F.min("start").alias("started_at"),
-            (F.max("start") + interval(slot)).alias("ended_at"),
-            F.sum("usual").alias("expected_weighings"),
-        )
-        .where(F.col("ended_at") - F.col("started_at") >= interval(min_slots * slot))
+        .agg(F.min("moment").alias("started_at"), F.max("until").alias("ended_at"))
+        .where(F.col("ended_at") - F.col("started_at") >= interval(least))
+        .withColumn("silent_ms", millis_between(F.col("started_at"), F.col("ended_at")))
         .drop("dropout")
     )
 

@@ -112,6 +112,21 @@ def test_a_dead_scale_is_a_dropout_and_a_line_stop_is_not(spark):
         if scale != 26 or slot in (0, 9)
     ]
     weighings = frame(spark, rows)
-    assert rows_of(line.dropouts(weighings)) == [(26, at("04-14 08:10"), at("04-14 08:40"), 3)]
+    until_the_line_stops = (26, at("04-14 08:00"), at("04-14 08:30"), 1_800_000)
+    assert rows_of(line.dropouts(weighings)) == [until_the_line_stops]
     bypasses = [row[1:] for row in rows_of(line.bypass_rates(weighings))]
     assert bypasses == [(26, 5, 3, 60), (27, 5, 0, 0), (48, 5, 0, 0)]
+
+
+def test_dropouts_are_measured_between_weighings_and_not_by_the_clock(spark):
+    silences = {26: (1, 39), 27: (47, 77), 48: (83, 112)}
+    rows = [
+        weighing(0, 1, scale, at("04-14 08:00") + minute * MINUTE)
+        for minute in (*range(120), *range(200, 210))
+        for scale in (22, 26, 27, 48, 49)
+        if minute not in range(*silences.get(scale, (0, 0)))[1:]
+    ]
+    assert rows_of(line.dropouts(frame(spark, rows))) == [
+        (26, at("04-14 08:01"), at("04-14 08:39"), 38 * 60_000),
+        (27, at("04-14 08:47"), at("04-14 09:17"), 30 * 60_000),
+    ]
