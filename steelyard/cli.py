@@ -14,15 +14,24 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from steelyard.functions.clock import DAY, Period, day_before
-from steelyard.jobs import backfill, corrections, history, register, runner, tare_board
+from steelyard.functions.clock import Period
+from steelyard.jobs import (
+    audit_trail,
+    backfill,
+    corrections,
+    history,
+    register,
+    runner,
+    service,
+    tare_board,
+)
 from steelyard.paths import SharedPath
 from steelyard.plans import named_queries
 from steelyard.session import build_session
 from steelyard.sinks import Target, TargetError
 from steelyard.sinks.database import DatabaseTarget
 from steelyard.sinks.folder import FolderTarget
-from steelyard.sources import BoundedSource, Source, SplitSource
+from steelyard.sources import Source, SplitSource
 from steelyard.sources.database import Database, DatabaseSource, NotConfigured
 from steelyard.sources.folder import FolderSource
 from steelyard.sources.schemas import LIVE_EXPORT, SourceError
@@ -48,7 +57,9 @@ UPKEEP: dict[str, Callable[..., DataFrame]] = {
     "merge-changes": corrections.merge_changes,
     "restate-mode-share": corrections.restate_mode_share,
     "restate-agreement": corrections.restate_agreement,
-    "register": register.register_recent,
+    "register": register.register_carcasses,
+    "audit-trail": audit_trail.keep_audit_trail,
+    "exposed-items": service.list_exposed_items,
 }
 
 
@@ -90,9 +101,6 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     source = _source(spark, options.source)
     if options.live_source:
         source = SplitSource(source, {LIVE_EXPORT.name: _source(spark, options.live_source)})
-    if options.partner_days is not None:
-        day, reach = day_before(options.run_time), options.partner_days * DAY
-        source = BoundedSource(source, Period.of_days(day - reach, day + reach))
     target = _target(spark, options.target)
     outcomes = runner.run_jobs(source, target, options.run_time, options.jobs)
     outcomes.show(truncate=100)
@@ -150,11 +158,6 @@ def _parser() -> argparse.ArgumentParser:
     run = _command(commands, "run", runner.run_jobs, _run)
     run.add_argument("--jobs", nargs="+", choices=runner.JOBS, default=list(runner.JOBS))
     run.add_argument("--live-source", help="the place of live_export, if it is not --source")
-    run.add_argument(
-        "--partner-days",
-        type=_count,
-        help="look for twin partners only this many days around yesterday; default: at any date",
-    )
 
     for name, job in UPKEEP.items():
         _command(commands, name, job, _upkeep)

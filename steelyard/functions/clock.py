@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HALF_HOUR = timedelta(minutes=30)
 HOUR = timedelta(hours=1)

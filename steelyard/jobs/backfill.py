@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steelyard.functions.clock import DAY, Period, day_before, instant, report_date
-from steelyard.jobs.daily import twin_weighings
+from steelyard.jobs.partners import agreement_of
 from steelyard.operators.agreement import daily_agreement
 from steelyard.operators.codes import daily_code_missing
 from steelyard.operators.estimates import daily_element_sketches
@@ -40,17 +40,15 @@ DONE_DATES = Table(
 
 def backfill_agreement(source: Source, target: Target, period: Period | None = None) -> DataFrame:
     """Rebuild the twin-scale agreement, for the whole history or a period of it."""
-    if period:
-        result = daily_agreement(twin_weighings(source, period), period.dates())
-    else:
-        result = daily_agreement(source.read(WEIGHINGS))
-    return _rebuild(target, AGREEMENT, result, source.read(WEIGHINGS, period))
+    weighings = source.read(WEIGHINGS, period)
+    result = agreement_of(source, target, period) if period else daily_agreement(weighings)
+    return _rebuild(target, AGREEMENT, result, period or weighings)
 
 
 def backfill_mode_share(source: Source, target: Target, period: Period | None = None) -> DataFrame:
     """Rebuild the mode shares, for the whole history or a period of it."""
     weighings = source.read(WEIGHINGS, period)
-    return _rebuild(target, MODE_SHARE, daily_mode_share(weighings), weighings)
+    return _rebuild(target, MODE_SHARE, daily_mode_share(weighings), period or weighings)
 
 
 def backfill_code_missing(
@@ -58,7 +56,9 @@ def backfill_code_missing(
 ) -> DataFrame:
     """Rebuild the missing-code figures from the first to the last record, idle dates included."""
     carcasses = source.read(CARCASSES, period)
-    return _rebuild(target, CODE_MISSING, daily_code_missing(carcasses), carcasses)
+    calendar = _calendar(target, _within_history(source, CARCASSES, period)) if period else None
+    result = daily_code_missing(carcasses, calendar)
+    return _rebuild(target, CODE_MISSING, result, period or carcasses)
 
 
 def backfill_element_sketches(
@@ -66,7 +66,8 @@ def backfill_element_sketches(
 ) -> DataFrame:
     """Rebuild the daily sketches from which distinct elements over any dates can be estimated."""
     weighings = source.read(WEIGHINGS, period)
-    return _rebuild(target, ELEMENT_SKETCHES, daily_element_sketches(weighings), weighings)
+    sketches = daily_element_sketches(weighings)
+    return _rebuild(target, ELEMENT_SKETCHES, sketches, period or weighings)
 
 
 def catch_up(source: Source, target: Target, run_time: datetime) -> DataFrame:
@@ -85,10 +86,9 @@ def catch_up(source: Source, target: Target, run_time: datetime) -> DataFrame:
     def due_rows(table: Table) -> DataFrame:
         return source.read(table, Period.of_days(due[0], due[-1])).where(report_date().isin(due))
 
-    calendar = target.spark.range(0, 1, 1, 1).select(F.explode(F.lit(due)).alias("report_date"))
     shares, codes = target.table(MODE_SHARE), target.table(CODE_MISSING)
     shares.replace(daily_mode_share(due_rows(WEIGHINGS)), due)
-    codes.replace(daily_code_missing(due_rows(CARCASSES), calendar), due)
+    codes.replace(daily_code_missing(due_rows(CARCASSES), _calendar(target, due)), due)
 
     stored_shares = (
         shares.read(due)
@@ -110,9 +110,30 @@ def _due_dates(source: Source, done: set[date], last: date) -> list[date]:
     return sorted(set(Period.of_days(first, last).dates()) - done) if first else []
 
 
-def _rebuild(target: Target, table: Table, result: DataFrame, history: DataFrame) -> DataFrame:
-    """Replace every date that `history` covers, also those that no longer give a row."""
+def _calendar(target: Target, dates: list[date]) -> DataFrame:
+    each = F.explode(F.lit(dates).cast("array<date>"))
+    return target.spark.range(0, 1, 1, 1).select(each.alias("report_date"))
+
+
+def _spanned_dates(rows: DataFrame) -> list[date]:
+    """All dates from the first to the last of `rows`."""
+    first, last = rows.agg(F.min(report_date()), F.max(report_date())).first()
+    return Period.of_days(first, last).dates() if first else []
+
+
+def _within_history(source: Source, table: Table, period: Period) -> list[date]:
+    """The dates of `period` that the table spans. Of the rows outside, one on each side will do."""
+    sides = Period(datetime.min, period.start), Period(period.end, datetime.max - DAY)
+    before, after = (source.read(table, side).limit(1) for side in sides)
+    spanned = _spanned_dates(source.read(table, period).union(before).union(after))
+    return sorted(set(spanned).intersection(period.dates()))
+
+
+def _rebuild(target: Target, table: Table, result: DataFrame, read: Period | DataFrame) -> DataFrame:
+    """Replace every date of the period or span of rows that was `read`, also those without a row."""
     stored = target.table(table)
-    covered = [] if stored.read().isEmpty() else history.select(report_date()).distinct().collect()
-    stored.replace(result, [row.report_date for row in covered])
+    if isinstance(read, Period):
+        stored.replace(result, read.dates())
+    else:
+        stored.replace(result, [] if stored.read().isEmpty() else _spanned_dates(read))
     return stored.read()

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from steelyard.functions.clock import Period, report_date
-from steelyard.functions.readings import on_scale, on_twins
-from steelyard.operators.agreement import daily_agreement
+from steelyard.functions.readings import on_scale
+from steelyard.jobs.partners import twin_tallies
+from steelyard.operators.agreement import agreement_with_partners, element_days
 from steelyard.operators.changes import (
     apply_changes,
     changed_figures,
@@ -15,6 +16,7 @@ from steelyard.operators.changes import (
     latest_changes,
     touched_rows,
 )
+from steelyard.operators.joins import near_ids
 from steelyard.operators.modes import daily_mode_share
 from steelyard.plant import TWINS
 from steelyard.sinks import StoredTable, Target
@@ -44,13 +46,11 @@ def restate_mode_share(source: Source, target: Target) -> DataFrame:
     """Correct the published mode shares, and give each figure that changed, old beside new.
 
     The touched dates are counted anew rather than adjusted, so a second run changes nothing.
-    Copies of a weighing count once.
+    Copies of a weighing count each time, as in the daily load, and a change applies to each.
     """
     effective = _effective(source.read(WEIGHINGS), source.read(WEIGHING_CHANGES))
     dates = WEIGHINGS.partitions_of(touched_rows(effective))
-    period = Period.of_days(dates[0], dates[-1]) if dates else None
-    uncorrected = source.read(WEIGHINGS, period).where(report_date().isin(dates))
-    corrected = apply_changes(uncorrected.dropDuplicates(["weighing_id"]), effective)
+    corrected = apply_changes(source.read_dates(WEIGHINGS, dates), effective)
     key = ["report_date", "scale_no", "mode_code"]
     changed = _restate(target.table(MODE_SHARE), daily_mode_share(corrected), dates, key)
     totals = {"old_total_day": "old_total", "new_total_day": "new_total"}
@@ -61,17 +61,23 @@ def restate_agreement(source: Source, target: Target) -> DataFrame:
     """Correct the published twin agreement, and give each date that changed, old beside new.
 
     A partner counts at any date, so a correction on the second twin also reaches every date on
-    which its element was on the first. Copies of an unchanged weighing still count each time.
+    which its element was on the first. Only the corrected dates are tallied anew; all else comes
+    from the tallies that the daily load uses. Copies count each time, and a change applies to each.
     """
-    weighings = source.read(WEIGHINGS)
-    effective = _effective(weighings, source.read(WEIGHING_CHANGES))
-    touched = touched_rows(effective).where(on_twins(TWINS))
+    effective = _effective(source.read(WEIGHINGS), source.read(WEIGHING_CHANGES))
+    touched, day = touched_rows(effective), F.col("report_date")
+    corrected_dates = WEIGHINGS.partitions_of(touched)
+    corrected = element_days(apply_changes(source.read_dates(WEIGHINGS, corrected_dates), effective))
+    others = twin_tallies(source, target, reused=True).where(~day.isin(corrected_dates))
+    tallies = others.unionByName(materialize(corrected, "corrected-tallies"))
+
     partners = touched.where(on_scale(TWINS.second)).select("element_id").distinct()
-    visits = weighings.where(on_scale(TWINS.first)).select("element_id", report_date()).distinct()
-    reached = visits.join(partners, "element_id", "semi")
-    dates = sorted({*WEIGHINGS.partitions_of(touched), *AGREEMENT.partitions_of(reached)})
-    corrected = daily_agreement(apply_changes(weighings, effective), dates)
-    return _restate(target.table(AGREEMENT), corrected, dates, ["report_date"])
+    visits = near_ids(others, partners, "element_id").where(F.col("first_rows") > 0)
+    reached = AGREEMENT.partitions_of(visits.join(partners, "element_id", "semi"))
+    dates = sorted({*corrected_dates, *reached})
+    own = tallies.where(day.isin(dates))
+    restated = agreement_with_partners(own, near_ids(tallies, own, "element_id"))
+    return _restate(target.table(AGREEMENT), restated, dates, ["report_date"])
 
 
 def _restate(

@@ -1,12 +1,11 @@
 """The carcass register: one current entry per element, kept from the append-only exports."""
 
 from dataclasses import replace
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steelyard.functions.clock import DAY, Period, day_before
+from steelyard.jobs.intake import untaken_rows
 from steelyard.operators.codes import identified
 from steelyard.operators.joins import near_ids
 from steelyard.operators.traceability import register_entries
@@ -32,15 +31,10 @@ REGISTERED_RECORDS = replace(CARCASSES, name="registered_carcasses")
 UNIDENTIFIED_RECORDS = replace(CARCASSES, name="quarantined_carcasses")
 
 
-def register_recent(
-    source: Source, target: FolderTarget, run_time: datetime, days: int = 7
-) -> DataFrame:
-    """Take the last days' carcass records into the register, and give the register.
-
-    Run daily, this also picks up the records that arrived up to `days` late.
-    """
-    recent = Period.of_days(run_time.date() - days * DAY, day_before(run_time))
-    return update_register(source.read(CARCASSES, recent), target)
+def register_carcasses(source: Source, target: FolderTarget) -> DataFrame:
+    """Take all carcass records that are not yet in the register, however late, and give it."""
+    with untaken_rows(source, CARCASSES, target, REGISTER) as records:
+        return update_register(records, target)
 
 
 def update_register(records: DataFrame, target: FolderTarget) -> DataFrame:

@@ -40,7 +40,6 @@ RUN_RECORD = Table(
     split_by="run_time",
 )
 FAILED = "failed"
-ERROR_LENGTH = 2000
 
 
 def run_jobs(
@@ -98,6 +97,6 @@ def _attempt(load: Load, source: Source, target: Target, run_time: datetime) ->
         rows = loaded.rows.count()
     except Exception as error:
         log.exception("a load for %s failed", run_time)
-        return {"run_status": FAILED, "error": f"{type(error).__name__}: {error}"[:ERROR_LENGTH]}
+        return {"run_status": FAILED, "error": f"{type(error).__name__}: {error}"}
     status = "loaded" if rows else "empty"
     return {"rows_produced": rows, "run_status": status, "error": loaded.shortfall}

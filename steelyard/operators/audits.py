@@ -11,6 +11,7 @@ from steelyard.functions.ratios import percent
 from steelyard.functions.readings import on_twins
 from steelyard.operators.joins import lookup_join
 from steelyard.operators.ordering import Ordering, greatest
+from steelyard.operators.skew import stored_rows
 from steelyard.plant import TARE_LOOKBACK, TWINS, Twins
 
 # What can be wrong with a row of the tare board, gravest first.
@@ -46,7 +47,7 @@ def late_arrivals(weighings: DataFrame, poll_lookback: timedelta = TARE_LOOKBACK
     rows = weighings.select("weighing_id", "scale_no", "dt_created")
     moment, frontier = F.col("dt_created"), F.greatest("dt_created", "latest_so_far")
     return (
-        Ordering.fit(rows, keys=[], by=["weighing_id"])
+        Ordering.fit(rows, keys=[], by=["weighing_id"], size=stored_rows(rows))
         .running(rows, before={"latest_so_far": greatest(moment)})
         .groupBy(report_date(), "scale_no")
         .agg(

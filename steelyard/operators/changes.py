@@ -38,9 +38,11 @@ def touched_rows(effective: DataFrame) -> DataFrame:
 
 
 def apply_changes(history: DataFrame, effective: DataFrame) -> DataFrame:
-    """`history` with the `effective_changes` made."""
-    new_rows = effective.where(F.col("after").isNotNull()).select("after.*")
-    return history.join(effective, "weighing_id", "anti").unionByName(new_rows)
+    """`history` with the `effective_changes` made to every copy. It must hold their old rows."""
+    row = F.when(F.isnull("action"), F.struct(*WEIGHINGS.columns)).otherwise(F.col("after"))
+    stored = history.join(effective, "weighing_id", "left").select(row.alias("after"))
+    inserted = effective.where(F.col("before").isNull()).select("after")
+    return stored.union(inserted).where(F.col("after").isNotNull()).select("after.*")
 
 
 def changed_figures(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,12 +1,14 @@
 """Joins that stay cheap on large tables, also when one key holds much of a table."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steelyard.operators.ordering import Ordering, greatest, least
-from steelyard.operators.skew import DRAWS_PER_BLOCK, draw
+from steelyard.operators.skew import DRAWS_PER_BLOCK, draw, stored_rows
 from steelyard.session import shuffle_partitions
 from steelyard.workspace import materialize
 
@@ -16,6 +18,9 @@ BROADCAST_ROWS = 500_000
 # Ranges of 2**bits ids, finest first, in which a set of ids may be described.
 RANGE_BITS = (0, 8, 16, 24, 32)
 
+# The most ranges that are handed to a scan as a filter.
+FILTER_RANGES = 64
+
 _SALT = "_salt"
 
 
@@ -25,13 +30,25 @@ def near_ids(
     """Thin out `rows` before a shuffle, keeping at least those whose integer `key` is `wanted`.
 
     The wanted ids may be too many to broadcast, but ids that are handed out over time lie in few
-    ranges. The finest ranges of which there are few enough are used; without any, all rows stay.
+    ranges. The finest ranges of which there are few enough are used: some dozens as a filter by
+    which a scan skips pages, and many more in a broadcast. Without any, all rows stay.
     """
-    counts = [F.approx_count_distinct(F.shiftright(key, bits)) for bits in RANGE_BITS]
-    for bits, count in zip(RANGE_BITS, wanted.agg(*counts).first()):
-        if count <= broadcast_rows:
-            kept = wanted.select(F.shiftright(key, bits).alias("_range")).distinct()
-            return rows.join(F.broadcast(kept), F.shiftright(key, bits) == F.col("_range"), "semi")
+    estimates = [F.approx_count_distinct(F.shiftright(key, bits)) for bits in RANGE_BITS]
+    counts = dict(zip(RANGE_BITS, wanted.agg(*estimates).first()))
+    coarse, fine = (
+        next((bits for bits, count in counts.items() if count <= most), None)
+        for most in (min(FILTER_RANGES, broadcast_rows), broadcast_rows)
+    )
+
+    def ranges(bits: int) -> DataFrame:
+        return wanted.select(F.shiftright(key, bits).alias("_range")).dropna().distinct()
+
+    if coarse is not None:
+        ends = [(n << coarse, (n + 1 << coarse) - 1) for (n,) in ranges(coarse).collect()]
+        tests = [F.col(key).between(first, last) for first, last in ends]
+        rows = rows.where(reduce(operator.or_, tests, F.lit(False)))
+    if fine != coarse:
+        rows = rows.join(F.broadcast(ranges(fine)), F.shiftright(key, fine) == F.col("_range"), "semi")
     return rows
 
 
@@ -105,7 +122,7 @@ def as_of_join(
     # Within an instant the events come first. A row's other values order the rest.
     others = [name for name in rows.columns if name not in (*keys, "dt_created")]
     marked = rows.withColumn("asks", ~is_event)
-    matched = Ordering.fit(marked, keys, by=["dt_created", "asks", *others]).running(
+    matched = Ordering.fit(marked, keys, ["dt_created", "asks", *others], stored_rows(rows)).running(
         marked,
         before={"earlier": greatest(event(earlier))},
         after=None if later is None else {"later": least(event(later))},

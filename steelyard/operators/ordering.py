@@ -55,12 +55,14 @@ class Ordering:
     cuts: Sequence[str]
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Ordering:
-        """Choose cut points that divide `rows` about evenly."""
+    def fit(
+        cls, rows: DataFrame, keys: Sequence[str], by: Sequence[str], size: int | None = None
+    ) -> Ordering:
+        """Choose cut points that divide `rows` about evenly. A rough `size` spares counting them."""
         drawn = F.sort_array(F.collect_list(F.struct(*keys, *by)))
         cuts = F.filter(drawn, lambda _, index: index % DRAWS_PER_BLOCK == 0)
         as_text = F.transform(cuts, lambda cut: F.to_json(cut, _EXACT_JSON))
-        return cls(keys, by, draw(rows).agg(as_text).first()[0])
+        return cls(keys, by, draw(rows, size).agg(as_text).first()[0])
 
     def running(
         self,
@@ -76,14 +78,16 @@ class Ordering:
         walks += [_Walk(name, fold, F.desc) for name, fold in (after or {}).items()]
         part = [*self.keys, _BLOCK]
         blocked = self._with_block(self._prepared(rows))
-        in_order = Window.partitionBy(*part).orderBy(*map(walks[0].direction, self.by))
+        # Ordered by all their plain columns, the rows are the same for both branches below, which
+        # then share one scan and one shuffle. Bulky columns are better left out of the second.
+        plain = [name for name, kind in rows.dtypes if kind != "binary" and "<" not in kind]
+        order = dict.fromkeys([*self.by, *(name for name in plain if name not in self.keys)])
+        in_order = Window.partitionBy(*part).orderBy(*map(walks[0].direction, order))
         is_first = F.row_number().over(in_order) == F.rank().over(in_order)
         single = blocked.withColumn("_is_first_copy", is_first).where("_is_first_copy")
 
         inside = single.withColumns({w.name: w.so_far(w.fold.value, part, self.by) for w in walks})
-        # Copies change no least or greatest value, so those are taken before the shuffle.
-        counts_rows = any(walk.fold.aggregate is F.sum for walk in walks)
-        outside = self._other_blocks(single if counts_rows else blocked, walks)
+        outside = self._other_blocks(single, walks)
         return inside.join(F.broadcast(outside), part, "left").select(
             *rows.columns,
             *[w.fold.combine(F.col(w.name), F.col(_OUTSIDE)[w.name]).alias(w.name) for w in walks],

@@ -3,10 +3,17 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from steelyard.functions.clock import Period, interval, report_date, slot_start
+from steelyard.functions.clock import (
+    MICROSECOND,
+    Period,
+    interval,
+    report_date,
+    slot_number,
+    slot_start,
+)
 from steelyard.functions.readings import is_regular, on_scales
 from steelyard.plant import REPORTED_SCALES, TARE_LOOKBACK, TARE_SAMPLE_SIZE
 
@@ -30,6 +37,20 @@ def tare_sample(
     return balanced_sample(tare_candidates(recent, scales).distinct(), [], size)
 
 
+def front_runners(
+    candidates: DataFrame, keys: Sequence[str | Column], size: int = TARE_SAMPLE_SIZE
+) -> DataFrame:
+    """Per value of `keys` and scale, the `size` readings of lowest id, once each.
+
+    Spark applies the limit before the shuffle. Each task's rows are ranked apart, so that the copies
+    of one reading do not all meet; a few rows more than needed are therefore left.
+    """
+    by_id = Window.partitionBy("task", *keys, "scale_no").orderBy("weighing_id")
+    ranked = candidates.withColumn("task", F.spark_partition_id())
+    ranked = ranked.withColumn("turn", F.dense_rank().over(by_id))
+    return ranked.where(F.col("turn") <= size).drop("task", "turn").distinct()
+
+
 def balanced_sample(
     candidates: DataFrame, keys: Sequence[str], size: int = TARE_SAMPLE_SIZE
 ) -> DataFrame:
@@ -63,9 +84,10 @@ def replay_polls(
     """
     moment = F.col("dt_created")
     nearby = [slot_start(moment, every) + interval(n * every) for n in range(lookback // every + 2)]
+    # Readings that agree in these two numbers are offered to the same polls.
+    polls = [slot_number(moment + interval(shift), every) for shift in (-MICROSECOND, lookback)]
     offered = (
-        tare_candidates(weighings, scales)
-        .distinct()
+        front_runners(tare_candidates(weighings, scales), polls, size)
         .withColumn("poll_time", F.explode(F.array(*nearby)))
         .where(F.col("poll_time").between(moment, moment + interval(lookback)))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from steelyard.functions.ratios import share_of
 from steelyard.functions.readings import is_regular, on_scales, timed
 from steelyard.operators.ordering import Ordering, greatest, least
+from steelyard.operators.skew import stored_rows
 from steelyard.plant import REPORTED_SCALES
 from steelyard.workspace import materialize
 
@@ -82,7 +83,7 @@ def frozen_weight_runs(weighings: DataFrame, min_elements: int = 4) -> DataFrame
 
 
 def _along_scales(rows: DataFrame) -> Ordering:
-    return Ordering.fit(rows, keys=["scale_no"], by=["dt_created", "weighing_id"])
+    return Ordering.fit(rows, ["scale_no"], ["dt_created", "weighing_id"], stored_rows(rows))
 
 
 def _run_times() -> list[Column]:

@@ -64,7 +64,9 @@ def activity_cells(weighings: DataFrame, gap: timedelta = LINE_STOP) -> DataFram
     )
 
 
-def activity_sessions(cells: DataFrame, gap: timedelta = LINE_STOP) -> DataFrame:
+def activity_sessions(
+    cells: DataFrame, gap: timedelta = LINE_STOP, further: Sequence[Column] = ()
+) -> DataFrame:
     """Each scale's working stretches, from `activity_cells`, with the silence before each."""
     silence = millis_between(F.col("previous_end"), F.col("started_at"))
     return _sessions(
@@ -74,6 +76,7 @@ def activity_sessions(cells: DataFrame, gap: timedelta = LINE_STOP) -> DataFrame
         F.sum("weighing_count").alias("weighing_count"),
         F.sum("mode_3_count").alias("mode_3_count"),
         F.min_by(silence, "started_at").alias("idle_before_ms"),
+        *further,
     )
 
 

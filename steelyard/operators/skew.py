@@ -1,7 +1,11 @@
 """Finding out how rows are spread, in order to divide work evenly."""
 
+import math
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
+from steelyard.paths import SharedPath
 from steelyard.session import shuffle_partitions
 
 # Work is measured in blocks. They are hashed to tasks, so several per task even out the load.
@@ -9,11 +13,24 @@ BLOCKS_PER_TASK = 4
 MAX_BLOCKS = 32_768
 DRAWS_PER_BLOCK = 20
 
+FOOTERS_READ = 16
+
 
-def draw(rows: DataFrame) -> DataFrame:
+def draw(rows: DataFrame, size: int | None = None) -> DataFrame:
     """About `DRAWS_PER_BLOCK` random rows for each block, however many `rows` there are.
 
-    A draw only ever decides which task does what. No result depends on it.
+    They are counted unless their `size` is roughly known. A draw only ever decides which task does
+    what. No result depends on it.
     """
     blocks = min(BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_BLOCKS)
-    return rows.sample(min(1.0, blocks * DRAWS_PER_BLOCK / max(rows.count(), 1)), seed=0)
+    return rows.sample(min(1.0, blocks * DRAWS_PER_BLOCK / (size or rows.count() or 1)), seed=0)
+
+
+def stored_rows(rows: DataFrame) -> int | None:
+    """About how many rows the Parquet files behind `rows` hold, going by a few of their footers."""
+    files = sorted(name for name in rows.inputFiles() if name.endswith(".parquet"))
+    if not files:
+        return None
+    read = files[:: math.ceil(len(files) / FOOTERS_READ)]
+    counts = [SharedPath(rows.sparkSession, unquote(name)).parquet_rows() for name in read]
+    return sum(counts) * len(files) // len(read)

@@ -7,6 +7,9 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# The entries of a folder that Spark's readers do not skip.
+DATA_NAMES = "[^_.]*"
+
 
 class SharedPath:
     """A file or folder, reached through the Hadoop settings of the session."""
@@ -37,12 +40,27 @@ class SharedPath:
 
     def names(self, pattern: str = "*") -> Iterator[str]:
         """The entries of this folder that match a glob, in order; none if there is no folder."""
-        matches = self._file_system.globStatus((self / pattern)._path) or ()
-        return (match.getPath().getName() for match in matches)
+        return (match.getPath().getName() for match in self._matches(pattern))
+
+    def count(self, pattern: str) -> int:
+        """How many `names` there are, without fetching them."""
+        return len(self._matches(pattern))
 
     def data_names(self) -> Iterator[str]:
-        """The entries that Spark's readers do not skip."""
-        return self.names("[^_.]*")
+        return self.names(DATA_NAMES)
+
+    def _matches(self, pattern: str):
+        return self._file_system.globStatus((self / pattern)._path) or ()
+
+    def parquet_rows(self) -> int:
+        """The number of rows that the footer of this Parquet file states."""
+        parquet = self._spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._file_system.getConf())
+        reader = parquet.ParquetFileReader.open(file)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
 
     def create(self, text: str = "") -> None:
         """Write a new small file. Fails if the file exists."""

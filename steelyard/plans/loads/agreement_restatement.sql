@@ -1,16 +1,13 @@
 WITH latest AS (
-    SELECT * EXCLUDE (change_id) FROM weighing_changes
+    SELECT * FROM weighing_changes
     QUALIFY row_number() OVER (PARTITION BY weighing_id ORDER BY change_id DESC) = 1
-), altered AS (
-    SELECT * EXCLUDE (is_deleted) FROM latest WHERE NOT is_deleted EXCEPT SELECT * FROM weighings
 ), both_states AS (
     SELECT 'old' AS state, * FROM weighings
-    UNION ALL
-    SELECT 'new', * FROM weighings
-    ANTI JOIN altered USING (weighing_id)
-    ANTI JOIN (FROM latest WHERE is_deleted) USING (weighing_id)
-    UNION ALL
-    SELECT 'new', * FROM altered
+    UNION ALL BY NAME
+    SELECT 'new' AS state, * FROM weighings ANTI JOIN latest USING (weighing_id)
+    UNION ALL BY NAME
+    SELECT 'new' AS state, latest.* FROM latest LEFT JOIN weighings USING (weighing_id)
+    WHERE NOT is_deleted
 ), seen AS (
     SELECT state, dt_created::DATE AS report_date, count(DISTINCT element_id) AS all_rec
     FROM both_states WHERE scale_no IN (48, 49) GROUP BY ALL

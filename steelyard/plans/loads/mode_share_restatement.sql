@@ -1,14 +1,13 @@
-WITH stored AS (
-    SELECT DISTINCT * FROM weighings
-), latest AS (
+WITH latest AS (
     SELECT * FROM weighing_changes
     QUALIFY row_number() OVER (PARTITION BY weighing_id ORDER BY change_id DESC) = 1
 ), both_states AS (
-    SELECT 'old' AS state, * FROM stored
+    SELECT 'old' AS state, * FROM weighings
     UNION ALL BY NAME
-    SELECT 'new' AS state, * FROM stored ANTI JOIN latest USING (weighing_id)
+    SELECT 'new' AS state, * FROM weighings ANTI JOIN latest USING (weighing_id)
     UNION ALL BY NAME
-    SELECT 'new' AS state, * FROM latest WHERE NOT is_deleted
+    SELECT 'new' AS state, latest.* FROM latest LEFT JOIN weighings USING (weighing_id)
+    WHERE NOT is_deleted
 ), counts AS (
     SELECT state, dt_created::DATE AS report_date, scale_no, mode_code, count(*) AS total
     FROM both_states WHERE scale_no IN (22, 26, 27, 48, 49) GROUP BY ALL

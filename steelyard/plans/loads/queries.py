@@ -7,15 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steelyard.functions.clock import DAY, Period, day_before, instant
-from steelyard.jobs import backfill, corrections, daily, history, register, runner, tare_board
-from steelyard.operators.modes import daily_mode_share
+from steelyard.jobs import (
+    audit_trail,
+    backfill,
+    corrections,
+    daily,
+    history,
+    register,
+    runner,
+    tare_board,
+)
 from steelyard.plans import DEFAULT_RUN_TIME, carcasses_in, target_in
 from steelyard.sinks.database import DatabaseTarget
 from steelyard.sinks.tables import AGREEMENT, MODE_SHARE
 from steelyard.sources.database import Database, NotConfigured
 from steelyard.sources.embedded import embedded_database
 from steelyard.sources.folder import FolderSource
-from steelyard.sources.schemas import TARE_BOARD, WEIGHINGS
+from steelyard.sources.schemas import TARE_BOARD, WEIGHING_CHANGES, WEIGHINGS
 
 
 def daily_scale_job(
@@ -140,8 +148,7 @@ def weighing_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def mode_share_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish mode shares, restate them after the corrections, and list the changed figures."""
     source, target = FolderSource(spark, data_dir), target_in(spark)
-    counted = source.read(WEIGHINGS).select("weighing_id", "scale_no", "mode_code", "dt_created")
-    target.table(MODE_SHARE).replace(daily_mode_share(counted.distinct()))
+    backfill.backfill_mode_share(source, target)
     return corrections.restate_mode_share(source, target)
 
 
@@ -163,3 +170,17 @@ def carcass_register_upsert(
     is_old = F.col("dt_created") < instant(Period.of_days(day_before(run_time)).start)
     register.update_register(records.where(is_old), target)
     return register.update_register(records.where(~is_old), target)
+
+
+def weighing_audit_trail(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    target_dir: str | None = None,
+) -> DataFrame:
+    """Load the audit trail with the weighings and the older changes, then with the last week's."""
+    source, target = FolderSource(spark, data_dir), target_in(spark, target_dir)
+    changes = source.read(WEIGHING_CHANGES)
+    is_old = F.col("dt_created") < instant(run_time - 7 * DAY)
+    audit_trail.update_versions(source.read(WEIGHINGS), changes.where(is_old), target)
+    return audit_trail.update_versions(WEIGHINGS.no_rows(spark), changes.where(~is_old), target)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from steelyard.paths import OwnFolder, SharedPath
+from steelyard.paths import DATA_NAMES, OwnFolder, SharedPath
 from steelyard.sinks import TargetError
 from steelyard.sources.folder import DATE_FOLDER
 from steelyard.sources.schemas import Table
@@ -18,13 +18,20 @@ _APPLIED = "applied"
 
 
 class FolderTable:
-    """One Parquet table with a folder per partition."""
+    """One Parquet table with a folder per partition.
 
-    def __init__(self, spark: SparkSession, folder: str, table: Table):
+    Rebalancing gives a small partition one file and spreads a large one over many tasks. Rows that
+    already come grouped by partition can do without that shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, table: Table, rebalance: bool = True):
         self.spark = spark
         self.table = table
         self.path = SharedPath(spark, f"{folder}/{table.name}.parquet")
-        if table.is_time(table.split_by):
+        self._rebalance = rebalance
+        if table.hourly:
+            self._partition, self._stored_ddl = "hour", f"{table.ddl}, hour string"
+        elif table.is_time(table.split_by):
             self._partition, self._stored_ddl = DATE_FOLDER, f"{table.ddl}, {DATE_FOLDER} date"
         else:
             self._partition, self._stored_ddl = table.split_by, table.ddl
@@ -135,21 +142,21 @@ class FolderTable:
                 no_rows.write.mode("overwrite").parquet(str(folder))
 
     def _folders(self, partitions: Collection) -> list[str]:
-        stored = set(map(str, partitions)).intersection(self.partitions())
-        return [f"{self.path}/{self._partition}={value}" for value in sorted(stored)]
+        wanted = f"{self._partition}={{{','.join(map(str, partitions))}}}"
+        return [f"{self.path}/{name}" for name in self.path.names(wanted)] if partitions else []
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Once there are partition folders, Spark no longer reads files that lie beside them.
-        strays = (not name.startswith(f"{self._partition}=") for name in self.path.data_names())
-        if self.path.is_file() or any(strays):
+        strays = self.path.count(DATA_NAMES) - self.path.count(f"{self._partition}=*")
+        if self.path.is_file() or strays:
             raise TargetError(f"{self.path} holds data that is not split by {self._partition}")
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        return (
-            rows.select(*self.table.typed_columns())
-            .withColumn(self._partition, self.table.partition())
-            .hint("rebalance", self._partition)
-            .write.partitionBy(self._partition)
-        )
+        rows = rows.select(*self.table.typed_columns())
+        rows = rows.withColumn(self._partition, self.table.partition())
+        if self._rebalance:
+            rows = rows.hint("rebalance", self._partition)
+        if self.table.sorted_by:
+            rows = rows.sortWithinPartitions(self._partition, *self.table.sorted_by)
+        return rows.write.partitionBy(self._partition)
 
 
 class FolderTarget:
@@ -159,5 +166,5 @@ class FolderTarget:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
-    def table(self, table: Table) -> FolderTable:
-        return FolderTable(self.spark, self.folder, table)
+    def table(self, table: Table, rebalance: bool = True) -> FolderTable:
+        return FolderTable(self.spark, self.folder, table, rebalance)

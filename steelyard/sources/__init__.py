@@ -1,7 +1,8 @@
 """Where the plant's tables are read from: Parquet folders, SQL databases and text files."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,9 @@ class Source(Protocol):
         Raises `SourceError` if the table or a column is missing or has the wrong type.
         """
 
+    def read_dates(self, table: Table, dates: Collection[date]) -> DataFrame:
+        """Like `read`, for dates that need not be successive."""
+
 
 @dataclass(frozen=True)
 class SplitSource:
@@ -28,21 +32,14 @@ class SplitSource:
     elsewhere: Mapping[str, Source]
 
     def read(self, table: Table, period: Period | None = None) -> DataFrame:
-        return self.elsewhere.get(table.name, self.main).read(table, period)
-
+        return holder_of(self, table).read(table, period)
 
-@dataclass(frozen=True)
-class BoundedSource:
-    """Gives only `horizon` of a history where a job asks for all of it.
+    def read_dates(self, table: Table, dates: Collection[date]) -> DataFrame:
+        return holder_of(self, table).read_dates(table, dates)
 
-    The daily agreement looks for partners at any date. Bounded, it skips the other dates' files,
-    at the price of missing a partner that lies there.
-    """
 
-    whole: Source
-    horizon: Period
-
-    def read(self, table: Table, period: Period | None = None) -> DataFrame:
-        if period is None and table.is_time(table.split_by):
-            period = self.horizon
-        return self.whole.read(table, period)
+def holder_of(source: Source, table: Table) -> Source:
+    """The folder or database that `source` reads `table` from."""
+    if isinstance(source, SplitSource):
+        return holder_of(source.elsewhere.get(table.name, source.main), table)
+    return source

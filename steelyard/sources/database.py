@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from itertools import pairwise
@@ -26,11 +26,17 @@ class NotConfigured(LookupError):
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a database writes a quoted name, a timestamp as text, and a timestamp literal."""
+    """How a database writes a quoted name, a timestamp as text, and a timestamp literal.
+
+    `no_waiting` makes a connection read without locks, where readers take any. `text_type` replaces
+    Spark's column type for text of any length, where that type cannot be compared.
+    """
 
     name: str = '"{}"'
     time_as_text: str = "CAST({} AS CHAR(29))"
     time_literal: str = "CAST('{}' AS TIMESTAMP)"
+    no_waiting: str | None = None
+    text_type: str | None = None
 
     def quote(self, name: str) -> str:
         return self.name.format(name)
@@ -45,7 +51,13 @@ _MYSQL = Dialect(name="`{}`", time_literal="CAST('{}' AS DATETIME(6))")
 _DIALECTS = {
     "mysql": _MYSQL,
     "mariadb": _MYSQL,
-    "sqlserver": Dialect("[{}]", "CONVERT(VARCHAR(27), {}, 121)", "CAST('{}' AS DATETIME2)"),
+    "sqlserver": Dialect(
+        name="[{}]",
+        time_as_text="CONVERT(VARCHAR(27), {}, 121)",
+        time_literal="CAST('{}' AS DATETIME2)",
+        no_waiting="SET TRANSACTION ISOLATION LEVEL READ UNCOMMITTED",
+    ),
+    "derby": Dialect(no_waiting="SET ISOLATION READ UNCOMMITTED", text_type="VARCHAR(32672)"),
 }
 
 
@@ -93,8 +105,11 @@ class Database:
     def column_name(self, table: Table, column: str) -> str:
         return self.names.get(f"{table.name}.{column}", column)
 
-    def execute(self, spark: SparkSession, statements: Sequence[str]) -> None:
-        """Run `statements` as one transaction: if one fails, none takes effect."""
+    def execute(self, spark: SparkSession, statements: Sequence[str | tuple]) -> None:
+        """Run `statements` as one transaction: if one fails, none takes effect.
+
+        A statement with parameters is a tuple of its text and their values.
+        """
         java = spark._jvm.java
         login = java.util.Properties()
         for key, value in self.options.items():
@@ -103,7 +118,12 @@ class Database:
         try:
             connection.setAutoCommit(False)
             for statement in statements:
-                connection.createStatement().executeUpdate(statement)
+                text, *values = [statement] if isinstance(statement, str) else statement
+                prepared = connection.prepareStatement(text)
+                for number, value in enumerate(values, 1):
+                    prepared.setObject(number, value)
+                prepared.executeUpdate()
+                prepared.close()
             connection.commit()
         except BaseException:
             connection.rollback()
@@ -113,11 +133,18 @@ class Database:
 
 
 class DatabaseSource:
-    """Reads source tables from a database, each connection taking one slice of time."""
+    """Reads source tables from a database, each connection taking one slice of time.
+
+    Unless it `waits`, it neither waits for writers nor holds them up, and so may see a row whose
+    transaction is still open.
+    """
 
-    def __init__(self, spark: SparkSession, database: Database):
+    def __init__(self, spark: SparkSession, database: Database, waits: bool = False):
         self.spark = spark
         self.database = database
+        self._properties = database.properties
+        if not waits and database.dialect.no_waiting:
+            self._properties.setdefault("sessionInitStatement", database.dialect.no_waiting)
 
     def read(self, table: Table, period: Period | None = None) -> DataFrame:
         """The checked table. The database applies `period`, and Spark hands it later filters."""
@@ -139,6 +166,25 @@ class DatabaseSource:
         ]
         return self._query(query, slices).select(*table.typed_columns())
 
+    def read_dates(self, table: Table, dates: Collection[date]) -> DataFrame:
+        """The checked rows of some dates. The database is asked for the first through the last."""
+        if not dates:
+            return table.no_rows(self.spark)
+        rows = self.read(table, Period.of_days(min(dates), max(dates)))
+        return rows.where(F.col(table.split_by).cast("date").isin(list(dates)))
+
+    def select(self, table: Table, template: str, period: Period, **numbers: int) -> DataFrame:
+        """Let the database run a query on the checked table.
+
+        The `template` names `{table}`, the declared columns, the `{start}` and `{end}` of the
+        period and the `numbers` in braces.
+        """
+        literal, name = self.database.dialect.literal, self.database.table_name(table)
+        ends = {"start": literal(period.start), "end": literal(period.end)}
+        return self._query(
+            template.format(table=name, **self.checked_columns(table), **ends, **numbers)
+        )
+
     def checked_columns(self, table: Table) -> dict[str, str]:
         """Check the table against its declaration and give each column's quoted name in it."""
         try:
@@ -178,7 +224,7 @@ class DatabaseSource:
             self.database.url,
             f"({query}) wanted",
             predicates=list(slices) or None,
-            properties=self.database.properties,
+            properties=self._properties,
         )
 
 

@@ -1,7 +1,8 @@
 """Source tables kept as Parquet in one folder."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from steelyard.functions.clock import Period
 from steelyard.paths import SharedPath
+from steelyard.sources import Source
 from steelyard.sources.schemas import SourceError, Table
 
 # The name of the partition column of a table that is stored in one folder per date.
@@ -35,6 +37,21 @@ class FolderSource:
         rows = self._open(table, self._date_folders(table, period)).select(*table.typed_columns())
         return rows.where(period.holds(F.col(table.split_by)))
 
+    def read_dates(self, table: Table, dates: Collection[date]) -> DataFrame:
+        """The checked rows of some dates. If there are date folders, no other one is opened."""
+        wanted = {f"{DATE_FOLDER}={day}" for day in dates}
+        dated = self._all_date_folders(table)
+        if dated and wanted.isdisjoint(dated):
+            return table.no_rows(self.spark)
+        rows = self._open(table, sorted(wanted.intersection(dated))).select(*table.typed_columns())
+        return rows.where(F.col(table.split_by).cast("date").isin(list(dates)))
+
+    def date_versions(self, table: Table) -> dict[date, int]:
+        """Per date folder, a number that changes with its files. None of them is opened."""
+        files = self.spark.read.format("binaryFile").load(self.location(table))
+        version = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return dict(files.groupBy(F.col(DATE_FOLDER).cast("date")).agg(version).collect())
+
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its present and future files. Those present are checked."""
         location = self.location(table)
@@ -56,9 +73,12 @@ class FolderSource:
         If it has none, another folder is taken for the sake of the check.
         """
         first, end = (f"{DATE_FOLDER}={day}" for day in (period.first_date, period.end_date))
-        dated = list(SharedPath(self.spark, self.location(table)).names(f"{DATE_FOLDER}=*"))
+        dated = self._all_date_folders(table)
         return [name for name in dated if first <= name < end] or dated[-1:]
 
+    def _all_date_folders(self, table: Table) -> list[str]:
+        return list(SharedPath(self.spark, self.location(table)).names(f"{DATE_FOLDER}=*"))
+
     def _open(self, table: Table, folders: Sequence[str] = ()) -> DataFrame:
         # Read with the declared schema, a missing column would come back as nulls.
         location = self.location(table)
@@ -69,3 +89,10 @@ class FolderSource:
             raise SourceError(f"table {table.name} cannot be read: {error.getMessage()}") from error
         table.check(rows.schema)
         return rows
+
+
+def is_in_date_folders(source: Source, table: Table) -> bool:
+    """Whether `source` is a folder that keeps `table` in one folder per date."""
+    if not isinstance(source, FolderSource):
+        return False
+    return SharedPath(source.spark, source.location(table)).count(f"{DATE_FOLDER}=*") > 0

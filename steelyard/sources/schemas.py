@@ -16,12 +16,17 @@ class SourceError(Exception):
 class Table:
     """A table's name, its columns with their Spark types, and the column that splits it.
 
-    A table that is split by a timestamp is split by that timestamp's date.
+    A table that is split by a timestamp is split by that timestamp's date, or by its hour if it is
+    `hourly`. Its files are `sorted_by` some columns. With `whole_seconds`, a database gets its times
+    without their fraction.
     """
 
     name: str
     columns: Mapping[str, str]
     split_by: str = "report_date"
+    hourly: bool = False
+    sorted_by: tuple[str, ...] = ()
+    whole_seconds: bool = False
 
     @property
     def ddl(self) -> str:
@@ -37,10 +42,12 @@ class Table:
     def partition(self) -> Column:
         """The partition that a row falls in."""
         value = F.col(self.split_by)
+        if self.hourly:
+            return F.translate(F.substring(value.cast("string"), 1, len("yyyy-mm-dd hh")), " ", "T")
         return value.cast("date") if self.is_time(self.split_by) else value
 
     def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that `rows` fall in: a value per date, however many rows there are."""
+        """The partitions that `rows` fall in: a value per folder, however many rows there are."""
         return sorted(row[0] for row in rows.select(self.partition()).distinct().collect())
 
     def one_row(self, spark: SparkSession, **values: object) -> DataFrame:
@@ -113,6 +120,7 @@ TARE_BOARD = Table(
     "tare_board",
     {"weighing_id": "bigint", "scale_no": "int", "tarra": "double", "dt_created": "timestamp_ntz"},
     split_by="dt_created",
+    whole_seconds=True,
 )
 
 # Corrections to weighings, each with the whole row after the change. Greater ids are later.
@@ -128,3 +136,16 @@ WEIGHING_DUMPS = Table(
     {"line_id": "bigint", "file_name": "string", "raw_line": "string"},
     split_by="file_name",
 )
+
+# The fitters' log: a row per fault of a scale, or without a fault_kind, per routine visit.
+SERVICE_EVENTS = Table(
+    "service_events",
+    {
+        "event_id": "bigint",
+        "scale_no": "int",
+        "started_at": "timestamp_ntz",
+        "ended_at": "timestamp_ntz",
+        "fault_kind": "string",
+    },
+    split_by="started_at",
+)

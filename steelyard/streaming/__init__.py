@@ -2,5 +2,5 @@
 
 Weighings can arrive days late, so no job sets a watermark and no row is dropped. Counts live in
 Spark's state store under keys that grow with the calendar only. What grows with the data is kept
-in tables by date, in a form that a batch delivered twice does not change.
+in tables of small partitions, in a form that a batch delivered twice does not change.
 """

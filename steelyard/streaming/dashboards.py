@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from steelyard.functions.clock import HALF_HOUR, report_date, slot_start
-from steelyard.functions.readings import on_twins, weight_on
-from steelyard.operators.agreement import item_totals
+from steelyard.functions.ratios import percent, quotient
+from steelyard.functions.readings import on_twins, weight_on, within_tolerance
 from steelyard.operators.codes import code_missing_by, identified
 from steelyard.operators.modes import mode_counts, with_percentages
-from steelyard.operators.sampling import balanced_sample, tare_candidates
+from steelyard.operators.sampling import balanced_sample, front_runners, tare_candidates
 from steelyard.plant import TWINS
 from steelyard.sinks.folder import FolderTarget
 from steelyard.sinks.tables import MODE_SHARE
@@ -34,14 +34,31 @@ LIVE_AGREEMENT = Table(
         "diff": "decimal(10,2)",
     },
 )
+
+# A date's elements are kept in lanes, each of which holds ranges of 2**14 successive ids. Ids are
+# handed out over time, so a batch touches few lanes.
+RANGE_BITS = 14
+LANES_PER_DATE = 256
 TWIN_WEIGHTS = Table(
-    "live_twin_weights",
+    "live_lane_weights",
     {
+        "lane": "string",
         "report_date": "date",
         "element_id": "bigint",
         "first_weight": "decimal(10,2)",
         "second_weight": "decimal(10,2)",
     },
+    split_by="lane",
+)
+LANE_TOTALS = Table(
+    "live_lane_totals",
+    {
+        "lane": "string",
+        "report_date": "date",
+        "all_rec": "bigint",
+        "matched": "bigint",
+        "summed_diff": "decimal(21,2)",
+    },
 )
 LIVE_CODE_MISSING = Table(
     "live_code_missing",
@@ -89,7 +106,7 @@ def keep_tare_sample(
     def store(arrived: DataFrame) -> None:
         def resample(stored: DataFrame) -> DataFrame:
             rivals = stored.drop("sample_position").unionByName(arrived)
-            return balanced_sample(rivals.distinct(), ["slot_start"])
+            return balanced_sample(front_runners(rivals, ["slot_start"]), ["slot_start"])
 
         table.revise(LIVE_TARE_SAMPLE.partitions_of(arrived), resample)
 
@@ -102,27 +119,39 @@ def keep_agreement(
 ) -> StreamingQuery:
     """Keep each date's twin agreement current, counting elements once and within their date.
 
-    Each batch appends its greatest weights per element, and its dates are then totalled again. A
+    A batch merges its greatest weights into the lanes that it touches and totals those again. A
     later, heavier reading can so undo a match, and a repeated batch changes no maximum.
     """
-    table, weights = target.table(LIVE_AGREEMENT), target.table(TWIN_WEIGHTS)
+    table, weights, subtotals = map(target.table, (LIVE_AGREEMENT, TWIN_WEIGHTS, LANE_TOTALS))
+    key = ["lane", "report_date", "element_id"]
+    sides = {"first_weight": TWINS.first, "second_weight": TWINS.second}
+    difference = F.col("first_weight") - F.col("second_weight")
+    matching = F.when(within_tolerance(difference, TWINS), difference)
 
     def store(arrived: DataFrame) -> None:
-        weights.append(
-            arrived.groupBy("report_date", "element_id").agg(
-                weight_on(TWINS.first).alias("first_weight"),
-                weight_on(TWINS.second).alias("second_weight"),
+        def merged(stored: DataFrame) -> DataFrame:
+            new = arrived.groupBy(*key).agg(*[weight_on(no).alias(x) for x, no in sides.items()])
+            return stored.unionByName(new).groupBy(*key).agg(*[F.max(x).alias(x) for x in sides])
+
+        date_of_lane = dict(arrived.select("lane", "report_date").distinct().collect())
+        weights.revise(list(date_of_lane), merged)
+        per_lane = weights.read(list(date_of_lane)).groupBy("lane", "report_date")
+        counts = F.count("*").alias("all_rec"), F.count(matching).alias("matched")
+        subtotals.upsert(per_lane.agg(*counts, F.sum(matching).alias("summed_diff")), ["lane"])
+        per_date = subtotals.read(set(date_of_lane.values())).groupBy("report_date")
+        table.replace(
+            per_date.agg(
+                F.sum("all_rec").alias("all_rec"),
+                F.sum("matched").alias("matched"),
+                percent(F.sum("matched"), F.sum("all_rec")).alias("percent_good"),
+                quotient(F.sum("summed_diff"), F.sum("matched")).alias("diff"),
             )
         )
-        items = (
-            weights.read(TWIN_WEIGHTS.partitions_of(arrived))
-            .groupBy("report_date", "element_id")
-            .agg(*[F.max(name).alias(name) for name in ("first_weight", "second_weight")])
-        )
-        table.replace(item_totals(items))
 
+    lane_no = F.pmod(F.shiftright("element_id", RANGE_BITS), LANES_PER_DATE)
     rows = weighings.where(on_twins(TWINS) & F.isnotnull("element_id")).select("*", report_date())
-    return feed(table, rows, store, every)
+    laned = rows.withColumn("lane", F.concat_ws("_", "report_date", lane_no))
+    return feed(table, laned, store, every)
 
 
 def keep_code_missing_rate(

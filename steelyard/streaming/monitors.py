@@ -1,19 +1,17 @@
 """Live views of whether the scales are working and items are getting through."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from steelyard.functions.clock import MINUTE, interval, slot_start
+from steelyard.functions.clock import DAY, MINUTE, interval, slot_start
 from steelyard.functions.readings import is_regular, on_scale, on_twins, timed
 from steelyard.operators.sessions import activity_cells, activity_sessions
 from steelyard.plant import TWINS
-from steelyard.sinks.folder import FolderTarget
+from steelyard.sinks.folder import FolderTable, FolderTarget
 from steelyard.sources.schemas import Table
 from steelyard.streaming.batches import feed
-
-# A batch that touches more dates than this is catching up on history.
-USUAL_BATCH_DATES = 14
+from steelyard.workspace import cached
 
 SCALE_STATUS = Table(
     "scale_status",
@@ -39,10 +37,23 @@ ACTIVITY_SESSIONS = Table(
     },
     split_by="started_at",
 )
+ACTIVITY_CELLS = Table(
+    "activity_cells",
+    {
+        "scale_no": "int",
+        "cell": "bigint",
+        "started_at": "timestamp_ntz",
+        "ended_at": "timestamp_ntz",
+        "weighing_count": "bigint",
+        "mode_3_count": "bigint",
+    },
+    split_by="started_at",
+)
 UNPARTNERED = Table(
     "unpartnered_weighings",
     {"weighing_id": "bigint", "element_id": "bigint", "dt_created": "timestamp_ntz"},
     split_by="dt_created",
+    hourly=True,
 )
 # Per element and minute, the stretches of time whose first-twin weighings have a partner.
 CLEARED_SPANS = Table(
@@ -54,6 +65,7 @@ CLEARED_SPANS = Table(
         "cleared_to": "timestamp_ntz",
     },
     split_by="minute",
+    hourly=True,
 )
 
 
@@ -79,20 +91,55 @@ def keep_activity_sessions(
 ) -> StreamingQuery:
     """Keep each scale's working stretches and the silences between them.
 
-    The state is one cell per scale and ten minutes. A late row can fuse sessions of different
-    dates, so sessions are joined from all cells and the dates that came out different are stored.
+    The state is one cell per scale and ten minutes. A late row can fuse sessions and shorten the
+    silence before the next, so the sessions around a batch's cells are joined anew, and the dates
+    that came out different are stored.
     """
-    table = target.table(ACTIVITY_SESSIONS)
-
-    def store(cells: DataFrame) -> None:
-        day = ACTIVITY_SESSIONS.partition()
-        sessions = activity_sessions(cells)
-        old_and_new = table.read().unionByName(sessions)
-        unmatched = old_and_new.groupBy(*sessions.columns).count().where(F.col("count") == 1)
-        dates = ACTIVITY_SESSIONS.partitions_of(unmatched)
-        table.replace(sessions.where(day.isin(dates)).repartition(day), dates)
-
-    return feed(table, activity_cells(weighings), store, every, "complete")
+    table, cells = target.table(ACTIVITY_SESSIONS), target.table(ACTIVITY_CELLS)
+    columns = list(ACTIVITY_SESSIONS.columns)
+
+    def store(changed: DataFrame) -> None:
+        table.recover()
+        if changed.isEmpty():
+            return
+        cells.upsert(changed, ["scale_no", "cell"])
+        with cached(_sessions_around(changed, cells).select(*columns)) as renewed:
+            spans = renewed.select("scale_no", "started_at", "ended_at").toDF("scale", "from", "to")
+            is_replaced = F.expr("scale_no = scale AND started_at BETWEEN `from` AND `to`")
+            each_date = F.sequence(F.col("from").cast("date"), F.col("to").cast("date"))
+            spanned = [day for (day,) in spans.select(F.explode(each_date)).distinct().collect()]
+            old_and_new = table.read(spanned).join(spans, is_replaced, "semi").unionByName(renewed)
+            unmatched = old_and_new.groupBy(*columns).count().where(F.col("count") == 1)
+            dates = ACTIVITY_SESSIONS.partitions_of(unmatched)
+            new = renewed.where(ACTIVITY_SESSIONS.partition().isin(dates))
+            table.revise(dates, lambda old: old.join(spans, is_replaced, "anti").unionByName(new))
+
+    return feed(table, activity_cells(weighings), store, every, "update")
+
+
+def _sessions_around(changed: DataFrame, cells: FolderTable) -> DataFrame:
+    """The sessions that hold a `changed` cell, and the one after each.
+
+    They are joined from the cells of nearby dates. A scale's first and last session there may go on
+    beyond those dates, so the margin is doubled until neither is wanted or no date is left.
+    """
+    dates, stored = ACTIVITY_CELLS.partitions_of(changed), cells.partitions()
+    marks = changed.select("scale_no", "cell", F.lit(True).alias("changed"))
+    in_time, margin = Window.partitionBy("scale_no").orderBy("started_at"), 2 * DAY
+    while True:
+        near = [day for day in stored if str(dates[0] - margin) <= day <= str(dates[-1] + margin)]
+        marked = cells.read(near).join(marks, ["scale_no", "cell"], "left")
+        is_first = F.isnull(F.lag("started_at").over(in_time)) & F.lit(near[0] != stored[0])
+        is_last = F.isnull(F.lead("started_at").over(in_time)) & F.lit(near[-1] != stored[-1])
+        sessions = (
+            activity_sessions(marked, further=[F.max("changed").alias("changed")])
+            .withColumn("unsure", is_first | is_last)
+            .withColumn("wanted", F.col("changed") | F.lag("changed").over(in_time))
+            .where("wanted")
+        )
+        if sessions.where("unsure").isEmpty():
+            return sessions
+        margin *= 2
 
 
 def keep_unpartnered_alerts(
@@ -100,20 +147,24 @@ def keep_unpartnered_alerts(
 ) -> StreamingQuery:
     """Keep the first-twin weighings whose element did not reach the second twin within a minute.
 
-    An alert stands as soon as its weighing arrives and is withdrawn whenever a partner does.
+    An alert stands as soon as its weighing arrives and is withdrawn whenever a partner does. A batch
+    reads and rewrites only the clock hours that it touches.
     """
     alerts, spans = target.table(UNPARTNERED), target.table(CLEARED_SPANS)
     moment = F.col("dt_created")
 
     def store(arrived: DataFrame) -> None:
-        spans.append(_cleared_spans(arrived.where(on_scale(TWINS.second))))
+        minutes = arrived.select(_and_minute_before(slot_start(moment, MINUTE)))
+        hours = CLEARED_SPANS.partitions_of(minutes)
+        new_spans = arrived.where(on_scale(TWINS.second)).select(
+            "element_id",
+            _and_minute_before(slot_start(moment, MINUTE)),
+            (moment - interval(MINUTE)).alias("cleared_from"),
+            moment.alias("cleared_to"),
+        )
+        spans.revise(hours, lambda stored: _merged_spans(stored.unionByName(new_spans)))
+        cleared = spans.read(hours)
         raised = arrived.where(on_scale(TWINS.first)).drop("scale_no")
-        minutes = arrived.select(_and_minute_before(slot_start(moment, MINUTE))).distinct()
-        dates = CLEARED_SPANS.partitions_of(minutes)
-        cleared = spans.read(dates)
-        if len(dates) <= USUAL_BATCH_DATES:
-            # Only in these minutes, of which a date has 1,440, can an alert arise or fall.
-            cleared = cleared.join(F.broadcast(minutes), "minute", "semi")
 
         def standing(stored: DataFrame) -> DataFrame:
             waiting = stored.unionByName(raised).distinct()
@@ -124,21 +175,16 @@ def keep_unpartnered_alerts(
             ]
             return waiting.join(cleared, has_partner, "anti")
 
-        alerts.revise(dates, standing)
+        alerts.revise(hours, standing)
 
     rows = weighings.where(on_twins(TWINS) & F.isnotnull("element_id"))
     return feed(alerts, rows.select("scale_no", *UNPARTNERED.columns), store, every)
 
 
-def _cleared_spans(partners: DataFrame) -> DataFrame:
+def _merged_spans(spans: DataFrame) -> DataFrame:
     """An element's partners in one minute clear one span, in that minute and the one before."""
-    return (
-        partners.groupBy("element_id", slot_start(F.col("dt_created"), MINUTE).alias("minute"))
-        .agg(
-            (F.min("dt_created") - interval(MINUTE)).alias("cleared_from"),
-            F.max("dt_created").alias("cleared_to"),
-        )
-        .withColumn("minute", _and_minute_before(F.col("minute")))
+    return spans.groupBy("element_id", "minute", slot_start(F.col("cleared_to"), MINUTE)).agg(
+        F.min("cleared_from").alias("cleared_from"), F.max("cleared_to").alias("cleared_to")
     )
 
 

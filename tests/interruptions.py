@@ -1,6 +1,9 @@
 """Stopping a job at a chosen write, as the loss of its process would."""
 
+import os
 from contextlib import contextmanager
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -40,3 +43,12 @@ def files_of(target, table, *partitions) -> set[str]:
     """The files of a stored table, or of some dates. A rewrite would give them new names."""
     files = target.table(table).read().inputFiles()
     return {name for name in files if any(f"={value}" in name for value in partitions or [""])}
+
+
+def spoil(files: set[str]) -> None:
+    """Make files unreadable without changing their size or time, so that any read of them fails."""
+    assert files
+    for path in (Path(unquote(urlparse(name).path)) for name in files):
+        before = path.stat()
+        path.write_bytes(bytes(before.st_size))
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))

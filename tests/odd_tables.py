@@ -60,6 +60,7 @@ def odd_tables(seed: int, size: int = 1200) -> dict[str, list]:
         "tare_board": _with_copies(rng, board),
         "weighing_changes": _with_copies(rng, changes),
         "weighing_dumps": [(n, f"file{n // 100}.txt", line) for n, line in enumerate(_lines())],
+        "service_events": _with_copies(rng, [_event(rng, n) for n in rng.sample(range(99), 40)]),
     }
 
 
@@ -92,6 +93,12 @@ def _carcass(rng):
     return (element, code, _time(rng))
 
 
+def _event(rng, event_id):
+    start = _time(rng)
+    end = rng.choice([None, _time(rng), start + timedelta(seconds=rng.choice(SECONDS_OFF))])
+    return (event_id, rng.choice([*SCALES, 99]), start, end, rng.choice([None, "", "drift"]))
+
+
 def _on_board(rng, row):
     copy = [row[0], row[2], row[5], row[6].replace(microsecond=0)]
     other = [row[0] + 10**12, rng.choice(SCALES), rng.choice(TARES), _time(rng)]

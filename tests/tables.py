@@ -16,6 +16,7 @@ SOURCE_TABLES = (
     schemas.TARE_BOARD,
     schemas.WEIGHING_CHANGES,
     schemas.WEIGHING_DUMPS,
+    schemas.SERVICE_EVENTS,
 )
 
 _ARROW_TYPES = {

@@ -3,11 +3,16 @@
 import pytest
 
 from steelyard import cli
+from steelyard.jobs.register import REGISTER
+from steelyard.operators.traceability import register_entries
 from steelyard.sinks.database import DatabaseTarget
+from steelyard.sinks.folder import FolderTarget
 from steelyard.sinks.tables import AGREEMENT, CODE_REPORT, MODE_SHARE
 from steelyard.sources.embedded import embedded_database
-from steelyard.sources.schemas import WEIGHINGS
+from steelyard.sources.schemas import CARCASSES, WEIGHINGS
 from tests.comparing import rows_of
+from tests.interruptions import files_of, spoil
+from tests.tables import at, frame, weighing
 from tests.worked_example import TABLES, WEIGHED, YESTERDAY
 
 AT_NOON = ["--run-time", "2021-04-15 12:00"]
@@ -24,10 +29,34 @@ def test_run_loads_all_jobs(places, target, capsys):
     assert target.table(MODE_SHARE).read().count() == 6
 
 
-@pytest.mark.parametrize(("days", "pairs"), [("0", 3), ("1", 4)])
-def test_partner_days_decide_whether_a_partner_after_midnight_counts(places, target, days, pairs):
-    assert cli.main(["run", *places, *AT_NOON, "--partner-days", days]) == 0
-    assert target.table(AGREEMENT).read().first().ok == pairs
+def test_the_register_takes_old_and_very_late_records(spark, tmp_path, target):
+    plant = FolderTarget(spark, tmp_path / "plant")
+    early = [(1, "A", at("01-05 08:00")), (2, None, at("04-14 08:00")), (4, "D", at("03-03 08:00"))]
+    late = [(2, "B", at("01-05 09:00")), (3, None, at("01-01 08:00"))]
+    for records in (early, late, []):
+        plant.table(CARCASSES).append(frame(spark, records, CARCASSES))
+        assert cli.main(["register", "--source", plant.folder, "--target", target.folder]) == 0
+        spoil(files_of(plant, CARCASSES, "2021-03-03"))
+    at_once = register_entries(frame(spark, early + late, CARCASSES))
+    assert rows_of(target.table(REGISTER).read()) == rows_of(at_once)
+
+
+def test_a_restatement_after_the_daily_load_lists_only_real_changes(source_of, target):
+    copied, other = weighing(1, 1, 48, "04-14 08:00"), weighing(2, 2, 48, "04-14 09:00", mode=1)
+    new_tare = (1, False, *weighing(1, 1, 48, "04-14 08:00", tare=11.0))
+    source = source_of(weighings=[copied, copied, other], weighing_changes=[new_tare])
+    places = ["--source", source.folder, "--target", target.folder]
+    assert cli.main(["run", *places, *AT_NOON, "--jobs", "daily_scale"]) == 0
+    assert cli.main(["restate-mode-share", *places]) == 0
+    assert [row[2:4] for row in rows_of(target.table(MODE_SHARE).read())] == [(1, 1), (3, 2)]
+
+
+@pytest.mark.parametrize("filling", [["land"], ["stream", "history"]])
+def test_an_extract_cannot_damage_a_whole_history(places, target, caplog, filling):
+    assert cli.main([*filling, *places]) == 0
+    stored = files_of(target, WEIGHINGS)
+    assert cli.main(["extract", *places, *AT_NOON]) == 1
+    assert "holds more than extracts" in caplog.text and files_of(target, WEIGHINGS) == stored
 
 
 def test_an_incomplete_report_is_not_a_success(places):
@@ -45,7 +74,7 @@ def test_run_reads_two_sources_and_writes_to_a_database(spark, source_of):
 
 @pytest.mark.parametrize("command", cli.UPKEEP)
 def test_each_upkeep_command_runs(places, command):
-    timing = AT_NOON if command in ("catch-up", "extract", "register") else []
+    timing = AT_NOON if command in ("catch-up", "extract") else []
     assert cli.main([command, *places, *timing]) == 0
 
 

@@ -1,5 +1,6 @@
 """The JDBC source and target, against a database that is embedded in the test's own process."""
 
+import math
 from dataclasses import replace
 from datetime import date
 
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from steelyard.functions.clock import DAY, Period
 from steelyard.jobs import backfill, daily
 from steelyard.jobs.history import extract_day
+from steelyard.jobs.partners import partner_totals
 from steelyard.jobs.runner import RUN_RECORD, run_jobs
+from steelyard.jobs.tare_board import poll_tare
 from steelyard.sinks.database import DatabaseTarget
 from steelyard.sinks.tables import AGREEMENT, CODE_MISSING, CODE_REPORT, MODE_SHARE
 from steelyard.sources.database import Database, DatabaseSource, NotConfigured
@@ -60,8 +63,11 @@ def test_jobs_give_the_same_between_databases_as_between_folders(
         run_jobs(source, sink, RUN_TIME)
         backfill.catch_up(source, sink, RUN_TIME)
         backfill.catch_up(source, sink, RUN_TIME + DAY)
-    for table in (RUN_RECORD, AGREEMENT, MODE_SHARE, TARE_BOARD, CODE_REPORT, CODE_MISSING):
+    for table in (RUN_RECORD, AGREEMENT, MODE_SHARE, CODE_REPORT, CODE_MISSING):
         assert rows_of(dashboard.table(table).read()) == rows_of(target.table(table).read()) != []
+    board = rows_of(target.table(TARE_BOARD).read())
+    in_seconds = [(*reading, time.replace(microsecond=0)) for *reading, time in board]
+    assert rows_of(dashboard.table(TARE_BOARD).read()) == in_seconds != board
 
 
 @pytest.mark.parametrize("connections", [1, 3, 7])
@@ -115,6 +121,44 @@ def test_written_times_keep_their_clock_time(spark, far_zone, database):
     assert rows_of(hours) == [(23,)]
 
 
+def test_only_totals_of_yesterdays_elements_leave_the_database(spark, plant):
+    totals = partner_totals(DatabaseSource(spark, plant), Period.of_days(YESTERDAY))
+    visitors = {row[1] for row in WEIGHED if row[2] == 48 and row[-1].date() == YESTERDAY}
+    partners = [row[1] for row in WEIGHED if row[2] == 49 and row[1] is not None]
+    expected = sorted((element, partners.count(element)) for element in visitors & set(partners))
+    assert [row[:2] for row in rows_of(totals)] == expected and not visitors >= set(partners)
+
+
+def test_a_read_does_not_wait_for_an_open_transaction(spark, database):
+    database.execute(spark, ["CREATE TABLE live_export (matrix_karkas INT, aantal BIGINT)"])
+    writer = spark._jvm.java.sql.DriverManager.getConnection(database.url)
+    writer.setAutoCommit(False)
+    writer.createStatement().executeUpdate("INSERT INTO live_export VALUES (0, 7)")
+    try:
+        assert rows_of(DatabaseSource(spark, database).read(LIVE_EXPORT)) == [(0, 7)]
+    finally:
+        writer.rollback()
+        writer.close()
+
+
+def test_a_poll_needs_only_to_read_and_insert_and_sends_whole_seconds(spark, database, source_of):
+    DatabaseTarget(spark, database).table(TARE_BOARD)
+    rights = "SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.database.sqlAuthorization', 'true')"
+    database.execute(spark, [f"CALL {rights}"])
+    with pytest.raises(Py4JJavaError, match="shutdown"):
+        Database(database.url.replace("create=", "shutdown=")).execute(spark, [])
+    database.execute(spark, ["GRANT SELECT, INSERT ON tare_board TO poller"])
+    limited = replace(database, options={"user": "poller"}, names={"tare_board": "app.tare_board"})
+    with pytest.raises(Py4JJavaError, match="can not perform the operation"):
+        limited.execute(spark, ["CREATE TABLE app.other (n INT)"])
+
+    source = source_of(weighings=[weighing(1, 1, 48, "04-15 11:59:59.999999", tare=math.nan)])
+    dashboard = DatabaseTarget(spark, limited)
+    for _ in range(2):
+        poll_tare(source, dashboard, RUN_TIME)
+    assert rows_of(dashboard.table(TARE_BOARD).read()) == [(1, 48, None, at("04-15 11:59:59"))]
+
+
 def test_a_missing_table_or_unfit_column_is_an_error(spark, database):
     source = DatabaseSource(spark, database)
     with pytest.raises(SourceError, match="live_export cannot be read.*does not exist"):
@@ -133,7 +177,11 @@ def test_a_subquery_can_adapt_a_table_whose_types_do_not_fit(spark, database):
     assert rows_of(source.read(LIVE_EXPORT)) == [(0, 7)]
 
 
-def test_a_failed_write_fails_the_run_and_changes_nothing(spark, database, source_of):
+@pytest.mark.parametrize("direct_rows", [0, 100], ids=["staged", "direct"])
+def test_a_failed_write_fails_the_run_and_changes_nothing(
+    spark, database, source_of, monkeypatch, direct_rows
+):
+    monkeypatch.setattr("steelyard.sinks.database.DIRECT_ROWS", direct_rows)
     dashboard = DatabaseTarget(spark, database)
     published = rows_of(daily.load_mode_share(source_of(**TABLES), dashboard, RUN_TIME).rows)
     table = dashboard.table(MODE_SHARE)

@@ -2,7 +2,8 @@
 
 import pytest
 
-from steelyard.plans import named_queries
+from steelyard.operators.sampling import replay_polls
+from steelyard.plans import named_queries, weighings_in
 from tests.comparing import physical_plan
 
 
@@ -57,3 +58,14 @@ def test_ordered_queries_shuffle_the_rows_only_into_blocks(plan_of, name):
     shuffles = [line for line in plan_of(name).splitlines() if "+- Exchange hash" in line]
     assert any("_block" in shuffle for shuffle in shuffles)
     assert not any("weighing_id" in shuffle for shuffle in shuffles)
+
+
+def test_the_replay_is_cut_down_before_its_first_shuffle(spark, data_dir):
+    plan = physical_plan(replay_polls(weighings_in(spark, str(data_dir / "sf0.001"))))
+    assert "WindowGroupLimit" in plan.rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize("name", ["mode_transitions", "twin_nearest_pairs", "late_arrival_audit"])
+def test_ordered_queries_scan_for_a_draw_and_for_the_result_only(spark, plan_of, monkeypatch, name):
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("rows were counted"))
+    assert plan_of(name).count("FileScan") == 1

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from steelyard.functions.clock import DAY, MINUTE
 from steelyard.jobs import daily
-from steelyard.jobs.runner import RUN_RECORD, run_jobs
+from steelyard.jobs.runner import JOBS, RUN_RECORD, run_jobs
 from steelyard.jobs.tare_board import poll_tare
 from steelyard.operators.agreement import matched_elements, pair_totals
 from steelyard.plant import Twins
+from steelyard.sinks.folder import FolderTarget
 from steelyard.sinks.tables import AGREEMENT, CODE_REPORT, MODE_SHARE
 from steelyard.sources import SplitSource
 from steelyard.sources.folder import FolderSource
-from steelyard.sources.schemas import TARE_BOARD, SourceError
+from steelyard.sources.schemas import TARE_BOARD, WEIGHINGS, SourceError
 from tests.comparing import rows_of
-from tests.interruptions import files_of, interrupted_at
-from tests.tables import at, frame
+from tests.interruptions import files_of, interrupted_at, spoil
+from tests.tables import at, frame, weighing
 from tests.worked_example import LIVE, RUN_TIME, TABLES, WEIGHED, YESTERDAY
 
 
@@ -36,6 +37,27 @@ def test_agreement_counts_pairs_of_matching_elements(source, target):
     assert rows_of(stored) == [(YESTERDAY, 4, 5, Decimal("80.00"), Decimal("11.75"))]
 
 
+def test_the_agreement_reads_no_unchanged_date_and_misses_no_changed_partner(spark, tmp_path, target):
+    plant = FolderTarget(spark, tmp_path / "plant")
+    history, source = plant.table(WEIGHINGS), FolderSource(spark, plant.folder)
+
+    def pairs_and_difference(run_time):
+        return [(row[1], row[4]) for row in rows_of(daily.load_agreement(source, target, run_time).rows)]
+
+    first = [weighing(1, 7, 49, "03-01 08:00", 99), weighing(2, 7, 48, "04-13 08:00")]
+    history.append(frame(spark, first))
+    assert pairs_and_difference(RUN_TIME - DAY) == [(1, 1)]
+
+    spoil(files_of(plant, WEIGHINGS))
+    late_partner = weighing(4, 7, 49, "03-02 08:00", 97)
+    history.append(frame(spark, [weighing(3, 7, 48, "04-14 08:00"), late_partner]))
+    assert pairs_and_difference(RUN_TIME) == [(2, 2)]
+    history.replace(frame(spark, [weighing(4, 7, 49, "03-02 08:00", 95)]))
+    assert pairs_and_difference(RUN_TIME) == [(2, 3)]
+    history.replace(frame(spark, []), [at("03-02").date()])
+    assert pairs_and_difference(RUN_TIME) == [(1, 1)]
+
+
 def test_the_pair_count_may_outgrow_a_bigint(spark, target):
     no_tag = F.col("id") == 0
     tallies = spark.range(1_000_000).withColumn("report_date", F.lit(YESTERDAY))
@@ -167,6 +189,14 @@ def test_failures_stop_nothing_else_and_are_all_that_a_restart_redoes(spark, sou
     assert target.table(RUN_RECORD).read().count() == 6
 
 
+def test_a_long_error_is_recorded_whole(source, target, monkeypatch):
+    def failing(*_):
+        raise OSError("x" * 50_000)
+
+    monkeypatch.setitem(JOBS, "failing", {"nothing": failing})
+    assert run_jobs(source, target, RUN_TIME, ["failing"]).first().error == "OSError: " + "x" * 50_000
+
+
 def test_jobs_are_chosen_by_name(source, target):
     assert list(statuses(run_jobs(source, target, RUN_TIME, ["tare_sample"]))) == ["tare_sample"]
     with pytest.raises(ValueError, match="unknown jobs"):

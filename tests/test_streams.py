@@ -10,8 +10,10 @@ from steelyard.plans.live import queries
 from steelyard.sources.folder import FolderSource
 from steelyard.sources.schemas import WEIGHINGS
 from steelyard.streaming.catalog import STREAMS
+from steelyard.streaming.dashboards import TWIN_WEIGHTS
+from steelyard.streaming.monitors import ACTIVITY_CELLS, CLEARED_SPANS
 from tests.comparing import assert_matches_sql, rows_of
-from tests.interruptions import files_of, interrupted_at
+from tests.interruptions import files_of, interrupted_at, spoil
 from tests.odd_tables import odd_tables
 from tests.tables import at, deliver, weighing
 
@@ -65,6 +67,32 @@ def test_a_batch_leaves_other_dates_alone(arrive, target, name):
     assert files_of(target, STREAMS[name].keeps, "2021-04-01") == first != set()
 
 
+@pytest.mark.parametrize(
+    ("name", "side_table", "far"),
+    [
+        ("agreement", TWIN_WEIGHTS, weighing(1, 100_000, 49, "04-14 08:00")),
+        ("unpartnered", CLEARED_SPANS, weighing(1, 7, 49, "04-14 06:30")),
+        ("activity", ACTIVITY_CELLS, weighing(1, 7, 49, "04-01 08:00")),
+    ],
+)
+def test_small_batches_read_only_nearby_state_and_leave_it_compact(
+    arrive, target, name, side_table, far
+):
+    arrive(name, far)
+    elsewhere = files_of(target, side_table)
+    arrive(name, weighing(2, 7, 49, "04-14 08:10"))
+    spoil(elsewhere)
+    for number in range(3, 6):
+        arrive(name, weighing(number, 7, 49, f"04-14 08:3{number}"))
+    assert len(files_of(target, side_table) - elsewhere) == 1
+
+
+def test_a_late_row_shortens_the_silence_before_a_session_weeks_later(arrive):
+    arrive("activity", *[weighing(day, 1, 22, f"03-{day} 08:00") for day in (10, 30, 31)])
+    sessions = arrive("activity", weighing(1, 1, 22, "03-18 08:00"))
+    assert [row[-1] and row[-1] / 86_400_000 for row in sessions] == [None, 8, 12, 1]
+
+
 def test_a_late_partner_withdraws_an_alert_across_midnight(arrive):
     alert = [(1, 7, at("04-13 23:59:30"))]
     assert arrive("unpartnered", weighing(1, 7, 48, "04-13 23:59:30")) == alert

@@ -6,17 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from steelyard.functions.clock import DAY, Period
-from steelyard.jobs import backfill, corrections, history, register, tare_board
-from steelyard.operators.agreement import daily_agreement
+from steelyard.jobs import audit_trail, backfill, corrections, history, register, tare_board
+from steelyard.jobs.service import list_exposed_items
 from steelyard.operators.modes import daily_mode_share
 from steelyard.plans import plain_sql
 from steelyard.plans.loads import queries
 from steelyard.sinks import TargetError
-from steelyard.sinks.folder import FolderTable
+from steelyard.sinks.folder import FolderTable, FolderTarget
 from steelyard.sinks.tables import AGREEMENT, CODE_MISSING, MODE_SHARE
 from steelyard.sources.folder import FolderSource
-from steelyard.sources.schemas import CARCASSES, TARE_BOARD, WEIGHINGS
-from tests.comparing import assert_matches_sql, duck, rows_of
+from steelyard.sources.schemas import CARCASSES, TARE_BOARD, WEIGHING_CHANGES, WEIGHINGS
+from tests.comparing import assert_matches_sql, physical_plan, rows_of
 from tests.interruptions import Interrupted, files_of, interrupted_at
 from tests.tables import at, frame, weighing
 from tests.worked_example import EXPORTED, RUN_TIME, TABLES, WEIGHED, YESTERDAY
@@ -37,6 +37,7 @@ CHANGES = [
     (16, True, *weighing(9, 9, 48, "04-01 09:00")),
 ]
 MERGED = [STORED[0], MOVED, STORED[2], INSERTED]
+BACKFILLS = backfill.backfill_agreement, backfill.backfill_mode_share, backfill.backfill_code_missing
 
 
 @pytest.fixture
@@ -74,11 +75,20 @@ def test_a_backfill_empties_covered_dates_without_a_result_and_keeps_others(sour
     assert [row[0] for row in rows_of(stored)] == [YESTERDAY + DAY]
 
 
-def test_backfilling_the_agreement_in_periods_equals_doing_it_at_once(odd_source, target):
-    for first, last in (("03-01", "04-13"), ("04-14", "04-30")):
-        period = Period.of_days(at(first).date(), at(last).date())
-        stored = backfill.backfill_agreement(odd_source, target, period)
-    assert rows_of(stored) == rows_of(daily_agreement(odd_source.read(WEIGHINGS))) != []
+@pytest.mark.parametrize("job", BACKFILLS)
+def test_backfilling_in_periods_equals_doing_it_at_once(spark, odd_source, target, tmp_path, job):
+    # The first period ends, and the second starts, on dates without rows.
+    for first, last in (("03-01", "04-04"), ("04-05", "04-13"), ("04-14", "04-30")):
+        stored = job(odd_source, target, Period.of_days(at(first).date(), at(last).date()))
+    assert rows_of(stored) == rows_of(job(odd_source, FolderTarget(spark, tmp_path / "once"))) != []
+
+
+@pytest.mark.parametrize("period", [None, Period.of_days(YESTERDAY - DAY, YESTERDAY)])
+def test_a_date_that_lost_its_source_rows_loses_its_result(source_of, target, period):
+    around = [weighing(n, 1, 48, at("04-13 08:00") + n * DAY) for n in range(3)]
+    backfill.backfill_mode_share(source_of(weighings=around), target)
+    stored = backfill.backfill_mode_share(source_of(weighings=around[::2]), target, period)
+    assert [row[0] for row in rows_of(stored)] == [YESTERDAY - DAY, YESTERDAY + DAY]
 
 
 @pytest.mark.parametrize("stop", [MODE_SHARE, CODE_MISSING, backfill.DONE_DATES])
@@ -113,10 +123,25 @@ def test_landing_quarantines_with_reasons(source_of, target):
     assert rows_of(totals) == [(YESTERDAY, 5, 3, 1, 1, -1, 1)]
     assert rows_of(target.table(WEIGHINGS).read()) == [good]
     assert rows_of(target.table(history.QUARANTINED_WEIGHINGS).read()) == [
-        (*bad, "no element_id, no netto_weight")
+        (*bad, 2, "no element_id, no netto_weight")
     ]
 
 
+@pytest.mark.parametrize(("copies", "shuffles"), [(1, 1), (50, 2)])
+def test_landing_shuffles_once_unless_copies_abound(source_of, target, monkeypatch, copies, shuffles):
+    plans, writer = {}, FolderTable._writer
+
+    def noting_plan(self, rows):
+        made = writer(self, rows)
+        plans[self.table.name] = physical_plan(made._df)
+        return made
+
+    monkeypatch.setattr(FolderTable, "_writer", noting_plan)
+    history.land_weighings(source_of(weighings=WEIGHED + WEIGHED[:1] * copies), target)
+    assert plans["weighings"].count("Exchange") == shuffles
+    assert "InMemory" not in plans["weighings"]
+
+
 def test_landing_fails_if_a_write_loses_rows(source_of, target, monkeypatch):
     replace = FolderTable.replace
     monkeypatch.setattr(
@@ -197,10 +222,13 @@ def test_a_corrected_partner_restates_the_agreement_of_another_date(source_of, t
 
 def test_restatement_equals_a_full_rebuild(spark, odd_source, target):
     shares = target.table(MODE_SHARE)
-    shares.replace(daily_mode_share(odd_source.read(WEIGHINGS).distinct()))
+    backfill.backfill_mode_share(odd_source, target)
     corrections.restate_mode_share(odd_source, target)
-    merged = duck(odd_source.folder, plain_sql(queries.weighing_change_merge))
-    corrected = frame(spark, [row.values() for row in merged.to_pylist()])
+    old, changes = (rows_of(odd_source.read(t).drop("tarra")) for t in (WEIGHINGS, WEIGHING_CHANGES))
+    latest = {row[0]: None if is_deleted else row for _, is_deleted, *row in changes}
+    new = [latest.get(row[0], row) for row in old]
+    new += [latest[unknown] for unknown in latest.keys() - {row[0] for row in old}]
+    corrected = frame(spark, [(*row[:-1], None, row[-1]) for row in new if row])
     assert rows_of(shares.read()) == rows_of(daily_mode_share(corrected))
 
 
@@ -218,11 +246,11 @@ def test_register_loads_may_overlap_repeat_and_be_interrupted(odd_source, target
 
 
 def test_a_later_record_without_a_code_erases_none(source_of, target):
+    register.register_carcasses(source_of(carcasses=EXPORTED), target)
     source = source_of(carcasses=[*EXPORTED, (5, None, at("04-14 08:00"))])
-    register.register_recent(source, target, RUN_TIME - DAY)
-    entries = register.register_recent(source, target, RUN_TIME)
+    entries = register.register_carcasses(source, target)
     coded, uncoded = at("04-13 23:59:59"), at("04-14 08:00")
-    assert rows_of(entries.where("element_id > 3")) == [(5, coded, uncoded, 2, "M5", coded)]
+    assert rows_of(entries.where("element_id = 5")) == [(5, coded, uncoded, 2, "M5", coded)]
 
 
 def test_compaction_keeps_differing_rows_beside_the_board(source_of, target):
@@ -240,3 +268,20 @@ def test_the_replayed_board_holds_each_sampled_weighing_once(odd_source, target)
     sampled = polls.select(*TARE_BOARD.columns)
     assert rows_of(target.table(TARE_BOARD).read()) == rows_of(sampled.distinct())
     assert sampled.distinct().count() < sampled.count()
+
+
+def test_a_late_change_takes_its_place_in_the_audit_trail(spark, target):
+    def load(weighings, changes):
+        given = frame(spark, weighings), frame(spark, changes, WEIGHING_CHANGES)
+        return [row[1:6] for row in rows_of(audit_trail.update_versions(*given, target))]
+
+    resent, deleted = (20, False, *STORED[0]), (10, True, *STORED[0])
+    assert load(STORED[:1] * 2, [resent]) == [(1, "original", None, None, 1)]
+    whole = [(1, "original", None, 10, 1), (2, "deleted", 10, 20, None), (3, "inserted", 20, None, 1)]
+    assert load([], [deleted]) == load(STORED[:1], [deleted, resent]) == whole
+
+
+def test_a_corrected_log_replaces_the_list_of_exposed_items(source_of, target):
+    for kind, items in (("stuck", 1), (None, 0)):
+        source = source_of(weighings=STORED, service_events=[(1, 48, STORED[0][-1], None, kind)])
+        assert list_exposed_items(source, target).count() == items
