@@ -43,7 +43,7 @@ def update_versions(weighings: DataFrame, changes: DataFrame, target: FolderTarg
     """Take some `weighings` and `changes` into the audit trail, and give the trail.
 
     A change that alters nothing now may do so once an earlier one arrives. So all changes are kept,
-    and the touched lanes are derived from them anew. Loads may repeat, overlap or come out of order.
+    and the touched lanes are derived from them anew. Loads may repeat, overlap or be late.
     """
     taken, versions = target.table(TAKEN_CHANGES), target.table(VERSIONS)
     taken.append_new(_with_lane(changes), ["change_id"])

@@ -129,8 +129,10 @@ def _within_history(source: Source, table: Table, period: Period) -> list[date]:
     return sorted(set(spanned).intersection(period.dates()))
 
 
-def _rebuild(target: Target, table: Table, result: DataFrame, read: Period | DataFrame) -> DataFrame:
-    """Replace every date of the period or span of rows that was `read`, also those without a row."""
+def _rebuild(
+    target: Target, table: Table, result: DataFrame, read: Period | DataFrame
+) -> DataFrame:
+    """Replace every date of the period or the span of rows that was `read`, even an idle one."""
     stored = target.table(table)
     if isinstance(read, Period):
         stored.replace(result, read.dates())

@@ -67,9 +67,9 @@ def restate_agreement(source: Source, target: Target) -> DataFrame:
     effective = _effective(source.read(WEIGHINGS), source.read(WEIGHING_CHANGES))
     touched, day = touched_rows(effective), F.col("report_date")
     corrected_dates = WEIGHINGS.partitions_of(touched)
-    corrected = element_days(apply_changes(source.read_dates(WEIGHINGS, corrected_dates), effective))
+    corrected = apply_changes(source.read_dates(WEIGHINGS, corrected_dates), effective)
     others = twin_tallies(source, target, reused=True).where(~day.isin(corrected_dates))
-    tallies = others.unionByName(materialize(corrected, "corrected-tallies"))
+    tallies = others.unionByName(materialize(element_days(corrected), "corrected-tallies"))
 
     partners = touched.where(on_scale(TWINS.second)).select("element_id").distinct()
     visits = near_ids(others, partners, "element_id").where(F.col("first_rows") > 0)

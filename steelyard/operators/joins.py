@@ -48,7 +48,8 @@ def near_ids(
         tests = [F.col(key).between(first, last) for first, last in ends]
         rows = rows.where(reduce(operator.or_, tests, F.lit(False)))
     if fine != coarse:
-        rows = rows.join(F.broadcast(ranges(fine)), F.shiftright(key, fine) == F.col("_range"), "semi")
+        in_range = F.shiftright(key, fine) == F.col("_range")
+        rows = rows.join(F.broadcast(ranges(fine)), in_range, "semi")
     return rows
 
 
@@ -122,7 +123,8 @@ def as_of_join(
     # Within an instant the events come first. A row's other values order the rest.
     others = [name for name in rows.columns if name not in (*keys, "dt_created")]
     marked = rows.withColumn("asks", ~is_event)
-    matched = Ordering.fit(marked, keys, ["dt_created", "asks", *others], stored_rows(rows)).running(
+    in_time = Ordering.fit(marked, keys, ["dt_created", "asks", *others], stored_rows(rows))
+    matched = in_time.running(
         marked,
         before={"earlier": greatest(event(earlier))},
         after=None if later is None else {"later": least(event(later))},

@@ -114,7 +114,7 @@ def dropouts(
     spells = (
         activity_sessions(activity_cells(weighings.where(on_scales(route))))
         .withColumn("place", F.array_position(scales, F.col("scale_no")).cast("int") - 1)
-        .select(F.expr("shiftleft(1L, place)").alias("bit"), F.explode(ends).alias("sign", "moment"))
+        .select(F.expr("shiftleft(1L, place) AS bit"), F.explode(ends).alias("sign", "moment"))
         .groupBy("moment")
         .agg(F.sum(F.col("sign") * F.col("bit")).alias("change"), F.bit_or("bit").alias("weighed"))
         .withColumn("working", F.sum("change").over(in_time))

@@ -58,7 +58,7 @@ class Ordering:
     def fit(
         cls, rows: DataFrame, keys: Sequence[str], by: Sequence[str], size: int | None = None
     ) -> Ordering:
-        """Choose cut points that divide `rows` about evenly. A rough `size` spares counting them."""
+        """Choose cut points that divide `rows` about evenly. A rough `size` spares a count."""
         drawn = F.sort_array(F.collect_list(F.struct(*keys, *by)))
         cuts = F.filter(drawn, lambda _, index: index % DRAWS_PER_BLOCK == 0)
         as_text = F.transform(cuts, lambda cut: F.to_json(cut, _EXACT_JSON))

@@ -42,8 +42,8 @@ def front_runners(
 ) -> DataFrame:
     """Per value of `keys` and scale, the `size` readings of lowest id, once each.
 
-    Spark applies the limit before the shuffle. Each task's rows are ranked apart, so that the copies
-    of one reading do not all meet; a few rows more than needed are therefore left.
+    Spark applies the limit before the shuffle. Each task's rows are ranked apart, so that the
+    copies of one reading do not all meet; a few rows more than needed are therefore left.
     """
     by_id = Window.partitionBy("task", *keys, "scale_no").orderBy("weighing_id")
     ranked = candidates.withColumn("task", F.spark_partition_id())

@@ -1,7 +1,7 @@
 """The fitters' log set against the weighings.
 
-An event is a stretch of time on one scale. Each scale and date gets the list of stretches that touch
-it, so weighings meet their events by an ordinary join with one row per key.
+An event is a stretch of time on one scale. Each scale and date gets the list of stretches that
+touch it, so weighings meet their events by an ordinary join with one row per key.
 """
 
 from datetime import timedelta
@@ -26,12 +26,11 @@ def exposed_items(weighings: DataFrame, events: DataFrame) -> DataFrame:
     )
     readings = _with_stretches(weighings.where(has_regular_weight()), faults, "left")
     first_fault, weight = F.array_min("stretches.event_id"), F.col("netto_weight")
+    exposed = F.when(F.isnotnull(first_fault), F.col("weighing_id"))
     return (
         readings.groupBy("element_id", "scale_no")
         .agg(
-            F.count_distinct(F.when(F.isnotnull(first_fault), F.col("weighing_id"))).alias(
-                "exposed_count"
-            ),
+            F.count_distinct(exposed).alias("exposed_count"),
             F.min(first_fault).alias("first_event_id"),
             F.max(weight).alias("reported_weight"),
             F.max(F.when(F.isnull(first_fault), weight)).alias("sound_weight"),
@@ -49,7 +48,8 @@ def event_review(weighings: DataFrame, events: DataFrame, margin: timedelta = DA
         "after": _stretch(end + step, end + reach),
     }
     named = [F.struct(F.lit(name).alias("phase_name"), *ends) for name, ends in stretches.items()]
-    phases = events.distinct().select("event_id", "scale_no", "fault_kind", F.inline(F.array(*named)))
+    each_phase = F.inline(F.array(*named))
+    phases = events.distinct().select("event_id", "scale_no", "fault_kind", each_phase)
 
     key = ["event_id", "phase_name"]
     tare = F.when(is_regular() & is_finite(F.col("tarra")), F.col("tarra"))

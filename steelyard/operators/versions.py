@@ -26,9 +26,9 @@ def weighing_versions(weighings: DataFrame, changes: DataFrame) -> DataFrame:
         for wanted in (F.col("changed"), F.isnull("changed"))
     )
     later = changes.select("weighing_id", "change_id", F.when(~F.col("is_deleted"), state))
-    only = unchanged.distinct().withColumns({"version_no": F.lit(1), "version_kind": F.lit(ORIGINAL)})
+    only = unchanged.withColumns({"version_no": F.lit(1), "version_kind": F.lit(ORIGINAL)})
     versions = _numbered(materialize(changed.union(later), "states"))
-    return versions.unionByName(only, allowMissingColumns=True).select(
+    return versions.unionByName(only.distinct(), allowMissingColumns=True).select(
         "weighing_id", "version_no", "version_kind", "from_change_id", "to_change_id", "state.*"
     )
 

@@ -17,8 +17,8 @@ class Table:
     """A table's name, its columns with their Spark types, and the column that splits it.
 
     A table that is split by a timestamp is split by that timestamp's date, or by its hour if it is
-    `hourly`. Its files are `sorted_by` some columns. With `whole_seconds`, a database gets its times
-    without their fraction.
+    `hourly`. Its files are `sorted_by` some columns. With `whole_seconds`, a database gets its
+    times without their fraction.
     """
 
     name: str

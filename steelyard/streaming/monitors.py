@@ -147,8 +147,8 @@ def keep_unpartnered_alerts(
 ) -> StreamingQuery:
     """Keep the first-twin weighings whose element did not reach the second twin within a minute.
 
-    An alert stands as soon as its weighing arrives and is withdrawn whenever a partner does. A batch
-    reads and rewrites only the clock hours that it touches.
+    An alert stands as soon as its weighing arrives and is withdrawn whenever a partner does. A
+    batch reads and rewrites only the clock hours that it touches.
     """
     alerts, spans = target.table(UNPARTNERED), target.table(CLEARED_SPANS)
     moment = F.col("dt_created")

@@ -69,7 +69,7 @@ def test_the_scorecard(result):
 
 def test_weight_bands_round_down(result):
     pairs = [(0, -1), ("102.5", "97.5"), (105, "110.01")]
-    rows = numbered(*[(n, 48 + side, T, pair[side]) for n, pair in enumerate(pairs) for side in (0, 1)])
+    rows = numbered(*[(n, s, T, w) for n, own in enumerate(pairs) for s, w in zip((48, 49), own)])
     assert result("agreement_limits_by_weight", weighings=rows) == [
         (-10, 1, 1, 1, 1, 1, 1),
         (100, 2, 1, D("-0.01"), D("-5.01"), D("-5.01"), 5),
@@ -78,7 +78,9 @@ def test_weight_bands_round_down(result):
 
 def test_scales_are_compared_within_a_date(result):
     rows = numbered((1, 11, T, 105), (1, 90, T), (2, 11, T, "105.01"), (2, 90, T), (1, 22, T + DAY))
-    assert result("all_scale_pair_agreement", weighings=rows) == [(TODAY, 11, 90, 2, 1, 50, D("5.01"))]
+    assert result("all_scale_pair_agreement", weighings=rows) == [
+        (TODAY, 11, 90, 2, 1, 50, D("5.01"))
+    ]
 
 
 def test_a_null_mode_is_no_total(result):
@@ -94,7 +96,8 @@ def test_a_null_mode_is_no_total(result):
 
 
 def test_the_baseline_is_seven_dates(result):
-    rows = numbered((1, 22, T - 8 * DAY, 1, 1), (1, 22, T - 7 * DAY), (1, 22, T), (1, 22, T, 1, None))
+    earlier = [(1, 22, T - 8 * DAY, 1, 1), (1, 22, T - 7 * DAY)]
+    rows = numbered(*earlier, (1, 22, T), (1, 22, T, 1, None))
     shifts = [row[2:] for row in result("mode_mix_shift", weighings=rows)]
     assert shifts == [(2, 0, None), (1, 2, 100), (2, 1, 50)]
 
@@ -106,7 +109,8 @@ def test_transitions_follow_time_and_then_id(result):
 
 def test_an_episode_takes_three_distinct_weighings(result):
     short = [(1, 26, T, 1, 1), (2, 26, T, 1, 1)]
-    rows = numbered(*short, (1, 22, T - DAY, 1, 1), (1, 22, T, 1, None), (None, 22, T, 1, 0), (1, 22, T))
+    long = [(1, 22, T - DAY, 1, 1), (1, 22, T, 1, None), (None, 22, T, 1, 0)]
+    rows = numbered(*short, *long, (1, 22, T))
     assert result("off_mode_episodes", weighings=rows) == [(22, 3, T - DAY, T, 3, 1, T)]
 
 
@@ -122,7 +126,7 @@ def test_a_leg_runs_forwards_between_first_passages(result):
 
 def test_a_weight_is_implausible_beyond_a_quarter(result):
     weights = {1: (75, 100, 125), 2: ("74.99", 100, "125.01"), 3: (100, 200), 0: (1, 100, 200)}
-    rows = numbered(*[(n, s, T, w) for n, own in weights.items() for s, w in zip((22, 26, 27), own)])
+    rows = numbered(*[(n, s, T, w) for n in weights for s, w in zip((22, 26, 27), weights[n])])
     assert result("implausible_weights", weighings=rows) == [
         (TODAY, 2, 22, D("74.99"), 100, "too_light"),
         (TODAY, 2, 27, D("125.01"), 100, "too_heavy"),
@@ -161,7 +165,8 @@ def test_a_tare_is_an_outlier_beyond_a_score_of_three_and_a_half(result):
 def test_code_classes(result):
     # The codes are made up, and most are corrupted on purpose.
     exported = [(1, code, T) for code in (None, "", "  ", "a\n", "\U0001f416", "A ", "a", "A ~")]
-    assert [row[1:] for row in result("code_read_quality", carcasses=[*exported, (None, "", T)])] == [
+    exported.append((None, "", T))
+    assert [row[1:] for row in result("code_read_quality", carcasses=exported)] == [
         *[("blank", 2, 25, 2), ("garbled", 2, 25, 2), ("missing", 1, D("12.5"), None)],
         *[("plain", 1, D("12.5"), 3), ("untidy", 2, 25, 2)],
     ]
@@ -169,7 +174,8 @@ def test_code_classes(result):
 
 def test_a_recovery_is_strictly_later(result):
     later = at("04-14 08:00:00.001999")
-    exported = [(1, None, T), (1, "A", T), (1, "B", later), (1, "", later), (2, None, T), (2, "A", T)]
+    exported = [(1, None, T), (1, "A", T), (1, "B", later), (1, "", later)]
+    exported += [(2, None, T), (2, "A", T)]
     assert result("code_recovery_times", carcasses=exported) == [
         (1, T, later, "", 1),
         (2, T, None, None, None),
@@ -219,7 +225,8 @@ def test_zero_and_empty_text_are_not_null(result):
 
 
 def test_a_poll_is_missed_after_more_than_half_an_hour(result):
-    rows = numbered((1, 11, "04-15 00:00"), (1, 22, "04-14 23:30"), (1, 22, "04-14 23:29:59.999999"))
+    late = [(1, 22, "04-14 23:30"), (1, 22, "04-14 23:29:59.999999")]
+    rows = numbered((1, 11, "04-15 00:00"), *late)
     assert result("late_arrival_audit", weighings=rows) == [
         (TODAY, 22, 2, 1, 2, 1_800_000),
         (TODAY + DAY, 11, 1, 0, 0, 0),

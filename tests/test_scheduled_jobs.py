@@ -37,12 +37,12 @@ def test_agreement_counts_pairs_of_matching_elements(source, target):
     assert rows_of(stored) == [(YESTERDAY, 4, 5, Decimal("80.00"), Decimal("11.75"))]
 
 
-def test_the_agreement_reads_no_unchanged_date_and_misses_no_changed_partner(spark, tmp_path, target):
+def test_the_agreement_reads_no_unchanged_date_and_misses_no_partner(spark, tmp_path, target):
     plant = FolderTarget(spark, tmp_path / "plant")
     history, source = plant.table(WEIGHINGS), FolderSource(spark, plant.folder)
 
     def pairs_and_difference(run_time):
-        return [(row[1], row[4]) for row in rows_of(daily.load_agreement(source, target, run_time).rows)]
+        return rows_of(daily.load_agreement(source, target, run_time).rows.select("ok", "diff"))
 
     first = [weighing(1, 7, 49, "03-01 08:00", 99), weighing(2, 7, 48, "04-13 08:00")]
     history.append(frame(spark, first))
@@ -194,7 +194,8 @@ def test_a_long_error_is_recorded_whole(source, target, monkeypatch):
         raise OSError("x" * 50_000)
 
     monkeypatch.setitem(JOBS, "failing", {"nothing": failing})
-    assert run_jobs(source, target, RUN_TIME, ["failing"]).first().error == "OSError: " + "x" * 50_000
+    outcome = run_jobs(source, target, RUN_TIME, ["failing"]).first()
+    assert outcome.error == "OSError: " + "x" * 50_000
 
 
 def test_jobs_are_chosen_by_name(source, target):

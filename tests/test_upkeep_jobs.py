@@ -37,7 +37,6 @@ CHANGES = [
     (16, True, *weighing(9, 9, 48, "04-01 09:00")),
 ]
 MERGED = [STORED[0], MOVED, STORED[2], INSERTED]
-BACKFILLS = backfill.backfill_agreement, backfill.backfill_mode_share, backfill.backfill_code_missing
 
 
 @pytest.fixture
@@ -75,7 +74,10 @@ def test_a_backfill_empties_covered_dates_without_a_result_and_keeps_others(sour
     assert [row[0] for row in rows_of(stored)] == [YESTERDAY + DAY]
 
 
-@pytest.mark.parametrize("job", BACKFILLS)
+@pytest.mark.parametrize(
+    "job",
+    [backfill.backfill_agreement, backfill.backfill_mode_share, backfill.backfill_code_missing],
+)
 def test_backfilling_in_periods_equals_doing_it_at_once(spark, odd_source, target, tmp_path, job):
     # The first period ends, and the second starts, on dates without rows.
     for first, last in (("03-01", "04-04"), ("04-05", "04-13"), ("04-14", "04-30")):
@@ -128,7 +130,9 @@ def test_landing_quarantines_with_reasons(source_of, target):
 
 
 @pytest.mark.parametrize(("copies", "shuffles"), [(1, 1), (50, 2)])
-def test_landing_shuffles_once_unless_copies_abound(source_of, target, monkeypatch, copies, shuffles):
+def test_landing_shuffles_once_unless_copies_abound(
+    source_of, target, monkeypatch, copies, shuffles
+):
     plans, writer = {}, FolderTable._writer
 
     def noting_plan(self, rows):
@@ -224,7 +228,8 @@ def test_restatement_equals_a_full_rebuild(spark, odd_source, target):
     shares = target.table(MODE_SHARE)
     backfill.backfill_mode_share(odd_source, target)
     corrections.restate_mode_share(odd_source, target)
-    old, changes = (rows_of(odd_source.read(t).drop("tarra")) for t in (WEIGHINGS, WEIGHING_CHANGES))
+    old = rows_of(odd_source.read(WEIGHINGS).drop("tarra"))
+    changes = rows_of(odd_source.read(WEIGHING_CHANGES).drop("tarra"))
     latest = {row[0]: None if is_deleted else row for _, is_deleted, *row in changes}
     new = [latest.get(row[0], row) for row in old]
     new += [latest[unknown] for unknown in latest.keys() - {row[0] for row in old}]
@@ -277,8 +282,12 @@ def test_a_late_change_takes_its_place_in_the_audit_trail(spark, target):
 
     resent, deleted = (20, False, *STORED[0]), (10, True, *STORED[0])
     assert load(STORED[:1] * 2, [resent]) == [(1, "original", None, None, 1)]
-    whole = [(1, "original", None, 10, 1), (2, "deleted", 10, 20, None), (3, "inserted", 20, None, 1)]
-    assert load([], [deleted]) == load(STORED[:1], [deleted, resent]) == whole
+    for late in (([], [deleted]), (STORED[:1], [deleted, resent])):
+        assert load(*late) == [
+            (1, "original", None, 10, 1),
+            (2, "deleted", 10, 20, None),
+            (3, "inserted", 20, None, 1),
+        ]
 
 
 def test_a_corrected_log_replaces_the_list_of_exposed_items(source_of, target):
