@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-# No UTF-8 text holds this byte and no pattern matches it, so it parts texts that are scanned at once.
+# No UTF-8 text holds this byte and no pattern matches it, so it parts texts in one scan.
 SEPARATOR = 0xFF
 
 LANE_BYTES = 500

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from steelyard.workspace import materialize
 
-# A window reaches so many radii to each side. Near this width a collision tells most about distance.
+# A window reaches so many radii to each side. Near this width a collision tells the most.
 WINDOW_RADII = 1.4
 
 # The radius to start with, as a distance between unit vectors, and the range of each widening.

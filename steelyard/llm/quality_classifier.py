@@ -15,10 +15,10 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steelyard.llm.learning import fit_logistic, labelled_sample, sigmoid
+from steelyard.llm.learning import fit_logistic, labelled_sample
 from steelyard.llm.text_statistics import share, text_statistics
 
 # Each tree sees this share of the examples and of the statistics, so that the rules differ.

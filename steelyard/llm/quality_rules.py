@@ -16,7 +16,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def _coordinates() -> list[tuple[Column, float]]:
-    """The statistics, transformed towards symmetry, each with the spread that any prose may have."""
+    """The statistics, transformed towards symmetry, each with the spread that any prose has."""
     return [
         (F.log(share("word_chars", "n_words")), 0.08),
         (F.sqrt(share("n_symbols", "word_chars")), 0.04),

@@ -107,8 +107,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mix of as many tokens as the corpus has, in two epochs at most: a row per use."""
     docs = read_table(spark, data_dir, "documents")
-    described = [recipe.domain().alias("domain"), "lang", "source", recipe.tokens().alias("n_tokens")]
-    sizes = materialize(docs.select("doc_id", *described), "token-counts")
+    domain, tokens = recipe.domain().alias("domain"), recipe.tokens().alias("n_tokens")
+    sizes = materialize(docs.select("doc_id", domain, "lang", "source", tokens), "token-counts")
     mixture = recipe.mixture(max_epochs=2)
     return mixture.select(sizes, mixture.plan(sizes, F.col("n_tokens"))).select("doc.*", "epoch")
 

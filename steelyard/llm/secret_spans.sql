@@ -19,7 +19,8 @@ WITH rules (place, kind, pattern, min_length, holding) AS (
     FROM documents JOIN rules ON regexp_matches(text, pattern)
 ), matches AS (
     SELECT doc_id, place, kind, min_length, holding, matches[n] AS matched,
-        sum(length(gaps[n]) + length(matches[n])) OVER (PARTITION BY doc_id, place ORDER BY n) AS stop
+        sum(length(gaps[n]) + length(matches[n]))
+            OVER (PARTITION BY doc_id, place ORDER BY n) AS stop
     FROM (SELECT *, generate_subscripts(matches, 1) AS n FROM pieces)
 ), spans AS (
     SELECT doc_id, place, stop - length(matched) AS start, concat_ws(':', kind, start, stop) AS span

@@ -36,8 +36,8 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    If the tokenizer drops white space, lower-cases, and parts letters from punctuation, a text's ids
-    are those of its words, which are remembered. Any other tokenizer is given the whole texts.
+    If the tokenizer drops white space, lower-cases, and parts letters from punctuation, a text's
+    ids are those of its words, which are remembered. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):

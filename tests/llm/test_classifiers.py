@@ -41,7 +41,9 @@ def test_held_out_documents_are_recognised(spark, data_dir, query, label, least_
     assert rates[1] >= least_recall and rates[0] <= 0.02
 
 
-@pytest.mark.parametrize(("scores", "one", "zero"), [(toxicity, rude, prose), (quality, prose, junk)])
+@pytest.mark.parametrize(
+    ("scores", "one", "zero"), [(toxicity, rude, prose), (quality, prose, junk)]
+)
 def test_every_odd_row_gets_a_score(spark, scores, one, zero):
     known = [(n, n % 2) for n in range(60)] + [(None, 1), (60, None), (1, 1), (999, 0)]
     rows = [doc(n, (zero, one)[n % 2](n), None, None) for n in range(60)]
@@ -80,7 +82,8 @@ def test_rules_compile_to_built_in_expressions(spark):
     long, plain = Condition("words", True, 2.5), Condition("symbol_share", False, 0.1)
     model = RuleEnsemble({Rule({long, plain}): 3.0, Rule({long}): 0.5}, -1.0)
     scores = model.scores(numbered(spark, ["a b c", "a b $", "a b", None]))
-    assert [row[1] for row in rows_of(scores)] == pytest.approx(sigmoid(np.array([2.5, -0.5, -1, -1])))
+    log_odds = np.array([2.5, -0.5, -1, -1])
+    assert [row[1] for row in rows_of(scores)] == pytest.approx(sigmoid(log_odds))
     assert "Python" not in physical_plan(scores) and "Exchange" not in physical_plan(scores)
     assert "+3.00 if symbol_share <= 0.1 and words > 2.5" in str(model)
 

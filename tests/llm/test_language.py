@@ -66,7 +66,8 @@ def test_unknown_languages_are_rejected_and_odd_rows_are_judged(spark, max_grams
     found = [row[1:] for row in rows_of(identified(models, numbered(spark, texts)))]
     assert [row[-1] for row in found[:5]] == [False, False, True, True, False]
     assert [found[n][0] for n in (0, 1, 4)] == ["en", "de", "de"]
-    assert all(lang in ("de", "en") and rejected == (score < 0.5) for lang, _, score, rejected in found[:5])
+    for lang, _, score, rejected in found[:5]:
+        assert lang in ("de", "en") and rejected == (score < 0.5)
     assert found[5:] == [("und", None, 0.0, True)] * 3
 
 

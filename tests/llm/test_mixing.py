@@ -35,14 +35,16 @@ def test_shortages_go_to_siblings_before_they_go_up(spark):
     expected |= {("en", "a"): 200, ("en", "b"): 600}
     assert budgets_of(plan) == expected
 
-    taken = rows_of(mixture.select(docs, plan).select("doc.lang", "doc.source", "doc.doc_id", "epoch"))
+    mixed = mixture.select(docs, plan)
+    taken = rows_of(mixed.select("doc.lang", "doc.source", "doc.doc_id", "epoch"))
     assert {leaf: 10 * n for leaf, n in Counter(row[:2] for row in taken).items()} == expected
     assert len(set(taken)) == len(taken) and {row[3] for row in taken} == {0, 1}
 
 
 def test_the_last_epoch_is_the_shortest_prefix_of_its_seeded_order(spark):
     rows = [doc(n, "x" * (n % 37)) for n in range(2000)]
-    docs = documents(spark, [*rows, *rows[:300], doc(None, "xx"), doc(-1, None), doc(-2, "x" * 9999)])
+    odd = [*rows[:300], doc(None, "xx"), doc(-1, None), doc(-2, "x" * 9999)]
+    docs = documents(spark, rows + odd)
     supply = docs.agg(F.sum("n_chars")).first()[0]
     mixture = Mixture(LEVELS, max_epochs=3, seed=7)
     mixed = mixture.select(docs, mixture.plan(docs, F.col("n_chars"), budget=supply + 20_000))
@@ -51,7 +53,7 @@ def test_the_last_epoch_is_the_shortest_prefix_of_its_seeded_order(spark):
     before = F.sum("n_chars").over(Window.orderBy(lot).rangeBetween(Window.unboundedPreceding, -1))
     prefix = docs.withColumn("before", F.zeroifnull(before)).where("before < 20000")
     assert rows_of(mixed.where("epoch = 0").select("doc.*")) == rows_of(docs)
-    assert rows_of(mixed.where("epoch > 0").select("doc.doc_id")) == rows_of(prefix.select("doc_id"))
+    assert rows_of(mixed.where("epoch > 0").select("doc.*")) == rows_of(prefix.drop("before"))
 
 
 def test_a_budget_beyond_the_supply_takes_all_and_no_documents_give_none(spark):

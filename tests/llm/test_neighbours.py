@@ -23,7 +23,7 @@ def vectors(spark, rows):
 def recall(found: list[tuple], values: np.ndarray, every: int) -> float:
     unit = values / np.linalg.norm(values, axis=1, keepdims=True)
     cosines = unit @ unit.T
-    assert [row[3] for row in found] == pytest.approx([cosines[r[0], r[2]] for r in found], abs=1e-12)
+    assert all(abs(score - cosines[query, vector]) < 1e-12 for query, _, vector, score in found)
     np.fill_diagonal(cosines, -2)
     true = {(q, v) for q in range(0, len(values), every) for v in np.argsort(-cosines[q])[:5]}
     assert len(found) == len(true)

@@ -60,7 +60,8 @@ def test_every_id_lies_in_one_piece_and_sequences_are_full(spark):
 def test_only_a_sequence_that_is_no_power_of_two_is_padded(spark):
     for size, last in ((5, [320, 2]), (4, [320, 320, 2, 9])):
         packed = pack(numbered(spark, ["a " * 6]), vocabulary_file(recipe.TOKENIZER), 2, size)
-        assert [ids_of(row[2]) for row in rows_of(sequences(packed, 9, size))] == [[320] * size, last]
+        joined = rows_of(sequences(packed, pad_id=9, sequence_length=size))
+        assert [ids_of(row[2]) for row in joined] == [[320] * size, last]
 
 
 def test_similar_documents_are_packed_side_by_side(spark):

@@ -13,9 +13,9 @@ from steelyard.plans import plain_sql
 from tests.comparing import rows_of
 from tests.llm.corpus import by_id, doc, documents, numbered, prose, sql_rows
 
-ASSIGNMENT = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 PLAIN_RULES = [
-    ("assign", ASSIGNMENT, 2, 6),
+    ("assign", ASSIGN, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
@@ -38,7 +38,7 @@ def test_the_documents_have_the_spans_of_plain_sql(spark, data_dir):
 
 def test_base_spans_equal_those_of_separate_regular_expressions(spark):
     rng = random.Random(0)
-    pieces = ["token", "PassWord", "passwd", "API_key", "apikey", "ſecret", "=", ":", " = ", "'", '"']
+    pieces = ["token", "PassWord", "passwd", "API_key", "apikey", "ſecret", " = ", *"=:'\""]
     pieces += ["AKIA", "X7" * 4, "0f" * 6, "abc", "é", "\U0001f416", "\n", "token=", "secret:"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(3000)]
     texts += [None, "", "token=token: abcdefg", "0" * 12, "0" * 12, "token=" + "z" * 300_000]
@@ -51,7 +51,7 @@ def test_base_spans_equal_those_of_separate_regular_expressions(spark):
 def test_known_formats_are_found(spark):
     marks = "-" * 5
     examples = {
-        "private_key": f"{marks}BEGIN RSA PRIVATE KEY{marks}\nXX\n{marks}END RSA PRIVATE KEY{marks}",
+        "private_key": f"{marks}BEGIN EC PRIVATE KEY{marks}\nXX\n{marks}END EC PRIVATE KEY{marks}",
         "repository_token": "ghp_" + "X" * 36,
         "chat_token": "xoxb-" + "1-X" * 8,
         "payment_key": "sk_live_" + "X" * 24,

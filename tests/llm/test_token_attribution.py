@@ -18,7 +18,7 @@ from steelyard.llm.tokenizing import vocabulary_file
 from tests.comparing import physical_plan, rows_of
 from tests.llm.corpus import doc, documents, numbered, prose
 
-RANKS = "byte_bpe_50k.tiktoken"
+RANKS = vocabulary_file("byte_bpe_50k.tiktoken")
 
 
 @pytest.fixture(scope="module")
@@ -53,8 +53,10 @@ def test_counts_equal_a_character_by_character_attribution(spark, tokenizer, rul
     sections = [[{"name": "part", "text": part} for part in parts] for parts in cut]
     docs = spark.createDataFrame(pa.table({"doc_id": range(len(cut)), "parts": sections}))
 
-    counts = attribute_tokens(docs.coalesce(2), F.col("parts"), vocabulary_file(RANKS), rule)
-    expected = [(n, *row) for n, parts in enumerate(cut) for row in plain_counts(tokenizer, parts, rule)]
+    counts = attribute_tokens(docs.coalesce(2), F.col("parts"), RANKS, rule)
+    expected = [
+        (n, *row) for n, parts in enumerate(cut) for row in plain_counts(tokenizer, parts, rule)
+    ]
     assert rows_of(counts.drop("section")) == expected
     assert sum(row[-2] for row in expected) > 100
     assert "Exchange" not in physical_plan(counts)
@@ -62,7 +64,7 @@ def test_counts_equal_a_character_by_character_attribution(spark, tokenizer, rul
 
 def test_prose_is_cut_into_a_lead_and_paragraphs(spark):
     docs = numbered(spark, ["One. Two three\n\nfour"])
-    counts = attribute_tokens(docs, prose_sections(F.col("text")), vocabulary_file(RANKS))
+    counts = attribute_tokens(docs, prose_sections(F.col("text")), RANKS)
     assert [row[2:] for row in rows_of(counts)] == [
         ("lead", 0, 5, 2, 0, 7),
         ("paragraph", 5, 16, 4, 1, 7),
@@ -72,7 +74,7 @@ def test_prose_is_cut_into_a_lead_and_paragraphs(spark):
 
 def test_fields_keep_their_names_and_a_null_one_is_empty(spark):
     fields = field_sections({"title": F.col("lang"), "body": F.col("text")})
-    counts = attribute_tokens(documents(spark, [doc(1, "one two", None)]), fields, vocabulary_file(RANKS))
+    counts = attribute_tokens(documents(spark, [doc(1, "one two", None)]), fields, RANKS)
     assert [(row[2], row[5]) for row in rows_of(counts)] == [("title", 0), ("body", 3)]
 
 
@@ -80,11 +82,11 @@ def test_odd_rows(spark, tokenizer):
     long = prose(1, 200_000)
     rows = [doc(1, None), doc(2, ""), doc(3, long), doc(None, "a"), doc(4, "a"), doc(4, "a")]
     docs = documents(spark, [*rows, doc(5, " " * 1_200_000 + "a")])
-    counts = attribute_tokens(docs, prose_sections(F.col("text")), vocabulary_file(RANKS))
+    counts = attribute_tokens(docs, prose_sections(F.col("text")), RANKS)
     totals = dict(rows_of(counts.groupBy("doc_id").sum("n_tokens")))
     assert totals == {None: 1, 1: 0, 2: 0, 3: len(tokenizer.encode(long)), 4: 2, 5: 1_200_000}
 
     no_sections = F.slice(prose_sections(F.col("text")), 1, 0)
-    counts = attribute_tokens(documents(spark, rows[:2]), no_sections, vocabulary_file(RANKS))
+    counts = attribute_tokens(documents(spark, rows[:2]), no_sections, RANKS)
     assert rows_of(counts) == [(n, 0, None, 0, 0, 0, 0, 0) for n in (1, 2)]
-    assert rows_of(attribute_tokens(documents(spark, []), no_sections, vocabulary_file(RANKS))) == []
+    assert rows_of(attribute_tokens(documents(spark, []), no_sections, RANKS)) == []
