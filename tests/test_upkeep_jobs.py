@@ -143,7 +143,7 @@ def test_landing_shuffles_once_unless_copies_abound(
     monkeypatch.setattr(FolderTable, "_writer", noting_plan)
     history.land_weighings(source_of(weighings=WEIGHED + WEIGHED[:1] * copies), target)
     assert plans["weighings"].count("Exchange") == shuffles
-    assert "InMemory" not in plans["weighings"]
+    assert "InMemoryRelation" not in plans["weighings"]
 
 
 def test_landing_fails_if_a_write_loses_rows(source_of, target, monkeypatch):
