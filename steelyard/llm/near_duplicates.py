@@ -7,12 +7,12 @@ After Bawa, Condie and Ganesan, "LSH Forest" (2005). The steps are:
    order is followed down to the depth at which at most `leaf_size` documents share a prefix. Those
    are candidates, and so are neighbours in the order, which share the longest prefixes.
 3. Candidates are confirmed on their full sets, and the links are joined into components.
-4. Where a region had to be followed down, not all of its documents were compared. A prefix and
-   position filter (Xiao and others, 2008) finds every remaining link between their components.
+4. Where a region had to be followed down, not all of its documents were compared. `crowd_links`
+   finds every remaining link between their components.
 
 So a link is missed only if its documents share a root in no tree: with the defaults, five times in
 a million at the least similarity, and far less above it. The orders are cut by range, so that a
-large group spreads over tasks, and no step compares documents that it knows to be connected.
+large group spreads over tasks, and a document has a bounded number of candidates in each tree.
 """
 
 from __future__ import annotations
@@ -26,9 +26,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from steelyard.llm.crowds import crowd_links
 from steelyard.llm.texts import (
     Words,
     lists_of,
@@ -47,6 +48,9 @@ from steelyard.workspace import materialize, materialize_alone
 DIGITS = 4
 DIGIT_BITS = 16
 
+SKETCH = "n_shingles bigint, fingerprint binary, labels array<struct<root: bigint, branch: bigint>>"
+
+# How many Arrow batches of sorted labels a task looks at together.
 BATCHES_AT_ONCE = 32
 
 
@@ -80,8 +84,9 @@ def _groups(texts: DataFrame, forest: Forest) -> DataFrame:
     linked = connected_components(_confirmed(candidates, sets, forest.percent))
 
     crowded = candidates.where(F.col("b").isNull()).select(F.col("a").alias("vertex"))
-    crowd = sets.join(crowded.join(linked, "vertex", "left"), "vertex")
-    further = _confirmed(_crowd_candidates(crowd, forest.percent), sets, forest.percent)
+    so_far = F.coalesce("component", "vertex")
+    crowd = crowded.join(linked, "vertex", "left").withColumn("component", so_far)
+    further = crowd_links(crowd.join(sets, "vertex"), forest.percent)
     components = connected_components(linked.toDF("a", "b").unionByName(further))
 
     least = components.groupBy("component").agg(F.min("vertex").alias("least"))
@@ -101,8 +106,7 @@ def _once_per_id(texts: DataFrame, column: str) -> DataFrame:
 
 def _sketched(texts: DataFrame, forest: Forest) -> DataFrame:
     """Each document's `n_shingles`, `labels` and `vertex`: the least id with the same set."""
-    returns = "n_shingles bigint, fingerprint binary, labels array<struct<root: long, branch: long>>"
-    sketch = text_function(partial(_sketches, forest=forest), returns)
+    sketch = text_function(partial(_sketches, forest=forest), SKETCH)
     per_id = _once_per_id(texts.withColumn("sketch", sketch("text")), "sketch")
     sketches = materialize(per_id.select("doc_id", "sketch.*"), "sketches")
     copied = (
@@ -145,52 +149,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where((100 + percent) * common >= percent * sizes).select("a", "b")
 
 
-def _crowd_candidates(crowd: DataFrame, percent: int) -> DataFrame:
-    """All pairs from different components of `crowd` that may be linked.
-
-    Only shingles that occur in several components can be common to such a pair. Taken rarest first,
-    the pair's first common shingle must leave enough of them on both sides. That sets each of a
-    document's shingles a `reach`: the size of the largest partner that it could be the first for.
-    A document that merely shares a passage with others has no shingle in reach of any partner.
-    """
-    entries = crowd.select(
-        "vertex",
-        F.coalesce("component", "vertex").alias("component"),
-        F.size("shingles").cast("bigint").alias("size"),
-        "shingles",
-    ).select("vertex", "component", "size", F.explode("shingles").alias("shingle"))
-    is_bridge = F.min("component") != F.max("component")
-    bridges = entries.groupBy("shingle").agg(F.when(is_bridge, F.count("*")).alias("holders"))
-    commonest_first = Window.partitionBy("vertex").orderBy(F.desc("holders"), "shingle")
-    remaining, size = F.col("remaining").cast("bigint"), F.col("size")
-    prefixes = materialize(
-        summary_join(entries, bridges.dropna(), ["shingle"])
-        .withColumn("remaining", F.row_number().over(commonest_first))
-        .where(100 * remaining >= percent * size)
-        .withColumn("reach", F.floor(remaining * (100 + percent) / percent) - size)
-        .select("shingle", "component", "size", "reach", "vertex"),
-        "prefixes",
-    )
-
-    # The smaller side is met as classes first, so that a component's members are never paired up.
-    alike = ["shingle", "other_component", "other_size"]
-    smaller = prefixes.where(size <= F.col("reach")).toDF(*alike, "other_reach", "other")
-    classes = smaller.groupBy(*alike).agg(F.max("other_reach").alias("class_reach"))
-    return (
-        prefixes.join(classes, "shingle")
-        .where(F.col("component") != F.col("other_component"))
-        .where((F.col("other_size") <= F.least("size", "reach")) & (size <= F.col("class_reach")))
-        .join(smaller, alike)
-        .where(size <= F.col("other_reach"))
-        .select(*_ordered_pair(F.col("vertex"), F.col("other")))
-        .distinct()
-    )
-
-
-def _ordered_pair(one: Column, other: Column) -> tuple[Column, Column]:
-    return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
-
-
 def _shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
     """Per text, the sorted distinct 64-bit hashes of its shingles."""
     words = Words.of(pc.ascii_lower(texts))

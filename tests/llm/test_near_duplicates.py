@@ -3,7 +3,7 @@
 import random
 from itertools import combinations
 
-from steelyard.llm import queries
+from steelyard.llm import crowds, queries
 from steelyard.llm.near_duplicates import near_duplicate_groups
 from steelyard.plans import plain_sql
 from tests.comparing import rows_of
@@ -27,7 +27,9 @@ def test_the_documents_are_grouped_as_in_plain_sql(spark, data_dir):
     assert rows_of(query(spark, folder)) == sql_rows(folder, plain_sql(query))
 
 
-def test_crowds_chains_and_borderline_pairs_lose_no_link(spark):
+def test_crowds_chains_and_borderline_pairs_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "BLOCK_SHINGLES", 10_000)
+    monkeypatch.setattr(crowds, "SHINGLES_PER_PRODUCT", 100)
     rng = random.Random(0)
 
     def edited(base: list[str]) -> str:
@@ -37,9 +39,15 @@ def test_crowds_chains_and_borderline_pairs_lose_no_link(spark):
             copy[at : at + 1] = rng.choice([[], [f"typo{rng.random()}"]])
         return " ".join(copy)
 
+    def mistyped(base: list[str]) -> str:
+        typos = {at: f"typo{rng.random()}" for at in rng.sample(range(5, 145, 5), 4)}
+        return " ".join(typos.get(at, word) for at, word in enumerate(base))
+
     numbers = [str(n) for n in range(2000)]
     texts = [edited(words(1, 120)) for _ in range(600)]
     texts += [" ".join(words(2, 60) + words(n, n % 25)) for n in range(100, 300)]
+    # Each of these is linked to their original, and hardly to any other.
+    texts += [" ".join(words(8, 150))] + [mistyped(words(8, 150)) for _ in range(300)]
     texts += [" ".join(numbers[n : n + 100]) for n in range(0, 400, 10)]
     texts += [" ".join(numbers[1000 : 1000 + n]) for n in (79, 104)]
     texts += [" ".join(numbers[1500 : 1500 + n]) for n in (78, 104)]
