@@ -1,19 +1,19 @@
 """The audit trail: every version of every weighing, so that a corrected one can still be shown."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steelyard.jobs.intake import untaken_rows
+from steelyard.operators.joins import near_ids
 from steelyard.operators.versions import ORIGINAL, VALUES, weighing_versions
 from steelyard.sinks.folder import FolderTarget
 from steelyard.sources import Source
 from steelyard.sources.schemas import WEIGHING_CHANGES, WEIGHINGS, Table
+from steelyard.workspace import materialize
 
-# Ids rise with arrival, so a load touches few ranges of 2**22 ids. A range has a lane to itself
-# until the lanes are used up, which bounds the number of folders.
-RANGE_BITS = 22
-LANES = 4096
-
+# Both tables are sorted, so that a look-up skips the pages of other weighings.
 VERSIONS = Table(
     "weighing_versions",
     {
@@ -23,11 +23,11 @@ VERSIONS = Table(
         "from_change_id": "bigint",
         "to_change_id": "bigint",
         **{name: WEIGHINGS.columns[name] for name in VALUES},
-        "lane": "int",
+        "report_date": "date",
     },
-    split_by="lane",
+    sorted_by=("weighing_id",),
 )
-TAKEN_CHANGES = Table("taken_changes", {**WEIGHING_CHANGES.columns, "lane": "int"}, split_by="lane")
+TAKEN_CHANGES = replace(WEIGHING_CHANGES, name="taken_changes", sorted_by=("weighing_id",))
 
 
 def keep_audit_trail(source: Source, target: FolderTarget) -> DataFrame:
@@ -43,20 +43,25 @@ def update_versions(weighings: DataFrame, changes: DataFrame, target: FolderTarg
     """Take some `weighings` and `changes` into the audit trail, and give the trail.
 
     A change that alters nothing now may do so once an earlier one arrives. So all changes are kept,
-    and the touched lanes are derived from them anew. Loads may repeat, overlap or be late.
+    and the versions of this load's weighings are derived from them anew. Loads may repeat, overlap
+    or be late. Only the dates of those versions are rewritten.
     """
-    taken, versions = target.table(TAKEN_CHANGES), target.table(VERSIONS)
-    taken.append_new(_with_lane(changes), ["change_id"])
-    ids = weighings.select("weighing_id").union(changes.select("weighing_id"))
-    lanes = VERSIONS.partitions_of(_with_lane(ids))
-
-    def derived(stored: DataFrame) -> DataFrame:
-        known = stored.where(F.col("version_kind") == ORIGINAL).select(*WEIGHINGS.columns)
-        return _with_lane(weighing_versions(known.unionByName(weighings), taken.read(lanes)))
-
-    versions.revise(lanes, derived)
-    return versions.read().drop("lane")
+    taken, trail = target.table(TAKEN_CHANGES), target.table(VERSIONS)
+    taken.append_new(changes, ["change_id"])
+    trail.recover()
+    loaded = weighings.select("weighing_id").union(changes.select("weighing_id"))
+    ids = materialize(loaded.distinct(), "loaded-ids")
 
+    def of_load(rows: DataFrame) -> DataFrame:
+        related = near_ids(rows, ids, "weighing_id").join(ids, "weighing_id", "semi")
+        return materialize(related, "related")
 
-def _with_lane(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("lane", F.pmod(F.shiftright("weighing_id", RANGE_BITS), LANES))
+    outdated = of_load(trail.read())
+    known = outdated.where(F.col("version_kind") == ORIGINAL).select(*WEIGHINGS.columns)
+    versions = weighing_versions(known.unionByName(weighings), of_load(taken.read()))
+    renewed = materialize(versions, "renewed")
+    trail.revise(
+        VERSIONS.partitions_of(outdated.unionByName(renewed)),
+        lambda stored: stored.join(ids, "weighing_id", "anti").unionByName(renewed),
+    )
+    return trail.read().drop("report_date")

@@ -13,10 +13,10 @@ ORIGINAL = "original"
 
 
 def weighing_versions(weighings: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row per weighing and `version_no`, which held `from_change_id` `to_change_id`.
+    """One row per weighing and `version_no`, with the changes that began and ended it.
 
-    A change that alters nothing makes no version, and a deleted version has no values. Copies count
-    once. Only the weighings that have changes are put in order.
+    A change that alters nothing makes no version. A deleted version has no values, and the
+    `report_date` of the one before. Copies count once. Only changed weighings are put in order.
     """
     state, no_change = F.struct(*VALUES), F.lit(None).cast("bigint").alias("from_change_id")
     changed_ids = changes.select("weighing_id", F.lit(True).alias("changed")).distinct()
@@ -29,7 +29,8 @@ def weighing_versions(weighings: DataFrame, changes: DataFrame) -> DataFrame:
     only = unchanged.withColumns({"version_no": F.lit(1), "version_kind": F.lit(ORIGINAL)})
     versions = _numbered(materialize(changed.union(later), "states"))
     return versions.unionByName(only.distinct(), allowMissingColumns=True).select(
-        "weighing_id", "version_no", "version_kind", "from_change_id", "to_change_id", "state.*"
+        *("weighing_id", "version_no", "version_kind", "from_change_id", "to_change_id", "state.*"),
+        F.coalesce("state.dt_created", "time_before").cast("date").alias("report_date"),
     )
 
 
@@ -46,7 +47,8 @@ def _numbered(states: DataFrame) -> DataFrame:
     versions = (
         in_order.running(states, before={"previous": greatest(F.struct("from_change_id", "state"))})
         .where(~before.eqNullSafe(F.col("state")))
-        .select(*states.columns, kind.alias("version_kind"))
+        .withColumns({"version_kind": kind, "time_before": before.dt_created})
+        .drop("previous")
     )
     return in_order.running(
         materialize(versions, "versions"),

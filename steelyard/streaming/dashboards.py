@@ -35,9 +35,9 @@ LIVE_AGREEMENT = Table(
     },
 )
 
-# A date's elements are kept in lanes, each of which holds ranges of 2**14 successive ids. Ids are
+# A date's elements are kept in lanes, each of which holds ranges of 2**22 successive ids. Ids are
 # handed out over time, so a batch touches few lanes.
-RANGE_BITS = 14
+RANGE_BITS = 22
 LANES_PER_DATE = 256
 TWIN_WEIGHTS = Table(
     "live_lane_weights",

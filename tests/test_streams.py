@@ -70,7 +70,7 @@ def test_a_batch_leaves_other_dates_alone(arrive, target, name):
 @pytest.mark.parametrize(
     ("name", "side_table", "far"),
     [
-        ("agreement", TWIN_WEIGHTS, weighing(1, 100_000, 49, "04-14 08:00")),
+        ("agreement", TWIN_WEIGHTS, weighing(1, 10_000_000, 49, "04-14 08:00")),
         ("unpartnered", CLEARED_SPANS, weighing(1, 7, 49, "04-14 06:30")),
         ("activity", ACTIVITY_CELLS, weighing(1, 7, 49, "04-01 08:00")),
     ],
