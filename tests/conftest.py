@@ -18,6 +18,14 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The tests run thousands of small jobs. These settings spare each some fixed costs:
+        # compiling the same code again, checksum files, and remembering finished work.
+        "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         # Some tests make a stage lose its input many times over.
         "spark.stage.maxConsecutiveAttempts": "20",
         # A zone with daylight saving, so that any dependence on the session's zone shows.
