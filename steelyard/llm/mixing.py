@@ -32,9 +32,9 @@ class Mixture:
     """A tree, its weights and the limits of a mix.
 
     `levels` are the columns that give a document's path; null is a name like any other. `weights`
-    maps paths, in which `ANY` fits every name, to a node's weight among its siblings. The last entry
-    that fits counts, the default is 1, and 0 leaves a branch out. No leaf is asked for more than
-    `max_epochs` times its tokens.
+    maps paths, in which `ANY` fits every name, to a node's weight among its siblings. The last
+    entry that fits counts, the default is 1, and 0 leaves a branch out. No leaf is asked for more
+    than `max_epochs` times its tokens.
     """
 
     levels: Sequence[str | Column]
@@ -47,21 +47,22 @@ class Mixture:
     ) -> DataFrame:
         """Divide `budget` tokens, by default that `share` of all `tokens`, among the leaves.
 
-        A leaf's row has its `path`, its `supply` and `budget` of tokens, its `whole_epochs`, and the
-        `last_lot` of its prefix. The prefix is the shortest that reaches the budget. A budget beyond
-        what the tree can supply takes all there is.
+        A leaf's row has its `path`, its `supply` and `budget` of tokens, its `whole_epochs`, and
+        the `last_lot` of its prefix. The prefix is the shortest that reaches the budget, so a long
+        document can overshoot it. A budget beyond what the tree can supply takes all there is.
 
         Null tokens count as 0. Rows of a leaf that share a `doc_id`, null included, all count and
         are taken or left together. Other columns are ignored; no rows give no leaves.
         """
 
         def build() -> DataFrame:
-            sized = docs.select(self._path(), "doc_id", F.coalesce(tokens, F.lit(0)).alias("tokens"))
+            sized = docs.select(self._path(), "doc_id", F.zeroifnull(tokens).alias("tokens"))
             per_id = sized.groupBy("path", "doc_id").agg(F.sum("tokens").alias("tokens"))
             sizes = materialize(per_id, "sizes")
-            supplies = sizes.groupBy("path").agg(F.sum("tokens").alias("supply"))
-            wanted = F.floor(F.sum("supply") * share) if budget is None else F.lit(budget)
-            leaves = self._budgets(materialize(supplies, "supplies"), wanted)
+            per_leaf = sizes.groupBy("path").agg(F.sum("tokens").alias("supply"))
+            supplies = materialize(per_leaf, "supplies")
+            supply = supplies.agg(F.sum("supply")).first()[0] or 0
+            leaves = self._budgets(supplies, int(share * supply) if budget is None else budget)
             return self._with_prefixes(materialize(leaves, "budgets"), sizes)
 
         return materialize_alone(docs.sparkSession, build, "mixture")
@@ -91,13 +92,12 @@ class Mixture:
                 weight = F.when(_all(fits), float(given)).otherwise(weight)
         return weight
 
-    def _budgets(self, supplies: DataFrame, wanted: Column) -> DataFrame:
+    def _budgets(self, supplies: DataFrame, budget: int) -> DataFrame:
         depths = range(1, len(self.levels) + 1)
         leaves = supplies.where(_all([self._weight(depth) > 0 for depth in depths]))
         leaves = leaves.where(F.col("supply") > 0)
         capacity = F.sum(F.floor(F.col("supply") * self.max_epochs)).alias("capacity")
-        root = F.array().cast("array<string>")
-        budgets = supplies.agg(root.alias("path"), wanted.cast("bigint").alias("budget"))
+        budgets = None
         for depth in depths:
             nodes = (
                 leaves.groupBy(F.slice("path", 1, depth).alias("path"))
@@ -105,7 +105,10 @@ class Mixture:
                 .withColumn("parent", F.slice("path", 1, depth - 1))
                 .withColumn("weight", self._weight(depth))
             )
-            budgets = _divide(nodes.join(budgets.toDF("parent", "available"), "parent"))
+            if budgets is None:
+                budgets = _divide(nodes.withColumn("available", F.lit(budget)))
+            else:
+                budgets = _divide(nodes.join(budgets.toDF("parent", "available"), "parent"))
         whole_epochs = F.expr("budget DIV supply").cast("int")
         return leaves.join(budgets, "path").withColumn("whole_epochs", whole_epochs)
 
