@@ -28,6 +28,9 @@ SETTLED = 0.02
 # The share of normally distributed points that the last, reweighted estimate takes in.
 REWEIGHTED_SHARE = 0.975
 
+# An estimate is a wide row, so no more than these are broadcast.
+BROADCAST_ESTIMATES = 100_000
+
 
 def chi_square_quantile(share: float, freedom: int) -> float:
     return freedom * _cube_root_of_chi_square(freedom).inv_cdf(share) ** 3
@@ -82,7 +85,7 @@ class RobustScatter:
         self, points: DataFrame, estimates: DataFrame, keys: Sequence[str] = ("cohort",)
     ) -> DataFrame:
         """`points` with their estimate and squared Mahalanobis `distance`; null without either."""
-        rows = counted_join(points, estimates, keys, "left")
+        rows = counted_join(points, estimates, keys, "left", BROADCAST_ESTIMATES)
         for i in self._axes:
             explained = "".join(f" - factor_{i}_{j} * white_{j}" for j in range(i))
             white = F.expr(f"(point[{i}] - mean_{i}{explained}) / factor_{i}_{i}")
