@@ -18,7 +18,7 @@ from steelyard.workspace import materialize
 
 # A block holds about so many shingles, or so many documents if they are short.
 BLOCK_SHINGLES = 1 << 19
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 1024
 
 SHINGLES_PER_PRODUCT = 2048
 

@@ -16,10 +16,19 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1024
 
+# A batch is held several times outside the heap. Spark's default size is eight times this.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 # An odd multiplier with well-spread bits: 2**64 over the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in batches of `BATCH_BYTES`, unless the session sets a size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def row_slices(sizes: np.ndarray, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of at most `SLICE_ROWS` rows whose `sizes` sum to about `slice_bytes`."""
     slice_of_row = offsets_of(sizes + slice_bytes // SLICE_ROWS)[:-1] // slice_bytes
@@ -37,6 +46,7 @@ def text_function(
     compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
     """The column function that applies `compute` to slices of a text column."""
+    prefer_small_batches(SparkSession.active())
 
     def over_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for part in text_slices(texts, slice_bytes)])
