@@ -23,7 +23,9 @@ def text_statistics(docs: DataFrame, *carried: str | Column) -> DataFrame:
         text.alias("text"),
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-    ).withColumn("windows", _sorted_windows(F.col("words")))
+    )
+    parts = parts.withColumn("keys", _sorted_keys(F.col("words")))
+    parts = parts.withColumn("windows", _windows_that_may_repeat(F.col("words"), F.col("keys")))
     counts = {
         "n_words": F.size("words"),
         "n_distinct_words": F.size(F.array_distinct("words")),
@@ -44,18 +46,34 @@ def share(part: str, whole: str) -> Column:
     return F.col(part) / F.greatest(whole, F.lit(1))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Each three-word `window` with the number `at` of its first word, equal windows together.
+def _window(words: Column, at: Column) -> list[Column]:
+    return [F.get(words, at + word) for word in range(3)]
 
-    Windows are ordered by their hash first, which spares most comparisons of strings.
+
+def _sorted_keys(words: Column) -> Column:
+    """A number per three-word window: its hash in the high half, its position in the low one."""
+
+    def key(_: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(*_window(words, at)).cast("bigint"), 32) + at
+
+    return F.sort_array(F.transform(F.slice(words, 3, F.size(words)), key))
+
+
+def _windows_that_may_repeat(words: Column, keys: Column) -> Column:
+    """Each `window` that shares its hash with another, and where it is `at`; equal ones together.
+
+    These are few, so only they are compared as strings.
     """
 
-    def window(three: Column, at: Column) -> Column:
-        return F.struct(F.hash(three).alias("hash"), three.alias("window"), at.alias("at"))
+    def shares_hash(key: Column, index: Column) -> Column:
+        before, after = (F.shiftright(F.get(keys, index + step), 32) for step in (-1, 1))
+        return (F.shiftright(key, 32) == before) | (F.shiftright(key, 32) == after)
+
+    def window(key: Column) -> Column:
+        at = key.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_window(words, at)).alias("window"), at.alias("at"))
 
-    count = F.greatest(F.size(words) - 2, F.lit(0))
-    threes = F.arrays_zip(*[F.slice(words, start, count) for start in (1, 2, 3)])
-    return F.sort_array(F.transform(threes, window))
+    return F.sort_array(F.transform(F.filter(keys, shares_hash), window))
 
 
 def _words_in_repeats(windows: Column) -> Column:
