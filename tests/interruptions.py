@@ -1,6 +1,7 @@
-"""Stopping a job at a chosen write, as the loss of its process would."""
+"""Stopping a job at a chosen write or taking its shuffle output, as a lost process would."""
 
 import os
+import threading
 from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -39,6 +40,26 @@ def interrupted_at(table, *, written: bool = False, losing_partitions: bool = Fa
         yield
 
 
+@contextmanager
+def losing_shuffle_output(spark, times: int = 12, every_seconds: float = 0.25):
+    """Inside the block, all shuffle output goes missing so many `times`."""
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    executor, finished = spark.conf.get("spark.executor.id"), threading.Event()
+
+    def lose() -> None:
+        for _ in range(times):
+            if not finished.wait(every_seconds):
+                tracker.removeOutputsOnExecutor(executor)
+
+    losses = threading.Thread(target=lose)
+    losses.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        losses.join()
+
+
 def files_of(target, table, *partitions) -> set[str]:
     """The files of a stored table, or of some dates. A rewrite would give them new names."""
     files = target.table(table).read().inputFiles()

@@ -1,31 +1,10 @@
 """Results stay right when shuffle output goes missing, as it does when an executor is lost."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from steelyard.plans import named_queries, plain_sql
 from tests.comparing import assert_matches_sql
-
-
-@contextmanager
-def losing_shuffle_output(spark, times: int = 12, every_seconds: float = 0.25):
-    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    executor, finished = spark.conf.get("spark.executor.id"), threading.Event()
-
-    def lose() -> None:
-        for _ in range(times):
-            if not finished.wait(every_seconds):
-                tracker.removeOutputsOnExecutor(executor)
-
-    losses = threading.Thread(target=lose)
-    losses.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        losses.join()
+from tests.interruptions import losing_shuffle_output
 
 
 @pytest.mark.parametrize(
