@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from steelyard.llm.sorted_arrays import SortedArrays
 from steelyard.workspace import materialize
 
 # A window reaches so many radii to each side. Near this width a collision tells the most.
@@ -116,32 +117,6 @@ def _directions(length: int, hashing: Hashing) -> np.ndarray:
     return bases.transpose(0, 2, 1).reshape(-1, length)[: hashing.projections] * math.sqrt(length)
 
 
-class _SortedArrays:
-    """One sorted array per projection, and each vector's place in each of them."""
-
-    def __init__(self, projected: np.ndarray):
-        order = np.argsort(projected, axis=1)
-        self._sorted = np.take_along_axis(projected, order, axis=1)
-        self._places = np.empty(order.shape, np.min_scalar_type(order.shape[1]))
-        np.put_along_axis(self._places, order, np.arange(order.shape[1]), axis=1)
-        self._from_start = np.empty_like(self._places)
-        self._inside = np.empty(order.shape, bool)
-
-    def windows(self, centres: np.ndarray, reach: np.ndarray) -> np.ndarray:
-        """Per query, the first place and the end of its window in each array."""
-        bounds = [
-            np.searchsorted(values, [centre - reach, centre + reach])
-            for values, centre in zip(self._sorted, centres)
-        ]
-        return np.array(bounds, self._places.dtype).T
-
-    def collisions(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """In how many windows each vector lies. A place before the start wraps around."""
-        np.subtract(self._places, starts[:, None], out=self._from_start)
-        np.less(self._from_start, (ends - starts)[:, None], out=self._inside)
-        return self._inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(starts)))
-
-
 def _search(block: pa.Table, shard: pa.Table, k: int, hashing: Hashing) -> pa.Table:
     """The `k` nearest found in one shard for each query of one block."""
     found = {"query_id": [], "vec_id": [], "score": []}
@@ -149,18 +124,19 @@ def _search(block: pa.Table, shard: pa.Table, k: int, hashing: Hashing) -> pa.Ta
     if not len(block) or not len(shard):
         return schema.empty_table()
     queries, vectors = _Vectors(block, hashing), _Vectors(shard.sort_by("vec_id"), hashing)
-    arrays, threshold = _SortedArrays(vectors.projected), hashing.threshold
+    arrays, threshold = SortedArrays(vectors.projected), hashing.threshold
 
     radii = dict.fromkeys(range(len(block)), FIRST_RADIUS)
     while radii:
         reach = WINDOW_RADII * np.array(list(radii.values()))
-        windows = arrays.windows(queries.projected[:, list(radii)], reach)
-        for (query, radius), window in zip(list(radii.items()), windows):
-            others = np.flatnonzero(vectors.ids != queries.ids[query])
-            collisions = arrays.collisions(*window)[others]
-            frequent, wanted = others[collisions >= threshold], min(k, len(others))
+        counted = arrays.collisions(queries.projected[:, list(radii)], reach)
+        for (query, radius), collisions in zip(list(radii.items()), counted):
+            is_other = vectors.ids != queries.ids[query]
+            frequent = np.flatnonzero((collisions >= threshold) & is_other)
+            wanted = min(k, np.count_nonzero(is_other))
             if len(frequent) < wanted:
-                radii[query] *= _growth(np.sort(collisions)[-wanted] / hashing.projections)
+                nearest = np.partition(collisions[is_other].astype(np.int32), -wanted)[-wanted]
+                radii[query] *= _growth(nearest / hashing.projections)
                 continue
             products = (vectors.values[frequent] * queries.values[query]).sum(axis=1)
             cosines = products / (vectors.norms[frequent] * queries.norms[query])
@@ -170,7 +146,7 @@ def _search(block: pa.Table, shard: pa.Table, k: int, hashing: Hashing) -> pa.Ta
                 radii[query] = farthest
                 continue
             del radii[query]
-            found["query_id"] += [queries.ids[query]] * len(best)
+            found["query_id"] += [int(queries.ids[query])] * len(best)
             found["vec_id"] += vectors.ids[frequent[best]].tolist()
             found["score"] += cosines[best].tolist()
     return pa.table(found, schema)

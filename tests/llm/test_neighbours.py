@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from steelyard.llm import queries
 from steelyard.llm.neighbours import Hashing, nearest_neighbours
+from steelyard.llm.sorted_arrays import SortedArrays
 from tests.comparing import rows_of
 
 
@@ -46,6 +47,22 @@ def test_recall_over_several_shards_and_blocks_of_clustered_vectors(spark, lengt
     assert recall(rows_of(found), values, 10) >= 0.95
 
 
+@pytest.mark.parametrize("projections", [1, 2, 3, 7, 192, 256, 300])
+@pytest.mark.parametrize("size", [1, 64, 333])
+def test_collisions_equal_a_plain_count_and_pages_lose_none(projections, size):
+    random = np.random.default_rng(0)
+    projected, centres = (random.integers(20, size=(projections, n)) for n in (size, 70))
+    reach = np.arange(70) % 21
+    distances = np.abs(projected[:, None, :] - centres[:, :, None])
+    plain = (distances <= reach[:, None]).sum(axis=0)
+
+    def counted(pages: int) -> np.ndarray:
+        return np.array(list(SortedArrays(projected, pages).collisions(centres, reach)))
+
+    assert (counted(pages=size) == plain).all()
+    assert (counted(pages=8) >= plain).all()
+
+
 def test_ties_go_to_the_smaller_id(spark):
     rows = vectors(spark, [(n, [0.1, 0.7, -0.3]) for n in range(900)])
     found = nearest_neighbours(rows, rows.where("vec_id = 2"), 3, Hashing(shard_rows=200))
