@@ -2,8 +2,9 @@
 
 After Wang and Manning, "Baselines and Bigrams" (2012). The n-grams are hashed into buckets, and
 the toxic and the clean documents that hold each bucket are counted. The buckets whose counts differ
-beyond chance become features. A feature is the root of the n-gram's density in the text, times its
-log-count ratio, and a logistic regression weighs the features.
+beyond chance become features. A feature is the logarithm of the n-gram's density in the text, times
+its log-count ratio, and a logistic regression weighs the features. Its lasso penalty removes the
+n-grams that a few long toxic texts share by accident.
 """
 
 from __future__ import annotations
@@ -54,7 +55,10 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is toxic. Null counts as the empty text."""
+        """The probability that the whole text is toxic, if toxic texts were as common as clean.
+
+        Null counts as the empty text.
+        """
 
         def probabilities(texts: pa.Array) -> pa.Array:
             margins = _densities(texts, self.buckets) @ (self.ratios * self.weights)
@@ -68,13 +72,15 @@ def fit_toxicity(
     labels: DataFrame,
     sample_rows: int = 20_000,
     max_features: int = 4_096,
+    lasso: float = 0.5,
     ridge: float = 0.3,
 ) -> ToxicityModel:
     """Learn from `docs` (`doc_id`, `text`) and `labels` (`doc_id`, `label`; 1 is toxic).
 
     At most `sample_rows` labelled documents are used, so the matrix that is collected for the fit
     has at most `sample_rows` by `max_features` cells. `labelled_sample` says how nulls and repeats
-    count; other columns are ignored. Without any example, every text scores one half.
+    count; other columns are ignored. Both classes weigh the same in the fit, however rare one is.
+    Without any example, every text scores one half.
     """
     tasks = math.ceil(sample_rows / SAMPLE_ROWS_PER_TASK)
     with work_scope(docs.sparkSession):
@@ -98,7 +104,10 @@ def fit_toxicity(
         pc.list_flatten(examples["cells.density"]).to_numpy() * ratios[features],
         (len(examples), len(buckets)),
     )
-    weights, intercept = fit_logistic(scaled, examples["label"].to_numpy(), ridge=ridge, steps=150)
+    classes = examples["label"].to_numpy()
+    sizes = np.bincount(classes, minlength=2)
+    balance = sizes.max() / sizes[classes]
+    weights, intercept = fit_logistic(scaled, classes, balance, lasso, ridge, steps=150)
     return ToxicityModel(buckets, ratios, weights, intercept)
 
 
@@ -144,7 +153,7 @@ def _telling_buckets(holders: pa.Table, most: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _densities(texts: pa.Array, buckets: np.ndarray) -> SparseMatrix:
-    """Texts by features: the root of each feature's count per thousand characters."""
+    """Texts by features: the logarithm of one plus the count per thousand characters."""
     feature_from_one = np.zeros(1 << BUCKET_BITS, np.min_scalar_type(len(buckets)))
     feature_from_one[buckets] = np.arange(1, len(buckets) + 1)
     cells = []
@@ -155,7 +164,7 @@ def _densities(texts: pa.Array, buckets: np.ndarray) -> SparseMatrix:
     distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, features = np.divmod(distinct, max(len(buckets), 1))
     thousands = (pc.utf8_length(texts).to_numpy() + ADDED_CHARACTERS) / 1000
-    densities = np.sqrt(counts / thousands[rows])
+    densities = np.log1p(counts / thousands[rows])
     return SparseMatrix(rows, features, densities, (len(texts), len(buckets)))
 
 
