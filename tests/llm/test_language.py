@@ -1,6 +1,7 @@
 """Language models against a plain Kneser-Ney, on held-out documents and on odd rows."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -79,3 +80,17 @@ def test_languages_that_tie_go_by_name(spark):
 def test_nothing_to_learn_from(spark):
     found = identified(fit_languages(documents(spark, [])), numbered(spark, ["text", None]))
     assert rows_of(found) == [(n, "und", None, 0.0, True) for n in (0, 1)]
+
+
+def test_a_large_alphabet_does_not_crowd_small_languages_out_of_the_models(spark):
+    # Random ideographs stand in for a large language with very many rare pairs of letters.
+    ideographs, rng = [chr(0x4E00 + n) for n in range(300)], random.Random(0)
+    known = [doc(n, "".join(rng.choices(ideographs, k=2000)), "zh") for n in range(40)]
+    known += [doc(n, prose(n, 80, lang), lang) for lang in ("en", "de") for n in range(20)]
+    texts = numbered(spark, [prose(99, 80, "en"), prose(99, 80, "de"), "".join(ideographs)])
+    whole, pruned = (
+        rows_of(identified(fit_languages(documents(spark, known), max_grams=most), texts))
+        for most in (1_000_000, 15_000)
+    )
+    assert [row[1] for row in pruned] == ["en", "de", "zh"]
+    assert [row[2] for row in pruned[:2]] == pytest.approx([row[2] for row in whole[:2]])
