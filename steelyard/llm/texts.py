@@ -1,6 +1,7 @@
 """Texts inside a task: cut into slices of bounded size and laid out as flat arrays.
 
-A text is never cut, so a task's memory follows its longest text and not its number of rows.
+A slice holds whole texts, so a task's memory follows its longest text and not its number of rows.
+Work that needs several arrays per character goes through a long text in `stretches`.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1024
 
+# A slice of ordinary texts fits in one stretch.
+STRETCH_CHARACTERS = SLICE_BYTES * 5 // 4
+
 # A batch is held several times outside the heap. Spark's default size is eight times this.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
@@ -90,6 +94,17 @@ def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return points, owners_of(np.fromiter(map(len, texts), np.int64, len(texts)))
 
 
+def stretches(
+    texts: Sequence[str], size: int, overlap: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """`code_points` for `size` characters at a time, and for the `overlap` that follows them."""
+    joined, offsets = "".join(texts), offsets_of([len(text) for text in texts])
+    for start in range(0, len(joined), size):
+        end = start + size + overlap
+        points = np.frombuffer(joined[start:end].encode("utf-32-le"), np.uint32)
+        yield points, owners_of(np.diff(offsets.clip(start, end)))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit numbers."""
     values = (values ^ (values >> np.uint64(32))) * GOLDEN

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from steelyard.llm.learning import SparseMatrix, fit_logistic, labelled_sample, sigmoid
 from steelyard.llm.texts import (
     GOLDEN,
-    code_points,
+    STRETCH_CHARACTERS,
     lists_of,
+    stretches,
     strings_of,
     struct_of,
     text_function,
@@ -111,17 +112,34 @@ def fit_toxicity(
     return ToxicityModel(buckets, ratios, weights, intercept)
 
 
-def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per n-gram length: each window's text, its bucket, and whether it stays within that text."""
-    points, rows = code_points([f" {text.lower()} " for text in strings_of(texts)])
-    hashes = np.zeros(len(points) + 1, np.uint64)
-    for length in range(1, GRAM_LENGTHS.stop):
-        hashes = hashes[:-1]
-        hashes += points[length - 1 :]
-        hashes *= GOLDEN
-        if length in GRAM_LENGTHS:
-            buckets = (hashes >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
-            yield rows[length - 1 :], buckets, rows[: len(hashes)] == rows[length - 1 :]
+def _grams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per stretch and n-gram length: that length, and each window's text, bucket and validity.
+
+    A window is valid if it starts within the stretch and stays within its text.
+    """
+    padded = [f" {text.lower()} " for text in strings_of(texts)]
+    for points, rows in stretches(padded, STRETCH_CHARACTERS, max(GRAM_LENGTHS) - 1):
+        hashes = np.zeros(len(points) + 1, np.uint64)
+        for length in range(1, GRAM_LENGTHS.stop):
+            hashes = hashes[:-1]
+            hashes += points[length - 1 :]
+            hashes *= GOLDEN
+            if length in GRAM_LENGTHS:
+                buckets = (hashes >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
+                valid = rows[: len(hashes)] == rows[length - 1 :]
+                valid[STRETCH_CHARACTERS:] = False
+                yield length, rows[length - 1 :], buckets, valid
+
+
+def _held_buckets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Each bucket once for each text and n-gram length that holds it, in however many stretches."""
+    counted = dict.fromkeys(GRAM_LENGTHS, np.empty(0, np.int64))
+    for length, rows, buckets, valid in _grams(texts):
+        held = np.sort((rows.astype(np.int64) << BUCKET_BITS | buckets)[valid])
+        once = held[np.diff(held, prepend=-1) != 0]
+        new = np.setdiff1d(once, counted[length], assume_unique=True)
+        counted[length] = np.concatenate([counted[length], new])
+        yield new & ((1 << BUCKET_BITS) - 1)
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,10 +148,8 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for label, counts in enumerate(holders):
             for texts in text_slices(batch["text"].filter(pc.equal(batch["label"], label))):
-                for rows, buckets, inside in _grams(texts):
-                    held = np.sort((rows.astype(np.int64) << BUCKET_BITS | buckets)[inside])
-                    once = held[np.diff(held, prepend=-1) != 0]
-                    np.add.at(counts, once & (len(counts) - 1), np.int32(1))
+                for buckets in _held_buckets(texts):
+                    np.add.at(counts, buckets, np.int32(1))
     seen = np.flatnonzero(holders.any(axis=0))
     yield pa.record_batch([seen.astype(np.int32), *holders[:, seen]], ["bucket", "clean", "toxic"])
 
@@ -156,15 +172,15 @@ def _densities(texts: pa.Array, buckets: np.ndarray) -> SparseMatrix:
     """Texts by features: the logarithm of one plus the count per thousand characters."""
     feature_from_one = np.zeros(1 << BUCKET_BITS, np.min_scalar_type(len(buckets)))
     feature_from_one[buckets] = np.arange(1, len(buckets) + 1)
-    cells = []
-    for rows, found, inside in _grams(texts):
+    counts = np.zeros((len(texts), len(buckets)), np.uint32)
+    for _, rows, found, valid in _grams(texts):
         features = feature_from_one[found]
-        hits = np.flatnonzero((features > 0) & inside)
-        cells.append(rows[hits].astype(np.int64) * len(buckets) + features[hits] - 1)
-    distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
-    rows, features = np.divmod(distinct, max(len(buckets), 1))
+        hits = np.flatnonzero((features > 0) & valid)
+        cells = rows[hits].astype(np.int64) * len(buckets) + features[hits] - 1
+        np.add.at(counts.ravel(), cells, np.uint32(1))
+    rows, features = np.divmod(np.flatnonzero(counts > 0), max(len(buckets), 1))
     thousands = (pc.utf8_length(texts).to_numpy() + ADDED_CHARACTERS) / 1000
-    densities = np.log1p(counts / thousands[rows])
+    densities = np.log1p(counts[rows, features] / thousands[rows])
     return SparseMatrix(rows, features, densities, (len(texts), len(buckets)))
 
 
