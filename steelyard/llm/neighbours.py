@@ -11,8 +11,11 @@ one shard for one block, so neither equal vectors nor the size of the table can
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,10 @@ WINDOW_RADII = 1.4
 FIRST_RADIUS = 0.5
 LEAST_GROWTH, MOST_GROWTH = 1.05, 3.0
 
+# A block's first queries are its pilots. The others skip the narrow windows, and start at the
+# radius that was enough for this share of the pilots.
+PILOT_QUERIES, PILOT_QUANTILE = 32, 0.75
+
 
 @dataclass(frozen=True)
 class Hashing:
@@ -117,39 +124,65 @@ def _directions(length: int, hashing: Hashing) -> np.ndarray:
     return bases.transpose(0, 2, 1).reshape(-1, length)[: hashing.projections] * math.sqrt(length)
 
 
+class _Answer(NamedTuple):
+    """A query's row, the rows and cosines of its nearest vectors, and the farthest's distance."""
+
+    query: int
+    rows: np.ndarray
+    cosines: np.ndarray
+    distance: float
+
+
 def _search(block: pa.Table, shard: pa.Table, k: int, hashing: Hashing) -> pa.Table:
     """The `k` nearest found in one shard for each query of one block."""
-    found = {"query_id": [], "vec_id": [], "score": []}
-    schema = pa.schema(zip(found, (pa.int64(), pa.int64(), pa.float64())))
+    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
     if not len(block) or not len(shard):
         return schema.empty_table()
-    queries, vectors = _Vectors(block, hashing), _Vectors(shard.sort_by("vec_id"), hashing)
-    arrays, threshold = SortedArrays(vectors.projected), hashing.threshold
-
-    radii = dict.fromkeys(range(len(block)), FIRST_RADIUS)
+    queries, vectors = (_Vectors(rows.sort_by("vec_id"), hashing) for rows in (block, shard))
+    arrays = SortedArrays(vectors.projected)
+    answer = partial(_widen, queries, vectors, arrays, k, hashing.threshold)
+
+    rows = range(len(block))
+    answers = list(answer(dict.fromkeys(rows[:PILOT_QUERIES], FIRST_RADIUS)))
+    usual = np.quantile([pilot.distance for pilot in answers], PILOT_QUANTILE)
+    answers += answer(dict.fromkeys(rows[PILOT_QUERIES:], max(usual, FIRST_RADIUS)))
+
+    asked, found, cosines, _ = zip(*answers)
+    query_ids = np.repeat(queries.ids[list(asked)], [len(each) for each in found])
+    columns = [query_ids, vectors.ids[np.concatenate(found)], np.concatenate(cosines)]
+    return pa.table(columns, schema=schema)
+
+
+def _widen(
+    queries: _Vectors,
+    vectors: _Vectors,
+    arrays: SortedArrays,
+    k: int,
+    threshold: int,
+    radii: dict[int, float],
+) -> Iterator[_Answer]:
+    """Widen each query's windows from its entry in `radii`, until `k` vectors lie within it."""
     while radii:
         reach = WINDOW_RADII * np.array(list(radii.values()))
         counted = arrays.collisions(queries.projected[:, list(radii)], reach)
-        for (query, radius), collisions in zip(list(radii.items()), counted):
+        wider = {}
+        for (query, radius), collisions in zip(radii.items(), counted):
             is_other = vectors.ids != queries.ids[query]
             frequent = np.flatnonzero((collisions >= threshold) & is_other)
             wanted = min(k, np.count_nonzero(is_other))
             if len(frequent) < wanted:
                 nearest = np.partition(collisions[is_other].astype(np.int32), -wanted)[-wanted]
-                radii[query] *= _growth(nearest / hashing.projections)
+                wider[query] = radius * _growth(nearest / len(vectors.projected))
                 continue
             products = (vectors.values[frequent] * queries.values[query]).sum(axis=1)
             cosines = products / (vectors.norms[frequent] * queries.norms[query])
             best = np.argsort(-cosines, kind="stable")[:k]
             farthest = math.sqrt(2 - 2 * cosines[best].min(initial=1))
             if farthest > radius:
-                radii[query] = farthest
-                continue
-            del radii[query]
-            found["query_id"] += [int(queries.ids[query])] * len(best)
-            found["vec_id"] += vectors.ids[frequent[best]].tolist()
-            found["score"] += cosines[best].tolist()
-    return pa.table(found, schema)
+                wider[query] = farthest
+            else:
+                yield _Answer(query, frequent[best], cosines[best], farthest)
+        radii = wider
 
 
 def _growth(collision_share: float) -> float:

@@ -47,6 +47,16 @@ def test_recall_over_several_shards_and_blocks_of_clustered_vectors(spark, lengt
     assert recall(rows_of(found), values, 10) >= 0.95
 
 
+@pytest.mark.parametrize("spreads", [(0.05, 2.0), (2.0, 0.05)])
+def test_recall_where_the_first_queries_are_unlike_the_others(spark, spreads):
+    random = np.random.default_rng(0)
+    noise = random.normal(size=(1200, 32)) * np.repeat(spreads, 600)[:, None]
+    values = random.normal(size=(20, 32)).repeat(60, 0) + noise
+    rows = vectors(spark, enumerate(values.tolist()))
+    found = nearest_neighbours(rows, rows.where("vec_id % 10 = 0"))
+    assert recall(rows_of(found), values, 10) >= 0.95
+
+
 @pytest.mark.parametrize("projections", [1, 2, 3, 7, 192, 256, 300])
 @pytest.mark.parametrize("size", [1, 64, 333])
 def test_collisions_equal_a_plain_count_and_pages_lose_none(projections, size):
