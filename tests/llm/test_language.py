@@ -3,11 +3,13 @@
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from steelyard.llm import queries
 from steelyard.llm.language import fit_languages
 from tests.comparing import rows_of
@@ -94,3 +96,25 @@ def test_a_large_alphabet_does_not_crowd_small_languages_out_of_the_models(spark
     )
     assert [row[1] for row in pruned] == ["en", "de", "zh"]
     assert [row[2] for row in pruned[:2]] == pytest.approx([row[2] for row in whole[:2]])
+
+
+def clean_and_mislabelled() -> tuple[list[tuple], list[tuple]]:
+    # The foreign sentences and the gibberish are made up for the test.
+    strays = ["Сегодня мы гуляли по старому парку. " * 20, "Kävelimme pitkään puistossa. " * 20]
+    rng = random.Random(0)
+    strays += ["".join(rng.choices(string.ascii_lowercase + " ", k=60)) * 10 for _ in range(20)]
+    clean = [doc(n, prose(n, 80, lang), lang) for n, lang in enumerate(["en", "de"] * 150)]
+    return clean, [doc(n, text, "en") for n, text in enumerate(strays + strays[:3], 1000)]
+
+
+def test_mislabelled_texts_and_their_copies_are_dropped_and_clean_ones_stay(spark):
+    clean, mislabelled = clean_and_mislabelled()
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, mislabelled + clean), "")
+    assert by_id(kept).keys() == {row[0] for row in clean}
+
+
+def test_mislabelled_texts_are_rejected_whether_held_out_or_not(spark, tmp_path):
+    clean, mislabelled = clean_and_mislabelled()
+    documents(spark, mislabelled + clean).write.parquet(str(tmp_path / "documents.parquet"))
+    rejected = queries.language_predictions(spark, str(tmp_path)).where("rejected")
+    assert by_id(rejected).keys() == {row[0] for row in mislabelled}
