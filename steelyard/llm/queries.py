@@ -88,8 +88,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, and whether it fits none well enough."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
-    best = fit_languages(docs.where(~held_out)).identify("text", out_of_fold=True)
-    return docs.select("doc_id", best.alias("best")).select(
+    models = fit_languages(docs.where(~held_out))
+    judged = models.identify(docs.select("doc_id", "text"), out_of_fold=True)
+    return judged.select("doc.doc_id", "best").select(
         "doc_id",
         held_out.alias("held_out"),
         F.col("best.lang").alias("lang_pred"),

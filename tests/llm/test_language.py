@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from steelyard.llm import queries
-from steelyard.llm.language import fit_languages
+from steelyard.llm.language import FOLDS, fit_languages
 from tests.comparing import rows_of
 from tests.llm.corpus import SYLLABLES, by_id, doc, documents, numbered, prose
 
 
-def identified(models, docs):
-    return docs.select("doc_id", models.identify("text").alias("found")).select("doc_id", "found.*")
+def identified(models, docs, out_of_fold=False):
+    return models.identify(docs, out_of_fold).select("doc.doc_id", "best.*")
 
 
 def plain_cross_entropy(training: list[str], text: str) -> float:
@@ -90,12 +90,12 @@ def test_a_large_alphabet_does_not_crowd_small_languages_out_of_the_models(spark
     known = [doc(n, "".join(rng.choices(ideographs, k=2000)), "zh") for n in range(40)]
     known += [doc(n, prose(n, 80, lang), lang) for lang in ("en", "de") for n in range(20)]
     texts = numbered(spark, [prose(99, 80, "en"), prose(99, 80, "de"), "".join(ideographs)])
-    whole, pruned = (
+    whole, joined = (
         rows_of(identified(fit_languages(documents(spark, known), max_grams=most), texts))
         for most in (1_000_000, 15_000)
     )
-    assert [row[1] for row in pruned] == ["en", "de", "zh"]
-    assert [row[2] for row in pruned[:2]] == pytest.approx([row[2] for row in whole[:2]])
+    assert [row[1] for row in joined] == ["en", "de", "zh"]
+    assert [row[2] for row in joined] == pytest.approx([row[2] for row in whole])
 
 
 def clean_and_mislabelled() -> tuple[list[tuple], list[tuple]]:
@@ -118,3 +118,20 @@ def test_mislabelled_texts_are_rejected_whether_held_out_or_not(spark, tmp_path)
     documents(spark, mislabelled + clean).write.parquet(str(tmp_path / "documents.parquet"))
     rejected = queries.language_predictions(spark, str(tmp_path)).where("rejected")
     assert by_id(rejected).keys() == {row[0] for row in mislabelled}
+
+
+def test_models_too_large_to_broadcast_give_the_same_results(spark):
+    rows = [doc(n, prose(n, 20, "de"), "de") for n in range(30)]
+    rows += [doc(30, "нет такого языка", "ru"), doc(31, None), doc(32, "12")]
+    rows += [doc(100 + n, rows[n][1], "nl") for n in range(30)]
+    docs = documents(spark, rows)
+    broadcast, joined = fit_languages(docs), fit_languages(docs, max_grams=10)
+    assert broadcast.tables and not joined.tables
+    assert joined.shares.count() == sum(len(keys) for (keys, _), _ in broadcast.tables.values())
+
+    expected, found = (by_id(identified(models, docs, True)) for models in (broadcast, joined))
+    assert found == {n: pytest.approx(row, abs=1e-9) for n, row in expected.items()}
+    fold = dict(docs.select("doc_id", F.pmod(F.xxhash64("text"), FOLDS)).collect())
+    for n in range(3):
+        others = [rows[other][1] for other in range(30) if fold[other] != fold[n]]
+        assert found[n]["cross_entropy"] == pytest.approx(plain_cross_entropy(others, rows[n][1]))
