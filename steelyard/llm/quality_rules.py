@@ -14,6 +14,15 @@ from steelyard.workspace import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# Any text may say one line or short sentence twice, though that is a large share of a short text.
+# Only repetition beyond this is measured, so that its least spread can be narrow.
+HARMLESS_DUP_LINES = 1
+HARMLESS_REPEAT_WORDS = 20
+
+
+def _excess_share(part: str, harmless: int, whole: str) -> Column:
+    return F.greatest(F.col(part) - harmless, F.lit(0)) / F.greatest(whole, F.lit(1))
+
 
 def _coordinates() -> list[tuple[Column, float]]:
     """The statistics, transformed towards symmetry, each with the spread that any prose has."""
@@ -21,8 +30,8 @@ def _coordinates() -> list[tuple[Column, float]]:
         (F.log(share("word_chars", "n_words")), 0.08),
         (F.sqrt(share("n_symbols", "word_chars")), 0.04),
         (F.sqrt(share("n_capitals", "word_chars")), 0.06),
-        (F.sqrt(share("n_dup_lines", "n_lines")), 0.2),
-        (F.sqrt(share("n_repeat_words", "n_words")), 0.2),
+        (F.sqrt(_excess_share("n_dup_lines", HARMLESS_DUP_LINES, "n_lines")), 0.1),
+        (F.sqrt(_excess_share("n_repeat_words", HARMLESS_REPEAT_WORDS, "n_words")), 0.1),
     ]
 
 
