@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from steelyard.functions.clock import DAY, Period
 from steelyard.jobs import audit_trail, backfill, corrections, history, register, tare_board
 from steelyard.jobs.service import list_exposed_items
+from steelyard.operators import skew
 from steelyard.operators.modes import daily_mode_share
 from steelyard.plans import plain_sql
 from steelyard.plans.loads import queries
@@ -146,6 +147,24 @@ def test_landing_shuffles_once_unless_copies_abound(
     assert "InMemoryRelation" not in plans["weighings"]
 
 
+@pytest.mark.parametrize("repeats", [0, 300])
+def test_landing_takes_more_tasks_for_more_weighings(source_of, target, monkeypatch, repeats):
+    loads, writer = {}, FolderTable._writer
+
+    def noting_loads(self, rows):
+        loads[self.table.name] = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+        return writer(self, rows)
+
+    monkeypatch.setattr(FolderTable, "_writer", noting_loads)
+    monkeypatch.setattr(skew, "GROUPED_PER_TASK", 100)
+    weighed = [weighing(n, n, 48, "04-13 08:00" if n < 50 else "04-14 08:00") for n in range(1500)]
+    history.land_weighings(source_of(weighings=weighed + weighed[:1] * repeats), target)
+    assert max(loads["weighings"].values()) < 150
+    assert rows_of(target.table(history.LANDED_WEIGHINGS).read()) == [
+        (*row, 1 if row[0] else 1 + repeats) for row in weighed
+    ]
+
+
 def test_landing_fails_if_a_write_loses_rows(source_of, target, monkeypatch):
     replace = FolderTable.replace
     monkeypatch.setattr(
