@@ -1,7 +1,11 @@
 """Checks of the sources, each by itself and against each other."""
 
+from collections.abc import Iterator
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +15,7 @@ from steelyard.functions.ratios import percent
 from steelyard.functions.readings import on_twins
 from steelyard.operators.joins import lookup_join
 from steelyard.operators.ordering import Ordering, greatest
-from steelyard.operators.skew import stored_rows
+from steelyard.operators.skew import grouping_tasks, stored_rows
 from steelyard.plant import TARE_LOOKBACK, TWINS, Twins
 
 # What can be wrong with a row of the tare board, gravest first.
@@ -19,25 +23,46 @@ BOARD_FAULTS = ("no_source", "scale_differs", "time_differs", "tarra_differs")
 
 
 def completeness_profile(rows: DataFrame, source_name: str) -> DataFrame:
-    """Per date and column of a history table: rows, nulls and exact distinct values. One scan."""
-    profiles = [
-        F.struct(
-            F.lit(name.lower()).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
-        )
-        for name in rows.columns
-        if name != "dt_created"
-    ]
+    """Per date and column of a history table: rows, nulls and exact distinct values.
+
+    The scan tallies one batch at a time, so it holds little and a frequent value is shuffled once
+    per batch. Equal values then meet in as many tasks as the size of the table needs.
+    """
+    names = [name for name in rows.columns if name != "dt_created"]
+    values = [f"value_{number}" for number in range(len(names))]
+    dated = rows.select(report_date(), *names).toDF("report_date", *values)
+    returns = f"column_no bigint, times bigint, {dated.schema.toNullable().toDDL()}"
+    key = ["column_no", *dated.columns]
+    is_null = reduce(and_, map(F.isnull, values))
+    column_name = F.lit([name.lower() for name in names])[F.col("column_no").cast("int")]
     return (
-        rows.groupBy(report_date())
-        .agg(F.array(*profiles).alias("profiles"))
-        .select(F.lit(source_name).alias("source_name"), "report_date", F.inline("profiles"))
+        dated.mapInArrow(_tally_values, returns)
+        .repartition(grouping_tasks(stored_rows(rows) or rows.count()), *key)
+        .groupBy(*key)
+        .agg(F.sum("times").alias("times"))
+        .groupBy("report_date", column_name.alias("column_name"))
+        .agg(
+            F.sum("times").alias("row_count"),
+            F.sum(F.when(is_null, F.col("times")).otherwise(0)).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+        )
+        .select(F.lit(source_name).alias("source_name"), "*")
         .withColumn("percent_null", percent(F.col("null_count"), F.col("row_count")))
     )
 
 
+def _tally_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often a batch has each value of each column on a date. The other columns are null."""
+    for batch in batches:
+        day, *values = batch.column_names
+        for number, value in enumerate(values):
+            groups = pa.table(batch).group_by([day, value], use_threads=False)
+            tally = groups.aggregate([([], "count_all")])
+            columns = {"column_no": pa.repeat(number, len(tally)), "times": tally["count_all"]}
+            columns |= {field.name: pa.nulls(len(tally), field.type) for field in batch.schema}
+            yield from pa.table(columns | {day: tally[day], value: tally[value]}).to_batches()
+
+
 def late_arrivals(weighings: DataFrame, poll_lookback: timedelta = TARE_LOOKBACK) -> DataFrame:
     """Per date and scale, the weighings that came too late for the tare poll or for midnight.
 

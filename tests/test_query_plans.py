@@ -2,9 +2,12 @@
 
 import pytest
 
+from steelyard.operators import skew
+from steelyard.operators.audits import completeness_profile
 from steelyard.operators.sampling import replay_polls
 from steelyard.plans import named_queries, weighings_in
-from tests.comparing import physical_plan
+from tests.comparing import physical_plan, rows_of
+from tests.tables import weighing, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +72,26 @@ def test_the_replay_is_cut_down_before_its_first_shuffle(spark, data_dir):
 def test_ordered_queries_scan_for_a_draw_and_for_the_result_only(spark, plan_of, monkeypatch, name):
     monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("rows were counted"))
     assert plan_of(name).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("size", [300, 1500])
+def test_the_profile_groups_values_in_more_tasks_for_more_rows(spark, tmp_path, monkeypatch, size):
+    monkeypatch.setattr(skew, "GROUPED_PER_TASK", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
+    tares = [0.0, -0.0, float("nan"), -float("nan"), None]
+    rows = [weighing(n, n // 3, 48, "04-14 08:00", None, tare=tares[n % 5]) for n in range(size)]
+    weighings = weighings_in(session, write_tables(tmp_path, weighings=rows))
+    profile = completeness_profile(weighings, "weighings")
+
+    first_shuffle = physical_plan(profile).rpartition("Exchange")[2]
+    assert f", {size // 100}), REPARTITION_BY_NUM" in first_shuffle
+    assert "Aggregate" not in first_shuffle
+    assert [row[2:] for row in rows_of(profile)] == [
+        ("element_id", size, 0, size // 3, 0),
+        ("mode_code", size, 0, 1, 0),
+        ("netto_weight", size, size, 0, 100),
+        ("scale_no", size, 0, 1, 0),
+        ("tarra", size, size // 5, 2, 20),
+        ("weighing_id", size, 0, size, 0),
+    ]
