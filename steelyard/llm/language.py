@@ -6,6 +6,7 @@ than the language's calibrated limit, the text is in none of the learned languag
 
 A model predicts the very texts that it learned, whatever their language. So the texts are dealt
 into folds, and beside a language's whole model there is one without each fold, to judge that fold.
+The limits come from all learned texts, each judged in that way.
 
 The models keep every n-gram. They are broadcast if they are small. Otherwise they stay a table that
 is joined with the n-gram counts of each text, with the same result.
@@ -50,9 +51,6 @@ MODELS = range(FOLDS + 1)
 WHOLE_MODEL = 0
 SHARES = [f"share_{model}" for model in MODELS]
 
-# The fold whose texts show how the models treat unseen text.
-CALIBRATION_FOLD = 1
-
 # The log odds of the score at a language's usual cross-entropy. At its limit they are zero.
 USUAL_LOG_ODDS = 5.0
 
@@ -128,8 +126,7 @@ def fit_languages(
     tables = _collected(shares, order) if shares.count() <= max_grams else {}
     models = LanguageModels(shares, tables, order)
     with work_scope(spark):
-        held_back = known.where(F.col("fold") == CALIBRATION_FOLD)
-        return replace(models, calibration=_calibrate(models, held_back))
+        return replace(models, calibration=_calibrate(models, known))
 
 
 def _fold(text: Column | str) -> Column:

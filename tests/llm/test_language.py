@@ -5,6 +5,7 @@ import random
 import re
 import string
 from collections import Counter
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,6 +121,17 @@ def test_mislabelled_texts_are_rejected_whether_held_out_or_not(spark, tmp_path)
     assert by_id(rejected).keys() == {row[0] for row in mislabelled}
 
 
+def test_limits_come_from_the_texts_of_all_folds(spark):
+    texts = [prose(n, 10 + n % 40) for n in range(201)]
+    models = fit_languages(numbered(spark, texts))
+    own, decoys = (
+        sorted(round(row[2], 2) for row in rows_of(identified(models, numbered(spark, way), True)))
+        for way in (texts, [text[::-1] for text in texts])
+    )
+    hardest = own[198]
+    assert models.calibration["en"] == pytest.approx((median(own), (hardest + median(decoys)) / 2))
+
+
 def test_models_too_large_to_broadcast_give_the_same_results(spark):
     rows = [doc(n, prose(n, 20, "de"), "de") for n in range(30)]
     rows += [doc(30, "нет такого языка", "ru"), doc(31, None), doc(32, "12")]
