@@ -132,6 +132,13 @@ def test_limits_come_from_the_texts_of_all_folds(spark):
     assert models.calibration["en"] == pytest.approx((median(own), (hardest + median(decoys)) / 2))
 
 
+def test_mislabelled_texts_are_dropped_from_a_language_that_misses_a_fold(spark):
+    clean, mislabelled = clean_and_mislabelled()
+    docs = documents(spark, mislabelled + clean).where(F.pmod(F.xxhash64("text"), FOLDS) > 0)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert by_id(kept).keys() == by_id(docs).keys() & {row[0] for row in clean}
+
+
 def test_models_too_large_to_broadcast_give_the_same_results(spark):
     rows = [doc(n, prose(n, 20, "de"), "de") for n in range(30)]
     rows += [doc(30, "нет такого языка", "ru"), doc(31, None), doc(32, "12")]
