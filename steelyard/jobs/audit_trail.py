Look up only what the audit trail already holds

Symptom: weighing_audit_trail read 44.1 million rows to store 3.8 million versions.
Evidence: The first load listed all 3.7 million ids and scanned that list four times although the trail was empty, then saved every version to a work file and scanned that twice. Each load also worked out its id ranges twice.
Fix: A load into an empty trail writes its versions directly. Later loads fetch stored versions and changes in one look-up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1016 -> 804 s, shuffle 3.75 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 2.84 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 601 -> 601 MB; at 6 GB of input CPU 3976 -> 3148 s, shuffle 32.48 -> 29.71 GB, spill 2.78 -> 0.00 GB, read 26.87 -> 17.61 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 872 -> 672 MB; with hot keys, at 1 GB of input CPU 928 -> 846 s, shuffle 3.73 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 2.81 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 601 -> 601 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from steelyard.jobs.intake import untaken_rows
 from steelyard.operators.joins import near_ids
 from steelyard.operators.versions import ORIGINAL, VALUES, weighing_versions
-from steelyard.sinks.folder import FolderTarget
+from steelyard.sinks.folder import FolderTable, FolderTarget
 from steelyard.sources import Source
 from steelyard.sources.schemas import WEIGHING_CHANGES, WEIGHINGS, Table
 from steelyard.workspace import materialize
@@ -47,21 +47,33 @@ def update_versions(weighings: DataFrame, changes: DataFrame, target: FolderTarg
     or be late. Only the dates of those versions are rewritten.
     """
     taken, trail = target.table(TAKEN_CHANGES), target.table(VERSIONS)
-    taken.append_new(changes, ["change_id"])
     trail.recover()
+    is_first_load = not (taken.partitions() or trail.partitions())
+    taken.append_new(changes, ["change_id"])
+    if is_first_load:
+        # Nothing is outdated, and all taken changes are this load's own.
+        trail.replace(weighing_versions(weighings, taken.read()))
+    else:
+        _renew(trail, taken, weighings, changes)
+    return trail.read().drop("report_date")
+
+
+def _renew(
+    trail: FolderTable, taken: FolderTable, weighings: DataFrame, changes: DataFrame
+) -> None:
+    """Replace the versions of the weighings that a load names. One look-up serves both tables."""
     loaded = weighings.select("weighing_id").union(changes.select("weighing_id"))
     ids = materialize(loaded.distinct(), "loaded-ids")
+    kept = trail.read().unionByName(taken.read(), allowMissingColumns=True)
+    of_load = near_ids(kept, ids, "weighing_id").join(ids, "weighing_id", "semi")
+    related = materialize(of_load, "related")
 
-    def of_load(rows: DataFrame) -> DataFrame:
-        related = near_ids(rows, ids, "weighing_id").join(ids, "weighing_id", "semi")
-        return materialize(related, "related")
-
-    outdated = of_load(trail.read())
+    is_version = F.isnotnull("version_no")
+    outdated = related.where(is_version).select(*VERSIONS.columns)
     known = outdated.where(F.col("version_kind") == ORIGINAL).select(*WEIGHINGS.columns)
-    versions = weighing_versions(known.unionByName(weighings), of_load(taken.read()))
+    versions = weighing_versions(known.unionByName(weighings), related.where(~is_version))
     renewed = materialize(versions, "renewed")
     trail.revise(
         VERSIONS.partitions_of(outdated.unionByName(renewed)),
         lambda stored: stored.join(ids, "weighing_id", "anti").unionByName(renewed),
     )
-    return trail.read().drop("report_date")

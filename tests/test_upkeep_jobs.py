@@ -1,10 +1,12 @@
 """Backfills, landing, corrections and the register: what they store, reruns and interruptions."""
 
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from steelyard import workspace
 from steelyard.functions.clock import DAY, Period
 from steelyard.jobs import audit_trail, backfill, corrections, history, register, tare_board
 from steelyard.jobs.service import list_exposed_items
@@ -309,6 +311,54 @@ def test_a_late_change_takes_its_place_in_the_audit_trail(spark, target):
         ]
 
 
+def load_trail(target, weighings, changes) -> list[tuple]:
+    given = frame(target.spark, weighings), frame(target.spark, changes, WEIGHING_CHANGES)
+    return [row[:5] for row in rows_of(audit_trail.update_versions(*given, target))]
+
+
+def test_the_audit_trail_looks_up_and_sets_aside_only_what_changes(target, monkeypatch):
+    sizes, stored, look_up = [], workspace._stored, Mock(wraps=audit_trail.near_ids)
+
+    def noting_size(rows, folder):
+        kept = stored(rows, folder)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(workspace, "_stored", noting_size)
+    monkeypatch.setattr(audit_trail, "near_ids", look_up)
+    assert len(load_trail(target, STORED, [(10, True, *STORED[0])])) == 5
+    assert (max(sizes), look_up.call_count) == (2, 0)
+    assert len(load_trail(target, [], [(11, False, *MOVED)])) == 6
+    assert (max(sizes), look_up.call_count) == (2, 1)
+
+
+def test_a_first_and_a_repeated_load_treat_odd_rows_alike(target):
+    # Made-up faults: rows without a weighing id, and two differing rows under one id.
+    unnamed = weighing(None, None, 48, "04-01 08:00", None, None, None)
+    weighings = [unnamed, *STORED[:2], weighing(1, 7, 49, "04-01 08:00")] * 2
+    changes = [(10, False, *unnamed), (11, False, *MOVED), (12, True, *INSERTED)] * 2
+    assert load_trail(target, [], []) == []
+    first = load_trail(target, weighings, changes)
+    assert first == [
+        (None, 1, "original", None, None),
+        (1, 1, "original", None, None),
+        (1, 1, "original", None, None),
+        (2, 1, "original", None, 11),
+        (2, 2, "updated", 11, None),
+    ]
+    assert load_trail(target, weighings[1:4], changes) == first
+
+
+def test_changes_of_an_interrupted_first_load_wait_for_their_weighings(target):
+    with interrupted_at(audit_trail.VERSIONS), pytest.raises(Interrupted):
+        load_trail(target, STORED[1:2], [(11, False, *MOVED)])
+    assert load_trail(target, STORED[:1], []) == [(1, 1, "original", None, None)]
+    assert load_trail(target, STORED[1:2], [])[1:] == [
+        (2, 1, "original", None, 11),
+        (2, 2, "updated", 11, None),
+    ]
+
+
 def test_a_corrected_log_replaces_the_list_of_exposed_items(source_of, target):
     for kind, items in (("stuck", 1), (None, 0)):
         source = source_of(weighings=STORED, service_events=[(1, 48, STORED[0][-1], None, kind)])
