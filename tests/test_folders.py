@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from steelyard import workspace
 from steelyard.functions.clock import Period
 from steelyard.sinks import TargetError
+from steelyard.sinks.folder import FolderTarget
 from steelyard.sources.folder import FolderSource
-from steelyard.sources.schemas import WEIGHINGS, SourceError
-from tests.comparing import rows_of
+from steelyard.sources.schemas import CARCASSES, WEIGHINGS, SourceError
+from tests.comparing import physical_plan, rows_of
 from tests.interruptions import Interrupted, interrupted_at
-from tests.tables import frame, weighing
+from tests.tables import at, frame, weighing
 from tests.worked_example import WEIGHED, YESTERDAY
 
 
@@ -75,6 +76,37 @@ def test_what_a_killed_append_left_behind_is_not_published_by_the_next(spark, ta
     assert rows_of(table.read()) == WEIGHED[:3]
 
 
+def test_new_rows_are_shuffled_once_to_drop_copies_and_stored_keys(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table, appended = FolderTarget(session, tmp_path).table(WEIGHINGS), []
+    table.append(frame(session, WEIGHED[:3]))
+    monkeypatch.setattr(table, "append", appended.append)
+    table.append_new(frame(session, WEIGHED * 2), ["weighing_id"])
+
+    plan = physical_plan(appended[0])
+    assert (plan.count("Exchange"), plan.count("Aggregate")) == (2, 0)
+    # Copies are thinned out before the shuffle, so that many of one key do not fill a task.
+    assert "WindowGroupLimit" in plan.split("Exchange")[1]
+    assert rows_of(appended[0]) == WEIGHED[3:]
+
+
+def test_a_null_in_a_key_equals_only_another_null(spark, target):
+    table, key = target.table(CARCASSES), ["dt_created", "element_id", "matrix_karkas"]
+    rows = [(element, code, at("04-14 08:00")) for element in (None, 0) for code in (None, "", "0")]
+    for load in (rows[:1], [], rows[-1:], rows * 2, rows):
+        table.append_new(frame(spark, load, CARCASSES), key)
+    assert rows_of(table.read()) == rows
+
+
+def test_a_row_without_its_leading_key_is_added_once_per_load(spark, target):
+    table = target.table(WEIGHINGS)
+    unnamed, first = (weighing(number, None, 48, "04-14 08:00", None) for number in (None, 0))
+    for _ in range(2):
+        table.append_new(frame(spark, [unnamed, first] * 2), ["weighing_id"])
+    assert rows_of(table.read()) == [unnamed, unnamed, first]
+
+
 def test_a_work_scope_removes_its_own_work_and_nothing_else(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
     (tmp_path / "of-another-run").mkdir()
