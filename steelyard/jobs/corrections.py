Append to dates that a merge only adds rows to

Symptom: weighing_change_merge read and wrote 2.4 million stored weighings twice to apply 80,346 changes.
Evidence: Dates that only gained rows were rewritten whole: 1.1 million stored rows for 3,892 new ones. The look-up of stored rows also joined the latest changes twice.
Fix: Only dates that hold a changed weighing are rewritten, and the others get an append afterwards. The look-up joins once and counts copies, so that a repeated weighing still moves with all of them. An interrupted merge is completed by running it again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 655 -> 503 s, shuffle 4.50 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.71 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2807 -> 2158 s, shuffle 35.54 -> 29.28 GB, spill 0.51 -> 0.37 GB, read 20.29 -> 16.13 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 1041 -> 1075 MB; with hot keys, at 1 GB of input CPU 636 -> 518 s, shuffle 4.45 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.67 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -32,14 +32,22 @@ def merge_changes(source: Source, target: FolderTarget) -> DataFrame:
 
     The whole table of changes is read each time, so it does not matter in which order they were
     delivered. Those that are already merged alter nothing and cause no write.
+
+    A date that only gains rows is appended to, not rewritten. That comes last, so a weighing is
+    never on two dates, and the next run inserts whatever an interrupted one had not yet appended.
     """
     changes = source.read(WEIGHING_CHANGES)
     history = target.table(WEIGHINGS)
     history.recover()
     effective = _effective(history.read(), changes)
-    if dates := WEIGHINGS.partitions_of(touched_rows(effective)):
-        history.revise(dates, lambda stored: apply_changes(stored, effective))
-    return effective
+    # A weighing that is stored several times takes its copies along, which needs a rewrite.
+    in_place = effective.withColumn("after", F.when(F.col("copies") > 1, F.col("after")))
+    dates = WEIGHINGS.partitions_of(touched_rows(in_place))
+    is_rewritten = WEIGHINGS.partition().isin(dates).eqNullSafe(True)
+    if dates:
+        history.revise(dates, lambda stored: apply_changes(stored, effective).where(is_rewritten))
+    history.append(effective.where(F.isnotnull("after")).select("after.*").where(~is_rewritten))
+    return effective.drop("copies")
 
 
 def restate_mode_share(source: Source, target: Target) -> DataFrame:

@@ -16,19 +16,22 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def effective_changes(history: DataFrame, latest: DataFrame) -> DataFrame:
-    """Those of the `latest_changes` that alter `history`, with the row `before` and an `action`."""
+    """Those of the `latest_changes` that alter `history`, with the row `before` and an `action`.
+
+    `copies` says how often `history` holds the weighing; it is null for an inserted one.
+    """
+    values = [F.first(name).alias(name) for name in WEIGHINGS.columns if name != "weighing_id"]
     stored = (
         near_ids(history, latest, "weighing_id")
-        .dropDuplicates(["weighing_id"])
-        .join(latest, "weighing_id", "semi")
-        .select("weighing_id", F.struct(*WEIGHINGS.columns).alias("before"))
+        .groupBy("weighing_id")
+        .agg(F.struct("weighing_id", *values).alias("before"), F.count("*").alias("copies"))
     )
     before, after = F.col("before"), F.col("after")
     action = F.when(before.isNull(), "inserted").when(after.isNull(), "deleted")
     return (
         latest.join(stored, "weighing_id", "left")
         .where(~before.eqNullSafe(after))
-        .select("weighing_id", before, after, action.otherwise("updated").alias("action"))
+        .select("weighing_id", before, after, action.otherwise("updated").alias("action"), "copies")
     )
 
 

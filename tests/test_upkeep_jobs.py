@@ -221,6 +221,35 @@ def test_an_interrupted_merge_loses_nothing(spark, source_of, target, moment):
     assert rows_of(stored.read()) == MERGED
 
 
+def test_a_merge_appends_to_a_date_that_only_gains_rows(spark, source_of, target):
+    late = weighing(5, None, 22, "04-01 09:00", None, None, None)
+    source = source_of(weighing_changes=[(1, False, *MOVED), (2, False, *late)] * 2)
+    stored = target.table(WEIGHINGS)
+    stored.append(frame(spark, STORED))
+    gaining = files_of(target, WEIGHINGS, "2021-04-01", "2021-04-03")
+
+    corrections.merge_changes(source, target)
+    assert rows_of(stored.read()) == [STORED[0], MOVED, *STORED[2:], late]
+    assert gaining < files_of(target, WEIGHINGS)
+
+
+def test_a_moved_weighing_takes_its_copies_along(spark, source_of, target):
+    stored = target.table(WEIGHINGS)
+    stored.append(frame(spark, STORED + STORED[1:2]))
+    corrections.merge_changes(source_of(weighing_changes=CHANGES[:1]), target)
+    assert rows_of(stored.read()) == [STORED[0], MOVED, MOVED, *STORED[2:]]
+
+
+def test_a_merge_stopped_before_its_append_loses_nothing(spark, source_of, target, monkeypatch):
+    stored, source = target.table(WEIGHINGS), source_of(weighing_changes=CHANGES[:1])
+    stored.append(frame(spark, STORED))
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(FolderTable, "append", Mock(side_effect=Interrupted))
+        corrections.merge_changes(source, target)
+    corrections.merge_changes(source, target)
+    assert rows_of(stored.read()) == [STORED[0], MOVED, *STORED[2:]]
+
+
 def test_restatement_leaves_untouched_dates_and_drops_emptied_groups(spark, source_of, target):
     shares, source = target.table(MODE_SHARE), source_of(weighings=STORED, weighing_changes=CHANGES)
     shares.replace(daily_mode_share(frame(spark, STORED)))
